@@ -7,6 +7,11 @@ small aggregate (one row per partition) and the offsets are a running sum of
 those counts. The position comes from ``monotonically_increasing_id``, which
 encodes (partition, position) exactly. The number a row gets is its rank in
 the total order, whatever the input partitioning.
+
+Spark samples range bounds afresh for every job, so the partitioned rows are
+materialised once with a reliable checkpoint (in the session's shared
+checkpoint folder); the counts and the final numbers then read the same data,
+also after a lost executor.
 """
 
 from __future__ import annotations
@@ -16,18 +21,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import shuffle_partitions
+from ledgerspark.session import checkpoint_root, shuffle_partitions
 
 
 def dense_index(df: DataFrame, order: Sequence[str | Column], start: int = 0,
                 out: str = "row_index", partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order`` (ties broken by the order given)."""
     n_parts = partitions or shuffle_partitions(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(n_parts, *order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+                          - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
     offsets, running = {}, start
     for row in sorted(counts, key=lambda r: r["_pid"]):

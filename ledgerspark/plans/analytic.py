@@ -78,15 +78,21 @@ def settled_wide_transfers(spark: SparkSession, t: Mapping[str, DataFrame],
 
 def analytic_table(spark: SparkSession, t: Mapping[str, DataFrame], last_id: int = -1,
                    upto: int | None = None, hot_share: float = DEFAULT_HOT_SHARE,
-                   hot_min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+                   hot_min_rows: int = DEFAULT_MIN_ROWS,
+                   restrict_clients: bool | None = None) -> DataFrame:
     """The 58-column analytic rows of all transfers with an id above ``last_id``.
 
     ``upto`` optionally caps the id window from above (one round of a catch-up).
+    ``restrict_clients`` ranks only the histories of the batch's clients; by
+    default it is on for partial loads (a mark or an upper bound) and off for
+    a full load, which needs nearly every client anyway.
     """
     wide = settled_wide_transfers(spark, t, last_id, upto)
     batch = id_window(t["transaction_extended"], last_id, upto)
     clients = None
-    if last_id >= 0 or upto is not None:
+    if restrict_clients is None:
+        restrict_clients = last_id >= 0 or upto is not None
+    if restrict_clients:
         clients = batch.select("client_id").distinct()
     profile = client_profile(t, clients)
     hot = hot_keys(batch, "client_id", shuffle_partitions(spark), hot_share, hot_min_rows)

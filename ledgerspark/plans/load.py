@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -101,11 +102,12 @@ def marks(spark: SparkSession, staged: DataFrame, ledger: str) -> DataFrame:
     return high_water_marks(read_ledger(spark, ledger), staged)
 
 
-def write_batch(rows: DataFrame, target: str, from_id: int) -> tuple[int, int | None]:
-    """Overwrite the batch folder of ``from_id`` and return (rows, largest id) of what was written."""
-    obs = Observation(f"analytic_batch_{from_id}")
+def write_batch(rows: DataFrame, target: str, from_id: int,
+                folder: str = "from_id") -> tuple[int, int | None]:
+    """Overwrite the batch folder ``<folder>=<from_id>``; return (rows, largest id) written."""
+    obs = Observation(f"analytic_batch_{folder}_{from_id}_{uuid.uuid4().hex[:8]}")
     observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(TID).alias("last_id"))
-    observed.write.mode("overwrite").parquet(f"{target.rstrip('/')}/from_id={from_id}")
+    observed.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{folder}={from_id}")
     got = obs.get
     return int(got["rows"]), got["last_id"]
 
