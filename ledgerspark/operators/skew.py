@@ -28,8 +28,8 @@ def hot_keys(df: DataFrame, key: str, partitions: int,
     The result has at most ``1 / share`` entries, whatever the data size.
     A key's salt count is its share of the rows times ``partitions``, at least 2.
     """
+    total = df.count()
     keyed = df.select(key).where(F.col(key).isNotNull())
-    total = keyed.count()
     if total == 0:
         return {}
     threshold = max(1, min_rows, math.ceil(total * share))
