@@ -48,7 +48,7 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], start: int = 0,
 
 
 def assign_surrogate_ids(batch: DataFrame, after: int = 0, order: Sequence[str] | None = None,
-                         out: str = "new_id") -> DataFrame:
+                         out: str = "new_id", partitions: int | None = None) -> DataFrame:
     """Give each row (copies included) an id ``after+1 ... after+n`` in ``order``.
 
     The default order is the event time, then the original id, then the rest
@@ -57,4 +57,4 @@ def assign_surrogate_ids(batch: DataFrame, after: int = 0, order: Sequence[str]
     if order is None:
         first = ["trans_time_created", "transaction_id"]
         order = first + [c for c in batch.columns if c not in first]
-    return dense_index(batch, order, start=after + 1, out=out)
+    return dense_index(batch, order, start=after + 1, out=out, partitions=partitions)
