@@ -258,7 +258,9 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 11) -> DataFrame
 def sample_keys(spark: SparkSession, tables_dir: str, p: float = DEFAULT_SAMPLE_FRACTION,
                 seed: int = DEFAULT_SEED) -> DataFrame:
     docs = _t(spark, tables_dir)["client_identify_document"]
-    return sampling.sample_keys(spark, docs, "client_id", p, seed)
+    # Rows equal in ingest_seq are copies, so (ingest_seq, client_id) orders the population fully.
+    return sampling.sample_keys(spark, docs.select("ingest_seq", "client_id"), "client_id", p, seed,
+                                order=["ingest_seq", "client_id"])
 
 
 def sample_by_hour(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

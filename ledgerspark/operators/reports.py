@@ -67,9 +67,14 @@ def scaled_count(df: DataFrame, fraction: str = "0.01") -> DataFrame:
     return df.agg((F.count(F.lit(1)) * F.expr(fraction)).alias("value"))
 
 
-def newest_transfers(distinct_tx: DataFrame, k: int = 5) -> DataFrame:
-    """The k rows with the largest transaction_id (a top-k, not a full sort)."""
-    return distinct_tx.orderBy(F.col("transaction_id").desc()).limit(k)
+def newest_transfers(rows: DataFrame, k: int = 5, tiebreak: tuple[str, ...] = ()) -> DataFrame:
+    """The k rows with the largest transaction_id (a top-k, not a full sort).
+
+    On the analytic table ids repeat across fan-out rows; ``tiebreak`` columns
+    make the pick deterministic there.
+    """
+    order = [F.col("transaction_id").desc(), *[F.col(c).desc_nulls_last() for c in tiebreak]]
+    return rows.orderBy(*order).limit(k)
 
 
 def preview(df: DataFrame, n: int = 11) -> DataFrame:

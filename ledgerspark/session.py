@@ -13,8 +13,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Partition sizes target ~256 MB per task: AQE merges small shuffle partitions
+# up to the advisory size and splits skewed ones, and scans cut files to the
+# same size, so tasks fit executor memory at any input size.
 DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -6,7 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from ledgerspark.schemas import LEDGER_SCHEMA, RAW_TABLES, SCHEMAS
+from pyspark.sql import DataFrame
+
+from ledgerspark.schemas import ACTIONS, LEDGER_SCHEMA, RAW_TABLES, SCHEMAS, TRANS_TYPES
 
 
 def _ddl(schema) -> str:
@@ -33,3 +35,12 @@ def create_tables(spark: SparkSession, location: str, names: Iterable[str] = RAW
                   f"USING parquet LOCATION '{location.rstrip('/')}/{name}'")
         created.append(qualified.replace("`", ""))
     return created
+
+
+def seed_lookups(spark: SparkSession) -> dict[str, DataFrame]:
+    """The fixed lookups: user-interface actions and transfer types."""
+    return {
+        "actions": spark.createDataFrame(list(ACTIONS), "action_id long, action_name string"),
+        "trans_type": spark.createDataFrame(list(TRANS_TYPES),
+                                            "type_id long, type_name string, started_from string"),
+    }
