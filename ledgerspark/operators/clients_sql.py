@@ -55,3 +55,12 @@ FROM bank_clients c JOIN w ON hour(c.date_created) = w.h
 WHERE CAST(CAST(('0x' || substr(md5('42:' || CAST(c.client_id AS VARCHAR)), 1, 15)) AS BIGINT) AS DOUBLE)
       / 1152921504606846976.0 < CAST(w.p AS DOUBLE)
 """
+
+# Clients the inactive purge would remove although a history table still names them.
+PURGE_BLOCKING_CLIENTS = """
+SELECT client_id FROM bank_clients
+WHERE client_id NOT IN (SELECT client_id FROM transaction_extended UNION SELECT client_id FROM deposits
+                        UNION SELECT client_id FROM loans)
+  AND client_id IN (SELECT client_id FROM client_identify_document UNION SELECT client_id FROM client_personalinfo
+                    UNION SELECT client_id FROM client_address UNION SELECT client_id FROM client_cards)
+"""

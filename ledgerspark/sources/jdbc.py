@@ -53,7 +53,7 @@ def extract_from_database(spark: SparkSession, url: str, table: str, props: Mapp
 
 def export_to_database(df: DataFrame, url: str, table: str, props: Mapping[str, str],
                        batch_size: int = 10000) -> None:
-    """Append rows to a database table, which the driver creates when absent."""
+    """Append rows to a database table; Spark's JDBC writer creates the table when absent."""
     (df.write.format("jdbc").mode("append")
      .options(url=url, dbtable=table, batchsize=str(batch_size), **props)
      .save())

@@ -122,3 +122,17 @@ def test_job_matches_sql(spark, data_root, duck, folder, name):
     want = duck[folder].execute(sql).fetchall()
     assert len(got) == len(want)
     assert _sorted_rows(got) == _sorted_rows(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_purge_refusal_reports_exactly_the_blocking_clients(spark, data_root, duck, folder):
+    from ledgerspark.operators.clients import PurgeRefused
+
+    want = sorted(r[0] for r in duck[folder].execute(clients_sql.PURGE_BLOCKING_CLIENTS).fetchall())
+    if not want:
+        jobs.purge_inactive_clients(spark, f"{data_root}/{folder}")
+        return
+    with pytest.raises(PurgeRefused) as err:
+        jobs.purge_inactive_clients(spark, f"{data_root}/{folder}")
+    assert err.value.count == len(want)
+    assert sorted(r.client_id for r in err.value.blocking.collect()) == want
