@@ -33,6 +33,8 @@ def hot_keys(df: DataFrame, key: str, partitions: int,
     if total == 0:
         return {}
     threshold = max(1, min_rows, math.ceil(total * share))
+    if total < threshold:
+        return {}
     hot = keyed.groupBy(key).count().where(F.col("count") >= threshold)
     out = {}
     for row in hot.collect():
