@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the free-text shaping rules."""
+"""DuckDB SQL stating the results of the free-text shaping rules."""
 
 CLEAN_TEXT_FIELDS = """
 SELECT 'client_personalinfo' AS source_table, ingest_seq, 'place_of_birth' AS column_name,

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 def hour_bucket(ts: Column) -> Column:
     """Start of the hour of a zone-less timestamp, kept zone-less.
 
-    ``date_trunc`` yields a zoned timestamp, so the result is cast back; with
-    the session in UTC no shift happens.
+    Built from the wall-clock fields, so no session time zone (and no daylight
+    saving gap) can shift a bucket.
     """
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
 
 
 def whole_seconds(ts: Column) -> Column:
-    """Drop any fraction of a second (truncates, never rounds)."""
-    return F.date_trunc("second", ts).cast("timestamp_ntz")
+    """Drop any fraction of a second (truncates, never rounds), staying zone-less."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.minute(ts), F.second(ts))
 
 
 def shift_seconds(ts: Column, seconds: int) -> Column:

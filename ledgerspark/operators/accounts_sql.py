@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for loan and deposit balances, over the raw tables."""
+"""DuckDB SQL stating the results of loan and deposit balances, over the raw tables."""
 
 LOAN_BALANCES = """
 WITH pay AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for client references and purges."""
+"""DuckDB SQL stating the results of client references and purges."""
 
 CLIENT_REFERENCES = """
 SELECT client_id, 'loans' AS source_table FROM loans

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the current row of each client history."""
+"""DuckDB SQL stating the results of the current row of each client history."""
 
 LATEST_PERSONAL_INFO = """
 SELECT client_id, client_name, client_surname, date_of_birth, place_of_birth, date_added_personal_info

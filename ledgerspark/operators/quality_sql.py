@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the integrity checks, one branch per rule."""
+"""DuckDB SQL stating the results of the integrity checks, one branch per rule."""
 
 CHECK_NOT_NULL = """
 SELECT * FROM (

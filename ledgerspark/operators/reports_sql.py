@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the table-level reports."""
+"""DuckDB SQL stating the results of the table-level reports."""
 
 ROW_COUNTS = """
 SELECT 'bank_clients' AS table_name, count(*) AS rows FROM bank_clients

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the transfer operators, over the raw tables.
+"""DuckDB SQL stating the results of the transfer operators, over the raw tables.
 
 Used by the tests to check the DataFrame operators; each constant states what
 one operator returns. Fragments are composed so the settlement rule is

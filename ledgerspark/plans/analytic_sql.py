@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the client profile and the analytic rows.
+"""DuckDB SQL stating the results of the client profile and the analytic rows.
 
 The analytic rows of mark -1 are stated once, and the channel reports, the
 batch statistics and the load results are stated over them.

@@ -147,3 +147,19 @@ def test_deposit_batches_apply_in_turn(spark, data_root):
     step = accounts.deposit_balances(accounts.deposit_balances(t["deposits"], first), second)
     once = accounts.deposit_balances(t["deposits"], topups)
     assert sorted(map(tuple, step.collect())) == sorted(map(tuple, once.collect()))
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_hour_buckets_ignore_session_zone(spark, data_root, zone):
+    from ledgerspark.functions.times import hour_bucket
+
+    clients = open_tables(spark, f"{data_root}/sf0.01")["bank_clients"]
+    before = sorted(map(tuple, clients.select("client_id", hour_bucket(F.col("date_created"))).collect()))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        after = sorted(map(tuple, clients.select("client_id", hour_bucket(F.col("date_created"))).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
+    assert all(h.minute == 0 and h.second == 0 for _, h in after)
