@@ -427,3 +427,23 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-status")
     return analytic_load.run_status_counts(spark, tables_dir, root)
 
+
+
+# Domain reports ----------------------------------------------------------------
+
+def transfer_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily transfer counts, amounts and received counts per route and currency pair."""
+    t = _t(spark, tables_dir)
+    settled = transfers.settle_transfers(
+        t["transaction_extended"], t["p2p_trans"], t["p2b_trans"],
+        columns=("transaction_id", "trans_time_created", "is_received", "trans_amount",
+                 "country_from", "country_to", "currency_from", "currency_to"))
+    return reports.transfer_corridors(settled)
+
+
+def client_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers, loan payments and deposit top-ups per client and month."""
+    t = _t(spark, tables_dir)
+    return reports.client_activity_by_month(
+        transfers.distinct_transfers(t["transaction_extended"]), t["loans"], t["loan_payment"],
+        t["deposits"], t["deposit_replenishment"])

@@ -109,3 +109,52 @@ def batch_stats(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Row count (fan-out included) and largest transaction_id of a batch."""
     return rows.agg(F.coalesce(_rows(weight), F.lit(0)).cast("long").alias("rows"),
                     F.max("transaction_id").cast("long").alias("last_id"))
+
+
+def transfer_corridors(settled: DataFrame) -> DataFrame:
+    """Per day and route (countries and currencies): transfers, amount, received transfers.
+
+    ``settled`` holds one row per transfer with its route, amounts and settled
+    flag; the aggregation combines on the map side, so a busy route costs one
+    row per task before the shuffle.
+    """
+    return (settled
+            .groupBy(F.to_date("trans_time_created").alias("day"), "country_from", "country_to",
+                     "currency_from", "currency_to")
+            .agg(F.count(F.lit(1)).alias("transfers"),
+                 F.sum("trans_amount").cast("long").alias("amount"),
+                 F.count_if("is_received").alias("received")))
+
+
+def client_activity_by_month(transfers_df: DataFrame, loans: DataFrame, payments: DataFrame,
+                             deposits: DataFrame, topups: DataFrame) -> DataFrame:
+    """Per client and calendar month: transfers made, loan payments and deposit top-ups.
+
+    Movements are tied to clients through their loan or deposit; each source is
+    counted per (product or client, month) before the join, so the joins see
+    one row per product and month rather than one per movement.
+    """
+    def month(c: str) -> Column:
+        return F.trunc(F.col(c), "month").alias("month")
+
+    tx = (transfers_df.groupBy("client_id", month("trans_time_created"))
+          .agg(F.count(F.lit(1)).alias("transfers")))
+    pay = (payments.where(F.col("loan_id").isNotNull())
+           .groupBy("loan_id", month("date_loan_replenishment")).agg(F.count(F.lit(1)).alias("n"))
+           .join(loans.select("loan_id", "client_id"), "loan_id", "inner")
+           .groupBy("client_id", "month").agg(F.sum("n").cast("long").alias("loan_payments")))
+    top = (topups.where(F.col("deposit_id").isNotNull())
+           .groupBy("deposit_id", month("date_deposit_replenishment")).agg(F.count(F.lit(1)).alias("n"))
+           .join(deposits.select("deposit_id", "client_id"), "deposit_id", "inner")
+           .groupBy("client_id", "month").agg(F.sum("n").cast("long").alias("deposit_topups")))
+    zero = F.lit(0).cast("long")
+    stacked = (tx.select("client_id", "month", "transfers", zero.alias("loan_payments"),
+                         zero.alias("deposit_topups"))
+               .unionByName(pay.select("client_id", "month", zero.alias("transfers"), "loan_payments",
+                                       zero.alias("deposit_topups")))
+               .unionByName(top.select("client_id", "month", zero.alias("transfers"),
+                                       zero.alias("loan_payments"), "deposit_topups")))
+    return stacked.groupBy("client_id", "month").agg(
+        F.sum("transfers").cast("long").alias("transfers"),
+        F.sum("loan_payments").cast("long").alias("loan_payments"),
+        F.sum("deposit_topups").cast("long").alias("deposit_topups"))

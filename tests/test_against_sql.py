@@ -84,6 +84,8 @@ CASES = {
     "stream_analytic_load": (jobs.stream_analytic_load, analytic_sql.ANALYTIC_TABLE),
     "stream_client_profile": (jobs.stream_client_profile, analytic_sql.STREAM_CLIENT_PROFILE),
     "stream_status_counts": (jobs.stream_status_counts, analytic_sql.COUNT_BY_STATUS),
+    "transfer_corridors": (jobs.transfer_corridors, reports_sql.TRANSFER_CORRIDORS),
+    "client_activity_by_month": (jobs.client_activity_by_month, reports_sql.CLIENT_ACTIVITY_BY_MONTH),
 }
 
 FOLDERS = ("sf0.001", "odd")
