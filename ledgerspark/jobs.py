@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,12 @@ def split_staged_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post staged transfers into transfers, amounts, route and a violations report."""
     staged = read_staged(spark, table_path(tables_dir, "transaction_extended"))
     root = new_work_dir(spark, "posting")
-    for name, df in transfers.split_transfers(staged).items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    posted = transfers.distinct_transfers(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, df in transfers.posted_records(posted).items():
+            df.write.mode("overwrite").parquet(f"{root}/{name}")
+    finally:
+        posted.unpersist()
     transfers.posting_violations(staged).write.mode("overwrite").parquet(f"{root}/violations")
     return spark.read.parquet(f"{root}/transactions").select(*TRANSFER_COLUMNS)
 

@@ -42,7 +42,15 @@ def split_transfers(staged: DataFrame) -> dict[str, DataFrame]:
     The staged ``trans_type`` is dropped, so a posted transfer carries NULL
     until a receipt settles it; ``is_received`` passes through.
     """
-    posted = distinct_transfers(staged)
+    return posted_records(distinct_transfers(staged))
+
+
+def posted_records(posted: DataFrame) -> dict[str, DataFrame]:
+    """The three records of transfers that are already one row per ``transaction_id``.
+
+    A caller writing all three persists ``posted`` first, so the deduplicating
+    shuffle runs once rather than once per record.
+    """
     return {
         "transactions": posted.select(
             *[F.lit(None).cast("string").alias(c) if c == "trans_type" else F.col(c)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.operators.transfers import posting_violations, split_transfers
+from ledgerspark.operators.transfers import posted_records, posting_violations
 from ledgerspark.schemas import SCHEMAS
 from ledgerspark.streaming.common import batch_dir, read_stream, run_to_end, start
 
@@ -27,7 +27,7 @@ def split_transfers_stream(spark: SparkSession, staged_path: str, root: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for name, df in split_transfers(batch).items():
+            for name, df in posted_records(batch).items():
                 df.write.mode("overwrite").parquet(batch_dir(root, name, batch_id))
             posting_violations(batch).write.mode("overwrite").parquet(
                 batch_dir(root, "violations", batch_id))
