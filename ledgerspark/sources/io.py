@@ -25,13 +25,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def remove_own_output(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never an input path)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def stream_path(path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
     if path.endswith(".parquet") and "*" not in path and "[" not in path:
