@@ -150,6 +150,12 @@ def loan_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "loan-balances").select(*SCHEMAS["loans"].names)
 
 
+def loan_closing_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan repaid by its payments: the closing payment, its date and the days it took."""
+    t = _t(spark, tables_dir)
+    return accounts.loan_closing_payments(t["loans"], t["loan_payment"])
+
+
 def deposit_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return _write_snapshot(spark, accounts.deposit_balances(t["deposits"], t["deposit_replenishment"]),

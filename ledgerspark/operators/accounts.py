@@ -24,29 +24,70 @@ from ledgerspark.operators.latest import latest_per_key
 SEQ_CHUNK = 1 << 20
 
 
-def payment_prefix_summary(moves: DataFrame, key: str, amount: str,
-                           seq: str = "ingest_seq", seq_chunk: int = SEQ_CHUNK) -> DataFrame:
-    """Per key: the total amount and the maximum running sum over the sequence.
-
-    Rows with a NULL key are ignored. ``best_prefix`` is the largest value the
-    running sum takes after some movement, in ``seq`` order.
-    """
+def _ranged_runs(moves: DataFrame, key: str, amount: str, seq: str, seq_chunk: int,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Movements with their ``ingest_seq`` range and the running sum inside it."""
     rows = (moves.where(F.col(key).isNotNull())
-            .select(key, F.col(amount).alias("amt"), F.col(seq).alias("seq"))
+            .select(key, F.col(amount).alias("amt"), F.col(seq).alias("seq"), *keep)
             .withColumn("chunk", F.floor(F.col("seq") / F.lit(seq_chunk))))
     inner = Window.partitionBy(key, "chunk").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    chunks = (rows.withColumn("run", F.sum("amt").over(inner))
-              .groupBy(key, "chunk")
+    return rows.withColumn("run", F.sum("amt").over(inner))
+
+
+def _range_prefixes(runs: DataFrame, key: str) -> DataFrame:
+    """Per (key, range): its total, its best running sum and the total of earlier ranges."""
+    chunks = (runs.groupBy(key, "chunk")
               .agg(F.sum("amt").alias("chunk_total"), F.max("run").alias("chunk_best")))
     outer = Window.partitionBy(key).orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    return (chunks.withColumn("before", F.coalesce(F.sum("chunk_total").over(outer), F.lit(0)))
-            .groupBy(key)
+    return chunks.withColumn("before", F.coalesce(F.sum("chunk_total").over(outer), F.lit(0)))
+
+
+def payment_prefix_summary(moves: DataFrame, key: str, amount: str,
+                           seq: str = "ingest_seq", seq_chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Per key: the total amount and the maximum running sum over the sequence.
+
+    Rows with a NULL key are ignored. ``best_prefix`` is the largest value the
+    running sum takes after some movement, in ``seq`` order.
+    """
+    chunks = _range_prefixes(_ranged_runs(moves, key, amount, seq, seq_chunk), key)
+    return (chunks.groupBy(key)
             .agg(F.sum("chunk_total").alias("total"),
                  F.max(F.col("before") + F.col("chunk_best")).alias("best_prefix")))
 
 
+def loan_closing_payments(loans: DataFrame, payments: DataFrame,
+                          seq_chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Loans repaid by their payments, with the payment that first reached the principal.
+
+    A loan open at the start closes at the first payment, in ``ingest_seq``
+    order, after which opening received plus the running sum reaches
+    ``amount_loan``. Loans closed from the start and loans never repaid are
+    left out. The search stays inside bounded ranges: the closing range is the
+    first whose earlier total plus best running sum reaches what was owed, and
+    only that range's payments are searched for the first one that does.
+    """
+    owed = (loans.where(~F.col("is_loan_closed"))
+            .select("loan_id", (F.col("amount_loan") - F.col("amount_loan_received")).alias("owed")))
+    runs = _ranged_runs(payments, "loan_id", "amount_loan_payment", "ingest_seq", seq_chunk,
+                        keep=("date_loan_replenishment",))
+    first_range = (_range_prefixes(runs, "loan_id").join(owed, "loan_id", "inner")
+                   .where(F.col("before") + F.col("chunk_best") >= F.col("owed"))
+                   .groupBy("loan_id")
+                   .agg(F.min("chunk").alias("chunk"),
+                        F.min_by(F.col("before"), F.col("chunk")).alias("before"),
+                        F.first("owed").alias("owed")))
+    closing = (runs.join(first_range, ["loan_id", "chunk"], "inner")
+               .where(F.col("before") + F.col("run") >= F.col("owed"))
+               .groupBy("loan_id")
+               .agg(F.min("seq").alias("closing_seq"),
+                    F.min_by("date_loan_replenishment", "seq").alias("closed_at")))
+    return (loans.select("loan_id", "client_id", "date_loan_created", "amount_loan")
+            .join(closing, "loan_id", "inner")
+            .withColumn("days_to_close", F.datediff("closed_at", "date_loan_created")))
+
+
 def movement_totals(moves: DataFrame, key: str, amount: str) -> DataFrame:
     """Per key: the sum of all movements (copies, zeros and negatives included)."""
     return (moves.where(F.col(key).isNotNull())

@@ -56,3 +56,22 @@ WHOLE_AMOUNTS = "SELECT ingest_seq, abs(amount_loan_payment) AS amount FROM loan
 STREAM_LOAN_BALANCES = f"SELECT loan_id, amount_loan_received, is_loan_closed FROM ({LOAN_BALANCES}) b"
 
 STREAM_DEPOSIT_BALANCES = f"SELECT deposit_id, amount_deposit FROM ({DEPOSIT_BALANCES}) b"
+
+# Loans open at the start whose payments, in insertion order, reach the principal:
+# the first such payment, its date and the days from opening to it.
+LOAN_CLOSING_PAYMENTS = """
+WITH runs AS (
+  SELECT loan_id, ingest_seq, date_loan_replenishment,
+         sum(amount_loan_payment) OVER (PARTITION BY loan_id ORDER BY ingest_seq
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM loan_payment WHERE loan_id IS NOT NULL
+)
+SELECT l.loan_id, l.client_id, l.date_loan_created, l.amount_loan,
+       min(r.ingest_seq) AS closing_seq,
+       arg_min(r.date_loan_replenishment, r.ingest_seq) AS closed_at,
+       CAST(datediff('day', CAST(l.date_loan_created AS DATE),
+                     CAST(arg_min(r.date_loan_replenishment, r.ingest_seq) AS DATE)) AS INTEGER) AS days_to_close
+FROM loans l JOIN runs r ON l.loan_id = r.loan_id
+WHERE NOT l.is_loan_closed AND l.amount_loan_received + r.running >= l.amount_loan
+GROUP BY l.loan_id, l.client_id, l.date_loan_created, l.amount_loan
+"""

@@ -86,6 +86,7 @@ CASES = {
     "stream_status_counts": (jobs.stream_status_counts, analytic_sql.COUNT_BY_STATUS),
     "transfer_corridors": (jobs.transfer_corridors, reports_sql.TRANSFER_CORRIDORS),
     "client_activity_by_month": (jobs.client_activity_by_month, reports_sql.CLIENT_ACTIVITY_BY_MONTH),
+    "loan_closing_payments": (jobs.loan_closing_payments, accounts_sql.LOAN_CLOSING_PAYMENTS),
 }
 
 FOLDERS = ("sf0.001", "odd")

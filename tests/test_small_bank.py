@@ -61,6 +61,43 @@ def test_loan_closing_with_tiny_sequence_chunks(spark):
     assert loans[100]["amount_loan_received"] == 1005
 
 
+CLOSING_LOANS = [
+    (100, 1, ts(1, 11), 1000, 30, 0.1, 0, False),
+    (101, 1, ts(1, 12), 1000, 30, 0.1, 0, False),
+    (103, 2, ts(1, 13), 500, 30, 0.1, 0, False),
+    # Closed from the start: no closing payment, even though it is paid again.
+    (104, 4, ts(1, 9), 300, 30, 0.1, 0, True),
+    # Opened with more received than lent: the first payment, even a negative one, closes it.
+    (105, 5, ts(1, 10), 300, 30, 0.1, 400, False),
+    # Dips back to zero before a late payment reaches the principal.
+    (106, 5, ts(1, 11), 300, 30, 0.1, 0, False),
+]
+CLOSING_PAYMENTS = [
+    (100, 400, ts(6), 1), (100, 600, ts(6, 15), 2), (101, 999, ts(6), 3),
+    (103, 600, ts(6), 4), (103, -200, ts(6), 5), (None, 50, ts(6), 6), (100, 5, ts(7), 7),
+    (104, 500, ts(6), 8), (105, -50, ts(8), 9), (105, 10, ts(9), 10),
+    (106, 100, ts(3), 11), (106, -100, ts(4), 12), (106, 300, ts(10), 13),
+    # A payment naming no known loan changes nothing.
+    (999, 10_000, ts(5), 14),
+]
+
+
+@pytest.mark.parametrize("seq_chunk", [1 << 20, 2, 1])
+def test_loan_closing_payments(spark, seq_chunk):
+    t = small_bank(spark, loans=CLOSING_LOANS, loan_payment=CLOSING_PAYMENTS)
+    got = by_key(accounts.loan_closing_payments(t["loans"], t["loan_payment"], seq_chunk=seq_chunk),
+                 "loan_id")
+    assert sorted(got) == [100, 103, 105, 106]
+    assert (got[100]["closing_seq"], got[100]["closed_at"], got[100]["days_to_close"]) == (2, ts(6, 15), 5)
+    assert (got[103]["closing_seq"], got[103]["closed_at"]) == (4, ts(6))
+    assert (got[105]["closing_seq"], got[105]["closed_at"], got[105]["days_to_close"]) == (9, ts(8), 7)
+    assert (got[106]["closing_seq"], got[106]["closed_at"], got[106]["days_to_close"]) == (13, ts(10), 9)
+    # The loans found are exactly those the balances close that were open at the start.
+    balances = accounts.loan_balances(t["loans"], t["loan_payment"], seq_chunk=seq_chunk)
+    closed_now = {r.loan_id for r in balances.where("is_loan_closed").collect()}
+    assert set(got) == closed_now - {104}
+
+
 def test_deposit_topups(spark):
     t = small_bank(spark)
     deposits = accounts.deposit_balances(t["deposits"], t["deposit_replenishment"]).collect()
