@@ -13,7 +13,7 @@ from ledgerspark.schemas import ANALYTIC_COLUMNS, SCHEMAS
 from ledgerspark.sources.catalog import create_tables, seed_lookups
 from ledgerspark.sources.jdbc import jdbc_read_options
 from ledgerspark.sources.staging import InvalidBatch, append_rows, conform, read_staged_transfers
-from ledgerspark.sources.tables import SchemaMismatch, open_tables, read_path
+from ledgerspark.sources.tables import SchemaMismatch, open_tables, read_path, sql_over_views
 
 
 def test_strict_read_refuses_type_drift(spark, data_root, workdir):
@@ -113,3 +113,17 @@ def test_view_with_keys_has_all_join_keys(spark, data_root):
     assert view.count() == jobs.analytic_table(spark, folder).count()
     mismatched = view.where("p2p_trans_transaction_id IS NOT NULL AND p2p_trans_transaction_id <> transaction_id")
     assert mismatched.count() == 0
+
+
+def test_sql_over_views_takes_the_mark_as_a_parameter(spark, data_root):
+    t = open_tables(spark, f"{data_root}/sf0.001")
+    sql = """
+    WITH above AS (SELECT DISTINCT transaction_id FROM transaction_extended
+                   WHERE transaction_id > :last_id)
+    SELECT count(*) AS n FROM above
+    """
+    staged = t["transaction_extended"]
+    mark = staged.agg(F.percentile_approx("transaction_id", 0.5)).first()[0]
+    got = sql_over_views(spark, {"transaction_extended": staged}, sql, {"last_id": mark}).first()["n"]
+    want = transfers.transfers_after(staged, mark).select("transaction_id").distinct().count()
+    assert got == want > 0
