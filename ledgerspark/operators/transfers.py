@@ -102,9 +102,14 @@ def receipt_summary(p2p: DataFrame, p2b: DataFrame) -> DataFrame:
                  F.count_if(F.col("channel") == P2B_TYPE).alias("p2b_receipts")))
 
 
-def settle(posted: DataFrame, summary: DataFrame, type_col: str = "settled_type") -> DataFrame:
-    """Apply a receipt summary to posted transfers (left join on transaction_id)."""
-    joined = posted.drop("trans_type").join(summary.select(TID, type_col), TID, "left")
+def settle(posted: DataFrame, summary: DataFrame, type_col: str = "settled_type",
+           keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply a receipt summary to posted transfers (left join on transaction_id).
+
+    ``keep`` names further summary columns (such as the receipt counts) to
+    carry along from the same join.
+    """
+    joined = posted.drop("trans_type").join(summary.select(TID, type_col, *keep), TID, "left")
     return joined.withColumns({
         "is_received": F.col("is_received") | F.col(type_col).isNotNull(),
         "trans_type": F.col(type_col),

@@ -116,8 +116,8 @@ def weighted_status_rows(spark: SparkSession, t: Mapping[str, DataFrame],
     p2b = transfers_after(t["p2b_trans"], last_id)
     summary = receipt_summary(p2p, p2b)
     settled = settle(distinct_transfers(staged.select(TID, "client_id", "is_received", "trans_type")),
-                     summary)
-    weighted = (settled.join(summary.select(TID, "p2p_receipts", "p2b_receipts"), TID, "left")
+                     summary, keep=("p2p_receipts", "p2b_receipts"))
+    weighted = (settled
                 .withColumn("weight",
                             F.greatest(F.coalesce("p2p_receipts", F.lit(0)), F.lit(1))
                             * F.greatest(F.coalesce("p2b_receipts", F.lit(0)), F.lit(1))))
