@@ -156,6 +156,14 @@ def loan_closing_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.loan_closing_payments(t["loans"], t["loan_payment"])
 
 
+def client_balance_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: open and closed loans, principal still owed, deposits and their amount."""
+    t = _t(spark, tables_dir)
+    return accounts.client_balance_sheet(
+        t["bank_clients"], accounts.loan_balances(t["loans"], t["loan_payment"]),
+        accounts.deposit_balances(t["deposits"], t["deposit_replenishment"]))
+
+
 def deposit_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return _write_snapshot(spark, accounts.deposit_balances(t["deposits"], t["deposit_replenishment"]),

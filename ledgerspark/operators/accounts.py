@@ -138,3 +138,32 @@ def latest_deposit(balances: DataFrame) -> DataFrame:
     return latest_per_key(balances, "client_id", "date_deposit_created", "deposit_id").select(
         "client_id", "deposit_id", "date_deposit_created", "amount_deposit",
         "duration_days_deposit", "year_percentage_deposit")
+
+
+def client_balance_sheet(clients: DataFrame, loans_now: DataFrame, deposits_now: DataFrame) -> DataFrame:
+    """Per client, after all movements: loans open and closed, principal still owed, deposits held.
+
+    ``loans_now`` and ``deposits_now`` are the balances of :func:`loan_balances`
+    and :func:`deposit_balances`. Each is summed per client before the join, so
+    a client holding many accounts reaches the join as one row; every client is
+    kept, with zeros where they hold nothing.
+    """
+    open_flag = ~F.col("is_loan_closed")
+    loan_side = (loans_now.groupBy("client_id")
+                 .agg(F.count_if(open_flag).alias("open_loans"),
+                      F.count_if(F.col("is_loan_closed")).alias("closed_loans"),
+                      F.sum(F.when(open_flag, F.col("amount_loan") - F.col("amount_loan_received")))
+                      .alias("owed")))
+    deposit_side = (deposits_now.groupBy("client_id")
+                    .agg(F.count(F.lit(1)).alias("deposits"),
+                         F.sum("amount_deposit").alias("deposit_amount")))
+    zero = F.lit(0).cast("long")
+    return (clients.select("client_id")
+            .join(loan_side, "client_id", "left")
+            .join(deposit_side, "client_id", "left")
+            .select("client_id",
+                    F.coalesce("open_loans", zero).alias("open_loans"),
+                    F.coalesce("closed_loans", zero).alias("closed_loans"),
+                    F.coalesce("owed", zero).alias("outstanding_principal"),
+                    F.coalesce("deposits", zero).alias("deposits"),
+                    F.coalesce("deposit_amount", zero).alias("deposit_amount")))

@@ -75,3 +75,24 @@ FROM loans l JOIN runs r ON l.loan_id = r.loan_id
 WHERE NOT l.is_loan_closed AND l.amount_loan_received + r.running >= l.amount_loan
 GROUP BY l.loan_id, l.client_id, l.date_loan_created, l.amount_loan
 """
+
+# Every client with loans open and closed, principal still owed on open loans,
+# and deposits held, all after every payment and top-up.
+CLIENT_BALANCE_SHEET = f"""
+WITH l AS (
+  SELECT client_id, count(*) FILTER (WHERE NOT is_loan_closed) AS open_loans,
+         count(*) FILTER (WHERE is_loan_closed) AS closed_loans,
+         sum(CASE WHEN NOT is_loan_closed THEN amount_loan - amount_loan_received END) AS owed
+  FROM ({LOAN_BALANCES}) b GROUP BY client_id
+), d AS (
+  SELECT client_id, count(*) AS deposits, sum(amount_deposit) AS deposit_amount
+  FROM ({DEPOSIT_BALANCES}) b GROUP BY client_id
+)
+SELECT c.client_id,
+       CAST(coalesce(l.open_loans, 0) AS BIGINT) AS open_loans,
+       CAST(coalesce(l.closed_loans, 0) AS BIGINT) AS closed_loans,
+       CAST(coalesce(l.owed, 0) AS BIGINT) AS outstanding_principal,
+       CAST(coalesce(d.deposits, 0) AS BIGINT) AS deposits,
+       CAST(coalesce(d.deposit_amount, 0) AS BIGINT) AS deposit_amount
+FROM bank_clients c LEFT JOIN l ON c.client_id = l.client_id LEFT JOIN d ON c.client_id = d.client_id
+"""

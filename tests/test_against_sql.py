@@ -87,6 +87,7 @@ CASES = {
     "transfer_corridors": (jobs.transfer_corridors, reports_sql.TRANSFER_CORRIDORS),
     "client_activity_by_month": (jobs.client_activity_by_month, reports_sql.CLIENT_ACTIVITY_BY_MONTH),
     "loan_closing_payments": (jobs.loan_closing_payments, accounts_sql.LOAN_CLOSING_PAYMENTS),
+    "client_balance_sheet": (jobs.client_balance_sheet, accounts_sql.CLIENT_BALANCE_SHEET),
 }
 
 FOLDERS = ("sf0.001", "odd")

@@ -98,6 +98,22 @@ def test_loan_closing_payments(spark, seq_chunk):
     assert set(got) == closed_now - {104}
 
 
+def test_client_balance_sheet(spark):
+    t = small_bank(spark)
+    sheet = by_key(accounts.client_balance_sheet(
+        t["bank_clients"], accounts.loan_balances(t["loans"], t["loan_payment"]),
+        accounts.deposit_balances(t["deposits"], t["deposit_replenishment"])), "client_id")
+    as_tuple = {k: (r.open_loans, r.closed_loans, r.outstanding_principal, r.deposits, r.deposit_amount)
+                for k, r in sheet.items()}
+    assert as_tuple == {
+        1: (1, 1, 1, 0, 0),        # loan 100 repaid, loan 101 owes 1000 - 999
+        2: (0, 1, 0, 1, 5350),     # loan 103 closed; deposit 5000 + 100 + 250
+        3: (1, 0, 0, 0, 0),        # a zero-principal loan stays open and owes nothing
+        4: (0, 0, 0, 0, 0),
+        5: (0, 0, 0, 0, 0),
+    }
+
+
 def test_deposit_topups(spark):
     t = small_bank(spark)
     deposits = accounts.deposit_balances(t["deposits"], t["deposit_replenishment"]).collect()
