@@ -450,6 +450,14 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Domain reports ----------------------------------------------------------------
 
+def payee_fan_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payee phone: how many clients pay it, how often, how much and over what span."""
+    t = _t(spark, tables_dir)
+    posted = transfers.distinct_transfers(t["transaction_extended"].select(
+        "transaction_id", "client_id", "payee_phone", "trans_amount_rubles", "trans_time_created"))
+    return reports.payee_fan_in(posted)
+
+
 def transfer_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily transfer counts, amounts and received counts per route and currency pair."""
     t = _t(spark, tables_dir)

@@ -126,6 +126,23 @@ def transfer_corridors(settled: DataFrame) -> DataFrame:
                  F.count_if("is_received").alias("received")))
 
 
+def payee_fan_in(posted: DataFrame) -> DataFrame:
+    """Per payee phone: distinct paying clients, transfers, amount in rubles, first and last transfer.
+
+    ``posted`` holds one row per transfer. Spark plans the distinct-client count
+    as an aggregation on (payee, client) pairs, shuffled by the pair, then one
+    on the payee, both combined on the map side; a payee receiving a large
+    share of all transfers therefore reaches its final task as one row per
+    upstream task, not one per transfer.
+    """
+    return (posted.groupBy("payee_phone")
+            .agg(F.count_distinct("client_id").alias("paying_clients"),
+                 F.count(F.lit(1)).alias("transfers"),
+                 F.sum("trans_amount_rubles").cast("long").alias("amount_rubles"),
+                 F.min("trans_time_created").alias("first_transfer"),
+                 F.max("trans_time_created").alias("last_transfer")))
+
+
 def client_activity_by_month(transfers_df: DataFrame, loans: DataFrame, payments: DataFrame,
                              deposits: DataFrame, topups: DataFrame) -> DataFrame:
     """Per client and calendar month: transfers made, loan payments and deposit top-ups.

@@ -44,3 +44,12 @@ SELECT client_id, CAST(month AS DATE) AS month, CAST(sum(t) AS BIGINT) AS transf
        CAST(sum(p) AS BIGINT) AS loan_payments, CAST(sum(d) AS BIGINT) AS deposit_topups
 FROM acts GROUP BY 1, 2
 """
+
+# Per payee phone over distinct transfers: paying clients, transfers, amount, time span.
+PAYEE_FAN_IN = """
+WITH s AS (SELECT DISTINCT * FROM transaction_extended)
+SELECT payee_phone, count(DISTINCT client_id) AS paying_clients, count(*) AS transfers,
+       CAST(sum(trans_amount_rubles) AS BIGINT) AS amount_rubles,
+       min(trans_time_created) AS first_transfer, max(trans_time_created) AS last_transfer
+FROM s GROUP BY payee_phone
+"""

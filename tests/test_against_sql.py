@@ -88,6 +88,7 @@ CASES = {
     "client_activity_by_month": (jobs.client_activity_by_month, reports_sql.CLIENT_ACTIVITY_BY_MONTH),
     "loan_closing_payments": (jobs.loan_closing_payments, accounts_sql.LOAN_CLOSING_PAYMENTS),
     "client_balance_sheet": (jobs.client_balance_sheet, accounts_sql.CLIENT_BALANCE_SHEET),
+    "payee_fan_in": (jobs.payee_fan_in, reports_sql.PAYEE_FAN_IN),
 }
 
 FOLDERS = ("sf0.001", "odd")

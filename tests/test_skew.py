@@ -75,3 +75,31 @@ def test_hot_loan_closing_matches_model(spark):
         s[0] += amount
         s[1] = s[1] or s[0] >= s[2]
     assert got == {k: (v[0], v[1]) for k, v in state.items()}
+
+
+def test_payee_fan_in_with_a_hot_payee(spark):
+    from ledgerspark.operators import reports, transfers
+
+    rnd = random.Random(11)
+    # Made-up transfers: payee "7000" takes half of them, one payee phone is NULL,
+    # and the first forty transfers are re-sent.
+    rows = []
+    for i in range(4000):
+        payee = "7000" if i % 2 == 0 else (None if i % 97 == 1 else f"79{i % 37:03d}")
+        rows.append((i, rnd.randint(1, 300), None, payee, "Payee", False,
+                     dt.datetime(2023, 2, 1) + dt.timedelta(minutes=i), 10 + i, 10 + i, 0,
+                     "RUB", "RUB", 1.0, "RUS", "RUS"))
+    rows += rows[:40]
+    staged = spark.createDataFrame(rows, SCHEMAS["transaction_extended"])
+    got = {r.payee_phone: (r.paying_clients, r.transfers, r.amount_rubles, r.first_transfer, r.last_transfer)
+           for r in reports.payee_fan_in(transfers.distinct_transfers(staged)).collect()}
+    want: dict = {}
+    for row in {r[0]: r for r in rows}.values():
+        client, payee, created, rubles = row[1], row[3], row[6], row[8]
+        entry = want.setdefault(payee, [set(), 0, 0, created, created])
+        entry[0].add(client)
+        entry[1] += 1
+        entry[2] += rubles
+        entry[3], entry[4] = min(entry[3], created), max(entry[4], created)
+    assert got == {k: (len(v[0]), v[1], v[2], v[3], v[4]) for k, v in want.items()}
+    assert got["7000"][1] == 2000 and None in got
