@@ -5,17 +5,28 @@ writes the changed running totals, and the current snapshot is the opening
 deposits joined to the newest total of each deposit.
 
 Loans: closing depends on payment order, which a streaming aggregate does not
-keep, so each micro-batch is summarised per loan (its total and best running
-prefix, computed in ``ingest_seq`` order with the bounded two-level windows of
-the batch operator) and merged into the previous loan state: a loan closes in
-this batch if opening received + earlier payments + the batch's best prefix
-reaches the principal. The state table is versioned by batch number, so a
-replayed batch rebuilds the same version. Payments are taken to arrive in
-``ingest_seq`` order, which is what the insertion sequence means.
+keep. The loan state holds, per loan, the payments applied so far, whether it
+has closed, and the highest ``ingest_seq`` applied. Each micro-batch is
+summarised per loan (its total and best running prefix, in ``ingest_seq``
+order, with the bounded two-level windows of the batch operator):
+
+* a loan whose batch payments all come after its last applied one is merged
+  directly: it closes if opening received + earlier payments + the batch's
+  best prefix reaches the principal;
+* a loan that receives a payment at or before its last applied one (a late
+  arrival) is recomputed from its whole payment history, which the job keeps
+  as a log of the payments of every batch (``payments/batch_id=<n>``).
+
+Either way the state equals the batch result over all payments seen, whatever
+the arrival order; the history is read only in a batch that holds a late
+payment, and then only for the loans concerned. The state table and the log
+are versioned by batch number, so a replayed batch rebuilds the same version.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +36,8 @@ from ledgerspark.streaming.common import (
     batch_dir, latest_batch_before, read_stream, run_to_end, start,
 )
 
-LOAN_STATE = "loan_id long, paid long, closed boolean"
+LOAN_STATE = "loan_id long, paid long, closed boolean, last_seq long"
+PAYMENT_COLUMNS = ("loan_id", "amount_loan_payment", "ingest_seq")
 
 
 def deposit_totals_stream(spark: SparkSession, topups_path: str, root: str,
@@ -60,32 +72,71 @@ def run_deposit_balances(spark: SparkSession, deposits: DataFrame, topups_path:
     return spark.read.parquet(snapshot).select("deposit_id", "amount_deposit")
 
 
-def merge_loan_batch(loans: DataFrame, previous: DataFrame, payments: DataFrame) -> DataFrame:
-    """New loan state: previous state updated with one ordered batch of payments."""
-    summary = payment_prefix_summary(payments, "loan_id", "amount_loan_payment")
+def merge_loan_batch(loans: DataFrame, previous: DataFrame, payments: DataFrame,
+                     history: Callable[[], DataFrame] | None = None) -> DataFrame:
+    """New loan state: ``previous`` updated with one batch of payments.
+
+    ``history`` returns every payment applied so far, this batch included; it
+    is called only when some loan in the batch gets a payment at or before its
+    last applied ``ingest_seq``. Without it, such a batch raises ``ValueError``.
+    """
+    keyed = payments.where(F.col("loan_id").isNotNull())
     opening = loans.select("loan_id", "amount_loan", "amount_loan_received", "is_loan_closed")
-    touched = (summary.join(opening, "loan_id", "inner")
-               .join(previous, "loan_id", "left")
-               .select("loan_id",
-                       (F.coalesce("paid", F.lit(0)) + F.col("total")).alias("new_paid"),
-                       (F.coalesce("closed", F.lit(False)) | F.col("is_loan_closed")
-                        | (F.col("amount_loan_received") + F.coalesce("paid", F.lit(0))
-                           + F.col("best_prefix") >= F.col("amount_loan"))).alias("new_closed")))
-    untouched = previous.join(touched.select("loan_id"), "loan_id", "left_anti")
-    return untouched.unionByName(
-        touched.select("loan_id", F.col("new_paid").alias("paid"), F.col("new_closed").alias("closed")))
+    span = keyed.groupBy("loan_id").agg(F.min("ingest_seq").alias("first_seq"),
+                                        F.max("ingest_seq").alias("batch_last"))
+    touched = (span.join(opening, "loan_id", "inner")
+               .join(previous, "loan_id", "left"))
+    is_late = F.coalesce(F.col("first_seq") <= F.col("last_seq"), F.lit(False))
+
+    summary = payment_prefix_summary(keyed, "loan_id", "amount_loan_payment")
+    in_order = (touched.where(~is_late).join(summary, "loan_id", "inner")
+                .select("loan_id",
+                        (F.coalesce("paid", F.lit(0)) + F.col("total")).alias("paid"),
+                        (F.coalesce("closed", F.lit(False)) | F.col("is_loan_closed")
+                         | (F.col("amount_loan_received") + F.coalesce("paid", F.lit(0))
+                            + F.col("best_prefix") >= F.col("amount_loan"))).alias("closed"),
+                        F.greatest(F.coalesce("last_seq", F.col("batch_last")),
+                                   F.col("batch_last")).alias("last_seq")))
+    late = touched.where(is_late).select("loan_id", "amount_loan", "amount_loan_received",
+                                         "is_loan_closed", "last_seq", "batch_last")
+    updated = in_order
+    if not late.isEmpty():
+        if history is None:
+            raise ValueError("a late payment needs the payment history")
+        replayed = history().join(late.select("loan_id"), "loan_id", "left_semi")
+        redone = (late.join(payment_prefix_summary(replayed, "loan_id", "amount_loan_payment"),
+                            "loan_id", "inner")
+                  .select("loan_id", F.col("total").alias("paid"),
+                          (F.col("is_loan_closed")
+                           | (F.col("amount_loan_received") + F.col("best_prefix")
+                              >= F.col("amount_loan"))).alias("closed"),
+                          F.greatest("last_seq", "batch_last").alias("last_seq")))
+        updated = in_order.unionByName(redone)
+    untouched = previous.join(updated.select("loan_id"), "loan_id", "left_anti")
+    return untouched.unionByName(updated)
 
 
 def loan_state_stream(spark: SparkSession, loans: DataFrame, payments_path: str, root: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None):
     stream = read_stream(spark, payments_path, SCHEMAS["loan_payment"], max_files_per_trigger)
+    log_root = f"{root.rstrip('/')}/payments"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        before = latest_batch_before(spark, root, "state", batch_id)
-        previous = (spark.createDataFrame([], LOAN_STATE) if before is None
-                    else spark.read.parquet(batch_dir(root, "state", before)))
-        merge_loan_batch(loans, previous, batch).write.mode("overwrite").parquet(
-            batch_dir(root, "state", batch_id))
+        rows = batch.select(*PAYMENT_COLUMNS).persist()
+        try:
+            rows.write.mode("overwrite").parquet(batch_dir(root, "payments", batch_id))
+            before = latest_batch_before(spark, root, "state", batch_id)
+            previous = (spark.createDataFrame([], LOAN_STATE) if before is None
+                        else spark.read.schema(LOAN_STATE).parquet(batch_dir(root, "state", before)))
+
+            def history() -> DataFrame:
+                log = spark.read.parquet(log_root)
+                return log.where(F.col("batch_id") <= F.lit(batch_id)).select(*PAYMENT_COLUMNS)
+
+            merge_loan_batch(loans, previous, rows, history).write.mode("overwrite").parquet(
+                batch_dir(root, "state", batch_id))
+        finally:
+            rows.unpersist()
 
     return start(stream, f"{root}/_checkpoint", each, available_now=available_now)
 

@@ -11,6 +11,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerspark.operators import accounts, transfers
 from ledgerspark.plans import analytic
@@ -69,6 +70,43 @@ def test_loan_stream_matches_batch_across_restart(spark, data_root, workdir):
     assert _rows(got) == _rows(want)
 
 
+def test_loan_stream_matches_batch_when_payments_arrive_out_of_order(spark, data_root, workdir):
+    t = open_tables(spark, f"{data_root}/sf0.001")
+    parts = _parts(data_root, "loan_payment", "ingest_seq", 5)
+    src, root = f"{workdir}/payments", f"{workdir}/loans"
+    # Later insertions arrive first; the stream stops and restarts in between.
+    arrival = [4, 0, 3, 1, 2]
+    for i in arrival[:2]:
+        _write_part(src, i, parts[i])
+    balances.run_loan_balances(spark, t["loans"], src, root, max_files_per_trigger=1)
+    for i in arrival[2:]:
+        _write_part(src, i, parts[i])
+    got = balances.run_loan_balances(spark, t["loans"], src, root, max_files_per_trigger=1)
+    want = accounts.loan_balances(t["loans"], t["loan_payment"]).select(
+        "loan_id", "amount_loan_received", "is_loan_closed")
+    assert _rows(got) == _rows(want)
+
+
+def test_late_payment_reopens_the_order_question(spark):
+    from pyspark.sql import functions as F
+
+    from fixtures import small_bank
+
+    t = small_bank(spark)
+    pays = t["loan_payment"]
+    # Loan 103 (principal 500) gets +600 at seq 4 and -200 at seq 5; the -200 arrives first.
+    first = pays.where(F.col("ingest_seq") == 5)
+    second = pays.where(F.col("ingest_seq") != 5)
+    state0 = spark.createDataFrame([], balances.LOAN_STATE)
+    state1 = balances.merge_loan_batch(t["loans"], state0, first, history=lambda: first)
+    state2 = balances.merge_loan_batch(t["loans"], state1, second, history=lambda: pays)
+    got = {r.loan_id: (r.paid, r.closed) for r in state2.collect()}
+    assert got[103] == (400, True)
+    assert got[100] == (1005, True) and got[101] == (999, False)
+    with pytest.raises(ValueError):
+        balances.merge_loan_batch(t["loans"], state1, second)
+
+
 def test_deposit_stream_matches_batch_across_restart(spark, data_root, workdir):
     t = open_tables(spark, f"{data_root}/sf0.001")
     parts = _parts(data_root, "deposit_replenishment", "ingest_seq", 3)
