@@ -103,3 +103,26 @@ def test_payee_fan_in_with_a_hot_payee(spark):
         entry[3], entry[4] = min(entry[3], created), max(entry[4], created)
     assert got == {k: (len(v[0]), v[1], v[2], v[3], v[4]) for k, v in want.items()}
     assert got["7000"][1] == 2000 and None in got
+
+
+def test_closing_payment_of_a_heavily_paid_loan(spark):
+    t, rows = _skewed_bank(spark)
+    # Principals low enough that the hot loan and most others get repaid part-way.
+    loans = [(loan_id, client, created, 20_000 if loan_id == 101 else 40, days, rate, received, closed)
+             for loan_id, client, created, _amount, days, rate, received, closed in rows["loans"]]
+    loans_df = spark.createDataFrame(loans, SCHEMAS["loans"])
+    got = {r.loan_id: (r.closing_seq, r.closed_at)
+           for r in accounts.loan_closing_payments(loans_df, t["loan_payment"], seq_chunk=700).collect()}
+    want = {}
+    for loan_id, _client, _created, amount, _days, _rate, received, closed in loans:
+        if closed:
+            continue
+        running = received
+        for pay_loan, pay, when, seq in sorted((p for p in rows["loan_payment"] if p[0] == loan_id),
+                                               key=lambda p: p[3]):
+            running += pay
+            if running >= amount:
+                want[loan_id] = (seq, when)
+                break
+    assert got == want
+    assert 101 in want and len(want) > 10
