@@ -147,31 +147,31 @@ def client_activity_by_month(transfers_df: DataFrame, loans: DataFrame, payments
                              deposits: DataFrame, topups: DataFrame) -> DataFrame:
     """Per client and calendar month: transfers made, loan payments and deposit top-ups.
 
-    Movements are tied to clients through their loan or deposit; each source is
-    counted per (product or client, month) before the join, so the joins see
-    one row per product and month rather than one per movement.
+    Movements are tied to clients through their loan or deposit. Payments and
+    top-ups are counted per (product, month) before the join to their product,
+    so the joins see one row per product and month rather than one per
+    movement; all three sources then meet in one aggregation per (client,
+    month), which combines on the map side, so a very active client reaches
+    its final task as one row per upstream task.
     """
     def month(c: str) -> Column:
         return F.trunc(F.col(c), "month").alias("month")
 
-    tx = (transfers_df.groupBy("client_id", month("trans_time_created"))
-          .agg(F.count(F.lit(1)).alias("transfers")))
+    zero = F.lit(0).cast("long")
+    one = F.lit(1).cast("long")
+    tx = transfers_df.select("client_id", month("trans_time_created"), one.alias("transfers"),
+                             zero.alias("loan_payments"), zero.alias("deposit_topups"))
     pay = (payments.where(F.col("loan_id").isNotNull())
            .groupBy("loan_id", month("date_loan_replenishment")).agg(F.count(F.lit(1)).alias("n"))
            .join(loans.select("loan_id", "client_id"), "loan_id", "inner")
-           .groupBy("client_id", "month").agg(F.sum("n").cast("long").alias("loan_payments")))
+           .select("client_id", "month", zero.alias("transfers"), F.col("n").alias("loan_payments"),
+                   zero.alias("deposit_topups")))
     top = (topups.where(F.col("deposit_id").isNotNull())
            .groupBy("deposit_id", month("date_deposit_replenishment")).agg(F.count(F.lit(1)).alias("n"))
            .join(deposits.select("deposit_id", "client_id"), "deposit_id", "inner")
-           .groupBy("client_id", "month").agg(F.sum("n").cast("long").alias("deposit_topups")))
-    zero = F.lit(0).cast("long")
-    stacked = (tx.select("client_id", "month", "transfers", zero.alias("loan_payments"),
-                         zero.alias("deposit_topups"))
-               .unionByName(pay.select("client_id", "month", zero.alias("transfers"), "loan_payments",
-                                       zero.alias("deposit_topups")))
-               .unionByName(top.select("client_id", "month", zero.alias("transfers"),
-                                       zero.alias("loan_payments"), "deposit_topups")))
-    return stacked.groupBy("client_id", "month").agg(
+           .select("client_id", "month", zero.alias("transfers"), zero.alias("loan_payments"),
+                   F.col("n").alias("deposit_topups")))
+    return tx.unionByName(pay).unionByName(top).groupBy("client_id", "month").agg(
         F.sum("transfers").cast("long").alias("transfers"),
         F.sum("loan_payments").cast("long").alias("loan_payments"),
         F.sum("deposit_topups").cast("long").alias("deposit_topups"))
