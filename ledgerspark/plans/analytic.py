@@ -27,7 +27,7 @@ from ledgerspark.operators.accounts import (
     deposit_balances, latest_deposit, latest_loan, loan_balances,
 )
 from ledgerspark.operators.latest import latest_history
-from ledgerspark.operators.skew import DEFAULT_HOT_SHARE, DEFAULT_MIN_ROWS, hot_keys, salted_left_join
+from ledgerspark.operators.skew import DEFAULT_MIN_ROWS, hot_keys, salted_left_join
 from ledgerspark.operators.transfers import (
     P2B_DETAIL, P2P_DETAIL, TID, attach_receipts, attach_type, distinct_transfers,
     receipt_summary, settle, trans_type_lookup, transfers_after,
@@ -77,7 +77,7 @@ def settled_wide_transfers(spark: SparkSession, t: Mapping[str, DataFrame],
 
 
 def analytic_table(spark: SparkSession, t: Mapping[str, DataFrame], last_id: int = -1,
-                   upto: int | None = None, hot_share: float = DEFAULT_HOT_SHARE,
+                   upto: int | None = None, hot_share: float | None = None,
                    hot_min_rows: int = DEFAULT_MIN_ROWS,
                    restrict_clients: bool | None = None) -> DataFrame:
     """The 58-column analytic rows of all transfers with an id above ``last_id``.

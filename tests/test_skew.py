@@ -126,3 +126,27 @@ def test_closing_payment_of_a_heavily_paid_loan(spark):
                 break
     assert got == want
     assert 101 in want and len(want) > 10
+
+
+def test_hot_share_follows_the_shuffle_width():
+    from ledgerspark.operators.skew import DEFAULT_HOT_SHARE, hot_share_for
+
+    assert hot_share_for(8) == DEFAULT_HOT_SHARE
+    assert hot_share_for(400_000) == 4 / 400_000
+    assert hot_share_for(0) == DEFAULT_HOT_SHARE
+
+
+def test_salted_join_with_many_hot_keys_equals_plain_join(spark):
+    # Made-up rows: sixty keys of 120 rows each, all salted, plus cold and NULL keys.
+    left = spark.createDataFrame(
+        [(i, k) for k in range(60) for i in range(k * 1000, k * 1000 + 120)]
+        + [(900_000 + i, 500 + i % 7) for i in range(50)] + [(990_000, None)],
+        "transaction_id long, client_id long")
+    right = spark.createDataFrame([(k, f"c{k}") for k in list(range(60)) + list(range(500, 503))],
+                                  "client_id long, label string")
+    hot = {k: 2 + k % 5 for k in range(60)}
+    salted = salted_left_join(left, right, "client_id", hot, spread_cols=("transaction_id",))
+    plain = left.join(right, "client_id", "left")
+    rows = lambda df: sorted(map(tuple, df.select("transaction_id", "client_id", "label").collect()), key=str)
+    assert salted.columns == plain.columns
+    assert rows(salted) == rows(plain)
