@@ -43,7 +43,9 @@ def append_rows(spark: SparkSession, target: str, batch: DataFrame, schema: T.St
 
     The batch is checked in full before anything is written (required columns
     present, text within limits); an invalid batch raises :class:`InvalidBatch`.
-    Returns the conformed batch.
+    The write then goes through Spark's commit protocol: task output stays in
+    a hidden staging folder until the job commits, so a failed or interrupted
+    write adds no rows to the table. Returns the conformed batch.
     """
     rows = conform(batch, schema)
     if rules_table is not None:
