@@ -157,6 +157,24 @@ def test_analytic_stream_loads_each_transfer_once(spark, data_root, workdir):
     assert ledger.agg({"cnt_transactions_pushed": "sum"}).collect()[0][0] == want.count()
 
 
+def test_analytic_stream_loads_lower_ids_that_arrive_late(spark, data_root, workdir):
+    tables = f"{workdir}/tables"
+    os.makedirs(tables)
+    for name in os.listdir(f"{data_root}/sf0.001"):
+        if name != "transaction_extended.parquet":
+            os.symlink(f"{data_root}/sf0.001/{name}", f"{tables}/{name}")
+    low, high = _parts(data_root, "transaction_extended", "transaction_id", 2)
+    src = table_path(tables, "transaction_extended")
+    root = f"{workdir}/stream"
+    # The higher ids are staged first; an id mark would then skip every lower id.
+    _write_part(src, 0, high)
+    analytic_load.run_analytic_load(spark, tables, root, max_files_per_trigger=1)
+    _write_part(src, 1, low)
+    got = analytic_load.run_analytic_load(spark, tables, root, max_files_per_trigger=1)
+    want = analytic.analytic_table(spark, open_tables(spark, f"{data_root}/sf0.001"))
+    assert _rows(got) == _rows(want)
+
+
 def test_profile_stream_keeps_newest_rows(spark, data_root, workdir):
     tables = f"{workdir}/tables"
     os.makedirs(tables)
