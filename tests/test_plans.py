@@ -44,6 +44,8 @@ def test_scans_read_only_needed_columns(spark, data_root):
     "analytic_table", "client_profile", "loan_balances", "check_foreign_keys", "client_footprint",
     "transfer_details", "count_by_status", "hourly_counts", "purge_unreferenced_clients",
     "approx_clients_without_transfers", "clean_text_fields", "sample_by_hour",
+    "loan_closing_payments", "client_balance_sheet", "payee_fan_in", "transfer_corridors",
+    "client_activity_by_month",
 ])
 def test_plans_stay_in_the_jvm_and_partitioned(spark, data_root, name):
     df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
@@ -59,3 +61,11 @@ def test_checks_catch_a_global_window(spark):
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert GLOBAL_WINDOW.search(df._jdf.queryExecution().sparkPlan().toString())
     assert GLOBAL_SORT.search(spark.range(10).orderBy("id")._jdf.queryExecution().sparkPlan().toString())
+
+
+def test_channel_reports_scan_each_receipt_table_once(spark, data_root):
+    t = open_tables(spark, f"{data_root}/sf0.001")
+    text = analytic.weighted_status_rows(spark, t)._jdf.queryExecution().sparkPlan().toString()
+    for table in ("p2p_trans", "p2b_trans"):
+        scans = [line for line in text.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+        assert len(scans) == 1, f"{table} scanned {len(scans)} times"
