@@ -22,7 +22,7 @@ from ledgerspark.plans.analytic import analytic_table
 from ledgerspark.plans.load import now_whole_seconds, write_batch
 from ledgerspark.schemas import ANALYTIC_COLUMNS, LEDGER_SCHEMA, SCHEMAS
 from ledgerspark.sources.tables import open_tables, table_path
-from ledgerspark.streaming.common import batch_dir, read_stream, run_to_end, start
+from ledgerspark.streaming.common import batch_dir, compacted_updates, read_stream, run_to_end, start
 
 
 def analytic_load_stream(spark: SparkSession, tables_dir: str, root: str,
@@ -77,8 +77,7 @@ def status_counts_stream(spark: SparkSession, analytic_path: str, root: str,
 
 
 def current_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    updates = spark.read.parquet(f"{root}/counts")
-    return updates.groupBy("status_label").agg(F.max_by("rows", "batch_id").alias("rows"))
+    return compacted_updates(spark, root, "counts", "status_label").select("status_label", "rows")
 
 
 def run_status_counts(spark: SparkSession, tables_dir: str, root: str,

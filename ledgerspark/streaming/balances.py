@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.accounts import payment_prefix_summary
 from ledgerspark.schemas import SCHEMAS
 from ledgerspark.streaming.common import (
-    batch_dir, latest_batch_before, read_stream, run_to_end, start,
+    batch_dir, compacted_updates, latest_batch_before, read_stream, run_to_end, start,
 )
 
 LOAN_STATE = "loan_id long, paid long, closed boolean, last_seq long"
@@ -56,8 +56,7 @@ def deposit_totals_stream(spark: SparkSession, topups_path: str, root: str,
 
 def current_deposits(spark: SparkSession, deposits: DataFrame, root: str) -> DataFrame:
     """Opening deposits plus the newest streamed total of each."""
-    totals = spark.read.parquet(f"{root}/totals")
-    newest = totals.groupBy("deposit_id").agg(F.max_by("total", "batch_id").alias("total"))
+    newest = compacted_updates(spark, root, "totals", "deposit_id").select("deposit_id", "total")
     return (deposits.join(newest, "deposit_id", "left")
             .withColumn("amount_deposit", F.col("amount_deposit") + F.coalesce("total", F.lit(0)))
             .select(*deposits.columns))

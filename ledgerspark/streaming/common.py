@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,11 +31,12 @@ def batch_dir(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
 
 
-def latest_batch_before(spark: SparkSession, root: str, name: str, batch_id: int) -> int | None:
+def latest_batch_before(spark: SparkSession, root: str, name: str, batch_id: int,
+                        prefix: str = "batch_id=") -> int | None:
     """The highest batch number below ``batch_id`` that has output under ``name``."""
     found = []
     for d in list_dirs(spark, f"{root.rstrip('/')}/{name}"):
-        if d.startswith("batch_id="):
+        if d.startswith(prefix):
             n = int(d.split("=", 1)[1])
             if n < batch_id:
                 found.append(n)
@@ -61,3 +63,44 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def newest_per_key(df: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order`` (a partial-aggregated max_by)."""
+    rest = [c for c in df.columns if c != key]
+    return (df.groupBy(key)
+            .agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row"))
+            .select(key, "_row.*"))
+
+
+def compacted_updates(spark: SparkSession, root: str, name: str, key: str,
+                      order: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """The newest row per key over all update batches ``<root>/<name>/batch_id=<n>``.
+
+    Keeping the newest row is associative, so the result is also written as a
+    compacted table ``<root>/<name>_compact/upto=<m>`` holding batches up to
+    ``m``; the next call reads that table plus only the batches after ``m``,
+    so a long-running stream's snapshot costs one row per key plus the recent
+    updates rather than every update ever written. Call it once the stream has
+    stopped, so no batch at or below ``m`` can be written again.
+    """
+    base = root.rstrip("/")
+    done = latest_batch_before(spark, base, f"{name}_compact", 1 << 62, prefix="upto=")
+    newest = latest_batch_before(spark, base, name, 1 << 62)
+    parts = []
+    if done is not None:
+        parts.append(spark.read.parquet(f"{base}/{name}_compact/upto={done}"))
+    if newest is not None and (done is None or newest > done):
+        updates = spark.read.parquet(f"{base}/{name}")
+        if done is not None:
+            updates = updates.where(F.col("batch_id") > F.lit(done))
+        parts.append(updates.withColumn("batch_id", F.col("batch_id").cast("long")))
+    if not parts:
+        raise FileNotFoundError(f"no updates under {base}/{name}")
+    if len(parts) == 1 and done is not None:
+        return parts[0]
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    upto = newest if done is None or (newest is not None and newest > done) else done
+    target = f"{base}/{name}_compact/upto={upto}"
+    newest_per_key(rows, key, order).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

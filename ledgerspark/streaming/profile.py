@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerspark.plans.analytic import HISTORY_ORDER
 from ledgerspark.schemas import HISTORIES, SCHEMAS
 from ledgerspark.sources.tables import open_tables, table_path
-from ledgerspark.streaming.common import batch_dir, read_stream, run_to_end, start
+from ledgerspark.streaming.common import batch_dir, compacted_updates, read_stream, run_to_end, start
 
 STREAM_PROFILE_COLUMNS = (
     "client_id", "phone", "date_created",
@@ -44,10 +44,8 @@ def history_stream(spark: SparkSession, path: str, table: str, root: str,
 
 def current_history(spark: SparkSession, root: str, table: str) -> DataFrame:
     date_col, attrs = HISTORIES[table]
-    updates = spark.read.parquet(f"{root}/{table}")
-    best = updates.groupBy("client_id").agg(
-        F.max_by(F.struct(*attrs), F.struct(date_col, "ingest_seq")).alias("row"))
-    return best.select("client_id", "row.*")
+    best = compacted_updates(spark, root, table, "client_id", order=(date_col, "ingest_seq"))
+    return best.select("client_id", *attrs)
 
 
 def current_profile(spark: SparkSession, clients: DataFrame, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.transfers import distinct_transfers, settle
 from ledgerspark.schemas import P2B_TYPE, P2P_TYPE, SCHEMAS
-from ledgerspark.streaming.common import batch_dir, read_stream, run_to_end, start
+from ledgerspark.streaming.common import batch_dir, compacted_updates, read_stream, run_to_end, start
 
 
 def settlement_stream(spark: SparkSession, p2p_path: str, p2b_path: str, root: str,
@@ -36,9 +36,7 @@ def settlement_stream(spark: SparkSession, p2p_path: str, p2b_path: str, root: s
 
 
 def current_settlements(spark: SparkSession, staged: DataFrame, root: str) -> DataFrame:
-    winners = spark.read.parquet(f"{root}/winners")
-    newest = winners.groupBy("transaction_id").agg(
-        F.max_by("settled_type", "last_seq").alias("settled_type"))
+    newest = compacted_updates(spark, root, "winners", "transaction_id", order=("last_seq",))
     posted = distinct_transfers(staged.select("transaction_id", "is_received", "trans_type"))
     return settle(posted, newest).select("transaction_id", "is_received", "trans_type")
 

@@ -192,3 +192,28 @@ def test_profile_stream_keeps_newest_rows(spark, data_root, workdir):
     got = profile.run_client_profile(spark, tables, f"{workdir}/profile", max_files_per_trigger=1)
     want = analytic.client_profile(open_tables(spark, f"{data_root}/sf0.001"))
     assert _rows(got, list(profile.STREAM_PROFILE_COLUMNS)) == _rows(want, list(profile.STREAM_PROFILE_COLUMNS))
+
+
+def test_compacted_updates_read_only_batches_after_the_last_compaction(spark, workdir):
+    from ledgerspark.streaming.common import batch_dir, compacted_updates
+
+    root = f"{workdir}/updates"
+
+    def write(batch_id, rows):
+        spark.createDataFrame(rows, "deposit_id long, total long").write.mode("overwrite").parquet(
+            batch_dir(root, "totals", batch_id))
+
+    write(0, [(1, 10), (2, 20)])
+    write(1, [(1, 15)])
+    first = {r.deposit_id: r.total for r in compacted_updates(spark, root, "totals", "deposit_id").collect()}
+    assert first == {1: 15, 2: 20}
+    assert os.path.isdir(f"{root}/totals_compact/upto=1")
+    # Batches already compacted are not read again: a changed copy of batch 0 has no effect.
+    write(0, [(1, 999), (2, 999)])
+    write(2, [(2, 26), (3, 30)])
+    second = compacted_updates(spark, root, "totals", "deposit_id")
+    assert {r.deposit_id: r.total for r in second.collect()} == {1: 15, 2: 26, 3: 30}
+    assert os.path.isdir(f"{root}/totals_compact/upto=2")
+    # Nothing new: the compacted table is returned as it is.
+    again = compacted_updates(spark, root, "totals", "deposit_id")
+    assert sorted(map(tuple, again.select("deposit_id", "total").collect())) == [(1, 15), (2, 26), (3, 30)]
