@@ -138,6 +138,37 @@ def test_loans_match_row_at_a_time_model(spark, seed):
     assert {r.loan_id: (r.amount_loan_received, r.is_loan_closed) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("seed", [4, 5])
+def test_loan_state_merged_in_any_batch_order_matches_the_model(spark, seed):
+    from ledgerspark.streaming.balances import LOAN_STATE, merge_loan_batch
+
+    rnd = random.Random(seed)
+    loans = [(i, i % 7, dt.datetime(2023, 1, 1), rnd.choice([0, 100, 500, 1000]), 30, 0.1,
+              rnd.choice([0, 0, 50]), rnd.random() < 0.1) for i in range(40)]
+    seqs = sorted(rnd.sample(range(1, 10 ** 6), 400))
+    payments = [(rnd.choice([None] + list(range(45))), rnd.randint(-150, 300), dt.datetime(2023, 2, 1), s)
+                for s in seqs]
+    # Interleaved slices of the insertion order, applied in a shuffled order:
+    # nearly every batch holds payments older than ones already applied.
+    batches = [payments[i::4] for i in range(4)]
+    rnd.shuffle(batches)
+    loans_df = spark.createDataFrame(loans, SCHEMAS["loans"])
+    state = spark.createDataFrame([], LOAN_STATE)
+    seen: list = []
+    for batch in batches:
+        seen += batch
+        history = spark.createDataFrame(list(seen), SCHEMAS["loan_payment"])
+        merged = merge_loan_batch(loans_df, state, spark.createDataFrame(batch, SCHEMAS["loan_payment"]),
+                                  history=lambda h=history: h)
+        state = spark.createDataFrame(merged.collect(), LOAN_STATE)
+    applied = {r.loan_id: (r.paid, r.closed) for r in state.collect()}
+    got = {}
+    for loan_id, _c, _d, _a, _days, _rate, received, closed in loans:
+        paid, now_closed = applied.get(loan_id, (0, False))
+        got[loan_id] = (received + paid, closed or now_closed)
+    assert got == _model_loans(loans, payments)
+
+
 def test_deposit_batches_apply_in_turn(spark, data_root):
     t = open_tables(spark, f"{data_root}/sf0.01")
     topups = t["deposit_replenishment"]
