@@ -169,6 +169,32 @@ def test_loan_state_merged_in_any_batch_order_matches_the_model(spark, seed):
     assert got == _model_loans(loans, payments)
 
 
+@pytest.mark.parametrize("seed,seq_chunk", [(6, 1000), (7, 50_000), (8, 1 << 20)])
+def test_closing_payments_match_row_at_a_time_model(spark, seed, seq_chunk):
+    rnd = random.Random(seed)
+    loans = [(i, i % 7, dt.datetime(2023, 1, 1), rnd.choice([0, 100, 500, 1000]), 30, 0.1,
+              rnd.choice([0, 0, 50, 700]), rnd.random() < 0.1) for i in range(40)]
+    seqs = rnd.sample(range(1, 10 ** 6), 600)
+    payments = [(rnd.choice([None] + list(range(45))), rnd.randint(-150, 300),
+                 dt.datetime(2023, 2, 1) + dt.timedelta(hours=s % 5000), s) for s in seqs]
+    got = {r.loan_id: (r.closing_seq, r.closed_at)
+           for r in accounts.loan_closing_payments(spark.createDataFrame(loans, SCHEMAS["loans"]),
+                                                   spark.createDataFrame(payments, SCHEMAS["loan_payment"]),
+                                                   seq_chunk=seq_chunk).collect()}
+    want = {}
+    for loan_id, _c, _d, amount, _days, _rate, received, closed in loans:
+        if closed:
+            continue
+        running = received
+        for pay_loan, pay, when, seq in sorted(payments, key=lambda p: p[3]):
+            if pay_loan == loan_id:
+                running += pay
+                if running >= amount:
+                    want[loan_id] = (seq, when)
+                    break
+    assert got == want and want
+
+
 def test_deposit_batches_apply_in_turn(spark, data_root):
     t = open_tables(spark, f"{data_root}/sf0.01")
     topups = t["deposit_replenishment"]
