@@ -100,7 +100,6 @@ def compacted_updates(spark: SparkSession, root: str, name: str, key: str,
     if len(parts) == 1 and done is not None:
         return parts[0]
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    upto = newest if done is None or (newest is not None and newest > done) else done
-    target = f"{base}/{name}_compact/upto={upto}"
+    target = f"{base}/{name}_compact/upto={newest}"
     newest_per_key(rows, key, order).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
