@@ -41,7 +41,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(job_names()))
+        names = job_names()
+        width = max(map(len, names))
+        for name in names:
+            summary = (inspect.getdoc(getattr(jobs, name)) or "").split("\n", 1)[0]
+            print(f"{name:<{width}}  {summary}")
         return 0
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}")

@@ -59,61 +59,72 @@ def split_staged_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def settle_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled state of every distinct transfer from both receipt channels, written as a snapshot."""
     t = _t(spark, tables_dir)
     settled = transfers.settle_transfers(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
     return _write_snapshot(spark, settled, "settled-transfers").select(*TRANSFER_COLUMNS)
 
 
 def settle_p2p(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers settled by P2P receipts alone: received and typed CRD2CSH when a receipt names them."""
     t = _t(spark, tables_dir)
     return transfers.settle_p2p(t["transaction_extended"], t["p2p_trans"])
 
 
 def settle_p2b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers settled by P2B receipts alone: received and typed CRD2BANK when a receipt names them."""
     t = _t(spark, tables_dir)
     return transfers.settle_p2b(t["transaction_extended"], t["p2b_trans"])
 
 
 def pending_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled transfers that are still not received."""
     t = _t(spark, tables_dir)
     settled = transfers.settle_transfers(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
     return transfers.pending_transfers(settled)
 
 
 def typed_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled transfers joined to their transfer type; untyped transfers drop out."""
     t = _t(spark, tables_dir)
     settled = transfers.settle_transfers(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
     return transfers.typed_transfers(settled, transfers.trans_type_lookup(spark))
 
 
 def transfer_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled transfers with every P2P and P2B receipt, their route and amounts."""
     t = _t(spark, tables_dir)
     return transfers.transfer_details(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
 
 
 def p2b_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending transfer ids not already claimed by a P2P receipt."""
     t = _t(spark, tables_dir)
     return transfers.p2b_candidates(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
 
 
 def transfers_on_both_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers receipted on both channels, their receipt counts and the winning channel."""
     t = _t(spark, tables_dir)
     return transfers.transfers_on_both_channels(
         t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
 
 
 def wide_rows_per_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct transfer: receipts per channel and the analytic rows it yields."""
     t = _t(spark, tables_dir)
     return transfers.receipt_fanout(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
 
 
 def channel_counts_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytic row counts per channel label, computed from the raw tables."""
     t = _t(spark, tables_dir)
     return transfers.channel_counts(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
 
 
 def price_transfers(spark: SparkSession, tables_dir: str, rate: float = 1,
                     commission: int = 0) -> DataFrame:
+    """Distinct transfers priced at a rate and commission: amounts in rubles and the fee."""
     t = _t(spark, tables_dir)
     priced = price(transfers.distinct_transfers(t["transaction_extended"]), rate, commission)
     return priced.select("transaction_id", "trans_amount", "trans_amount_rubles", "commission",
@@ -121,11 +132,13 @@ def price_transfers(spark: SparkSession, tables_dir: str, rate: float = 1,
 
 
 def newest_transfers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k distinct transfers with the highest ids."""
     t = _t(spark, tables_dir)
     return reports.newest_transfers(transfers.distinct_transfers(t["transaction_extended"]), k)
 
 
 def normalize_times(spark: SparkSession, tables_dir: str, offset_seconds: int = 0) -> DataFrame:
+    """Transfer times shifted by an offset and cut to whole seconds."""
     t = _t(spark, tables_dir)
     tx = transfers.distinct_transfers(t["transaction_extended"].select(
         "transaction_id", "trans_time_created"))
@@ -133,10 +146,12 @@ def normalize_times(spark: SparkSession, tables_dir: str, offset_seconds: int =
 
 
 def read_staged_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged transfers read with the declared schema; refuses files whose types drift."""
     return read_staged(spark, table_path(tables_dir, "transaction_extended"))
 
 
 def assign_surrogate_ids(spark: SparkSession, tables_dir: str, after: int = 0) -> DataFrame:
+    """Dense new ids for staged rows in event-time order, starting after a given id."""
     t = _t(spark, tables_dir)
     return ids.assign_surrogate_ids(t["transaction_extended"], after).select(
         "transaction_id", "trans_time_created", "new_id")
@@ -145,6 +160,7 @@ def assign_surrogate_ids(spark: SparkSession, tables_dir: str, after: int = 0) -
 # Accounts ------------------------------------------------------------------
 
 def loan_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loan after all payments: amount received and whether it ever got repaid, as a snapshot."""
     t = _t(spark, tables_dir)
     return _write_snapshot(spark, accounts.loan_balances(t["loans"], t["loan_payment"]),
                            "loan-balances").select(*SCHEMAS["loans"].names)
@@ -165,33 +181,39 @@ def client_balance_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deposit_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every deposit with its opening amount plus all top-ups, as a snapshot."""
     t = _t(spark, tables_dir)
     return _write_snapshot(spark, accounts.deposit_balances(t["deposits"], t["deposit_replenishment"]),
                            "deposit-balances").select(*SCHEMAS["deposits"].names)
 
 
 def open_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans still open after all payments."""
     t = _t(spark, tables_dir)
     return accounts.open_loans(accounts.loan_balances(t["loans"], t["loan_payment"]))
 
 
 def client_deposits(spark: SparkSession, tables_dir: str, client_id: int = DEFAULT_CLIENT) -> DataFrame:
+    """One client's deposits with their current amounts."""
     t = _t(spark, tables_dir)
     mine = accounts.client_deposits(t["deposits"], client_id)
     return accounts.deposit_balances(mine, t["deposit_replenishment"])
 
 
 def latest_loan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's newest loan after all payments, open or closed."""
     t = _t(spark, tables_dir)
     return accounts.latest_loan(accounts.loan_balances(t["loans"], t["loan_payment"]))
 
 
 def latest_deposit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's newest deposit after all top-ups."""
     t = _t(spark, tables_dir)
     return accounts.latest_deposit(accounts.deposit_balances(t["deposits"], t["deposit_replenishment"]))
 
 
 def whole_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan payments as whole, non-negative amounts (truncated toward zero, then absolute)."""
     t = _t(spark, tables_dir)
     return t["loan_payment"].select("ingest_seq", whole_amount(F.col("amount_loan_payment")).alias("amount"))
 
@@ -199,26 +221,32 @@ def whole_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Client histories and profile ------------------------------------------------
 
 def latest_personal_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's newest personal details."""
     return latest.latest_personal_info(_t(spark, tables_dir)["client_personalinfo"])
 
 
 def latest_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's newest identity document."""
     return latest.latest_document(_t(spark, tables_dir)["client_identify_document"])
 
 
 def latest_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's newest address."""
     return latest.latest_address(_t(spark, tables_dir)["client_address"])
 
 
 def latest_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's newest card."""
     return latest.latest_card(_t(spark, tables_dir)["client_cards"])
 
 
 def client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current profile row per client: card, details, document, address, newest loan and deposit."""
     return analytic.client_profile(_t(spark, tables_dir))
 
 
 def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text fields of the history and receipt tables shaped to their declared forms and lengths."""
     t = _t(spark, tables_dir)
     parts = [cleaned_values(t[n], n) for n in
              ("client_personalinfo", "client_cards", "client_identify_document", "p2b_trans")]
@@ -228,24 +256,29 @@ def clean_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Clients ---------------------------------------------------------------------
 
 def client_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client id named by the referencing tables, one row per referencing row."""
     return clients.client_references(_t(spark, tables_dir))
 
 
 def references_to_client(spark: SparkSession, tables_dir: str,
                          client_id: int = DEFAULT_CLIENT) -> DataFrame:
+    """Every reference to one client across the referencing tables."""
     return clients.references_to_client(_t(spark, tables_dir), client_id)
 
 
 def client_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, the number of rows each referencing table holds for it."""
     return clients.client_footprint(_t(spark, tables_dir))
 
 
 def clients_without_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of clients that never made a transfer."""
     t = _t(spark, tables_dir)
     return clients.clients_without_transfers(t["bank_clients"], t["transaction_extended"])
 
 
 def approx_clients_without_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of clients that never made a transfer, from HyperLogLog sketches."""
     t = _t(spark, tables_dir)
     return clients.approx_clients_without_transfers(t["bank_clients"], t["transaction_extended"])
 
@@ -257,25 +290,30 @@ def purge_inactive_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purge_unreferenced_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients named by at least one referencing table, written as a snapshot."""
     remaining = clients.purge_unreferenced_clients(_t(spark, tables_dir))
     return _write_snapshot(spark, remaining, "clients-referenced").select(*SCHEMAS["bank_clients"].names)
 
 
 def verified_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients joined with each of their documents that carry a passport serial."""
     t = _t(spark, tables_dir)
     return clients.verified_clients(t["bank_clients"], t["client_identify_document"])
 
 
 def documents_with_passport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity documents that carry a passport serial."""
     return clients.documents_with_passport(_t(spark, tables_dir)["client_identify_document"])
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 11) -> DataFrame:
+    """Any n client rows, for a quick look."""
     return reports.preview(_t(spark, tables_dir)["bank_clients"], n)
 
 
 def sample_keys(spark: SparkSession, tables_dir: str, p: float = DEFAULT_SAMPLE_FRACTION,
                 seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly floor(n x p) client ids drawn with replacement from the document rows, reproducibly."""
     docs = _t(spark, tables_dir)["client_identify_document"]
     # Rows equal in ingest_seq are copies, so (ingest_seq, client_id) orders the population fully.
     return sampling.sample_keys(spark, docs.select("ingest_seq", "client_id"), "client_id", p, seed,
@@ -283,6 +321,7 @@ def sample_keys(spark: SparkSession, tables_dir: str, p: float = DEFAULT_SAMPLE_
 
 
 def sample_by_hour(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Clients kept with a probability set by the hour of sign-up, reproducibly."""
     return sampling.sample_by_hour(_t(spark, tables_dir)["bank_clients"], "client_id",
                                    "date_created", seed)
 
@@ -290,28 +329,34 @@ def sample_by_hour(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEE
 # Integrity -------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts in the columns each table requires, per table and column."""
     return quality.check_not_null(spark, _t(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared key values that occur more than once, with their row counts."""
     return quality.check_unique(spark, _t(spark, tables_dir))
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References that name no parent row, per missing value with its row count."""
     return quality.check_foreign_keys(spark, _t(spark, tables_dir))
 
 
 def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values over their declared text length or outside the 32-bit integer range."""
     return quality.check_domains(spark, _t(spark, tables_dir))
 
 
 # Reports ---------------------------------------------------------------------
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every raw table."""
     return reports.row_counts(spark, _t(spark, tables_dir))
 
 
 def scaled_client_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One percent of the client count, as an exact decimal."""
     return reports.scaled_count(_t(spark, tables_dir)["bank_clients"])
 
 
@@ -320,26 +365,32 @@ def _status_rows(spark: SparkSession, tables_dir: str, last_id: int = -1) -> Dat
 
 
 def received_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytic rows whose transfer is received."""
     return reports.received_count(_status_rows(spark, tables_dir), weight="weight")
 
 
 def count_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed analytic rows per type name (the untyped group counts 0)."""
     return reports.count_by_type(_status_rows(spark, tables_dir), weight="weight")
 
 
 def count_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytic rows per channel, untyped transfers labelled Not received."""
     return reports.count_by_status(_status_rows(spark, tables_dir), weight="weight")
 
 
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytic rows per hour of the client's sign-up time."""
     return reports.hourly_counts(_status_rows(spark, tables_dir), weight="weight")
 
 
 def batch_stats(spark: SparkSession, tables_dir: str, last_id: int = -1) -> DataFrame:
+    """Row count and largest transaction id of the analytic rows above a mark."""
     return reports.batch_stats(_status_rows(spark, tables_dir, last_id), weight="weight")
 
 
 def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest loaded id in the ledger and largest staged id."""
     t = _t(spark, tables_dir)
     ledger = load.read_ledger(spark, new_work_dir(spark, "ledger"))
     return reports.high_water_marks(ledger, t["transaction_extended"])
@@ -348,26 +399,31 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Analytic table and loads ------------------------------------------------------
 
 def analytic_table(spark: SparkSession, tables_dir: str, last_id: int = -1) -> DataFrame:
+    """The 58-column analytic rows of every transfer above a mark."""
     return analytic.analytic_table(spark, _t(spark, tables_dir), last_id)
 
 
 def analytic_view_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytic join without a mark, keeping every right-hand join key (69 columns)."""
     return analytic.analytic_view_with_keys(spark, _t(spark, tables_dir))
 
 
 def analytic_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next analytic load must do, from the staged ids and the ledger."""
     t = _t(spark, tables_dir)
     ledger = load.read_ledger(spark, new_work_dir(spark, "ledger"))
     return load.load_status(t["transaction_extended"], ledger)
 
 
 def analytic_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every transfer into a new analytic table and record the run; returns rows written and last id."""
     root = new_work_dir(spark, "analytic-full")
     result = load.full_load(spark, _t(spark, tables_dir), f"{root}/analytic_table", f"{root}/analytic_runs")
     return result.to_frame(spark, with_from=False)
 
 
 def analytic_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the transfers above the ledger's mark and record the run; returns the batch written."""
     root = new_work_dir(spark, "analytic-incremental")
     result = load.incremental_load(spark, _t(spark, tables_dir), f"{root}/analytic_table",
                                    f"{root}/analytic_runs")
@@ -376,6 +432,7 @@ def analytic_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def replay_incremental_loads(spark: SparkSession, tables_dir: str,
                              max_transfers: int = REPLAY_BATCH) -> DataFrame:
+    """Catch up in bounded rounds of incremental loads until nothing new is left; returns all rows."""
     root = new_work_dir(spark, "analytic-replay")
     target = f"{root}/analytic_table"
     load.replay_incremental_loads(spark, _t(spark, tables_dir), target, f"{root}/analytic_runs",
@@ -399,6 +456,7 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streaming -------------------------------------------------------------------
 
 def stream_split_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post staged transfers as a stream, dropping copies that arrive later; returns the transfers."""
     from ledgerspark.streaming import posting
     root = new_work_dir(spark, "stream-posting")
     posting.run_split_transfers(spark, table_path(tables_dir, "transaction_extended"), root)
@@ -406,6 +464,7 @@ def stream_split_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_loan_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep loan balances current as payments stream in, in any arrival order."""
     from ledgerspark.streaming import balances
     root = new_work_dir(spark, "stream-loans")
     t = _t(spark, tables_dir)
@@ -413,6 +472,7 @@ def stream_loan_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_deposit_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep deposit amounts current as top-ups stream in."""
     from ledgerspark.streaming import balances
     root = new_work_dir(spark, "stream-deposits")
     t = _t(spark, tables_dir)
@@ -421,6 +481,7 @@ def stream_deposit_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep transfer settlement current as receipts stream in on both channels."""
     from ledgerspark.streaming import settlements
     root = new_work_dir(spark, "stream-settlements")
     t = _t(spark, tables_dir)
@@ -430,18 +491,21 @@ def stream_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_analytic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the analytic table per micro-batch of new transfers, tracking progress in a checkpoint."""
     from ledgerspark.streaming import analytic_load
     root = new_work_dir(spark, "stream-analytic")
     return analytic_load.run_analytic_load(spark, tables_dir, root)
 
 
 def stream_client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each client's current profile as history rows stream in."""
     from ledgerspark.streaming import profile
     root = new_work_dir(spark, "stream-profile")
     return profile.run_client_profile(spark, tables_dir, root)
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-channel counts over analytic rows arriving as files."""
     from ledgerspark.streaming import analytic_load
     root = new_work_dir(spark, "stream-status")
     return analytic_load.run_status_counts(spark, tables_dir, root)
