@@ -195,6 +195,36 @@ def test_closing_payments_match_row_at_a_time_model(spark, seed, seq_chunk):
     assert got == want and want
 
 
+@pytest.mark.parametrize("seed", [9, 10])
+def test_settlement_matches_row_at_a_time_model(spark, seed):
+    from ledgerspark.operators import transfers
+
+    rnd = random.Random(seed)
+    when = dt.datetime(2023, 3, 1)
+    # Made-up transfers (some re-sent, some already received) and receipts on
+    # both channels sharing one insertion sequence, some naming unknown ids.
+    staged = [(i, i % 9, rnd.choice([None, "CRD2CSH"]), "7000", "Payee", rnd.random() < 0.1, when,
+               100, 100, 0, "RUB", "RUB", 1.0, "RUS", "RUS") for i in range(200)]
+    staged += staged[:15]
+    seqs = rnd.sample(range(1, 10 ** 6), 300)
+    p2p, p2b = [], []
+    for seq in seqs:
+        tid = rnd.randint(0, 230)
+        if rnd.random() < 0.5:
+            p2p.append((tid, "4000", when, seq))
+        else:
+            p2b.append((tid, when, "Bank", "Payee", "7000", seq))
+    model = {row[0]: [row[5], None] for row in staged}
+    receipts = [(r[0], r[3], "CRD2CSH") for r in p2p] + [(r[0], r[5], "CRD2BANK") for r in p2b]
+    for tid, _seq, channel in sorted(receipts, key=lambda r: r[1]):
+        if tid in model:
+            model[tid] = [True, channel]
+    got = transfers.settle_transfers(spark.createDataFrame(staged, SCHEMAS["transaction_extended"]),
+                                     spark.createDataFrame(p2p, SCHEMAS["p2p_trans"]),
+                                     spark.createDataFrame(p2b, SCHEMAS["p2b_trans"]))
+    assert {r.transaction_id: [r.is_received, r.trans_type] for r in got.collect()} == model
+
+
 def test_deposit_batches_apply_in_turn(spark, data_root):
     t = open_tables(spark, f"{data_root}/sf0.01")
     topups = t["deposit_replenishment"]
