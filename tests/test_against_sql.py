@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL run by DuckDB.
+"""Every job with SQL stating its result returns the same rows as that SQL run by DuckDB.
 
 Runs on the smallest tables folder and on the deliberately dirty copy (nulls,
 repeated rows and repeated keys).

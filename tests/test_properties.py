@@ -112,7 +112,7 @@ def test_latest_row_law_adding_older_row_changes_nothing(spark, data_root):
 
 
 def _model_loans(loans, payments):
-    """Row-at-a-time reference: apply payments one by one in ingest_seq order."""
+    """Row-at-a-time model: apply payments one by one in ingest_seq order."""
     state = {l[0]: [l[6], l[7], l[3]] for l in loans}
     for loan_id, amount, _, _ in sorted(payments, key=lambda p: p[3]):
         if loan_id in state:
