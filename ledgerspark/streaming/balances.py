@@ -15,19 +15,22 @@ order, with the bounded two-level windows of the batch operator):
   best prefix reaches the principal;
 * a loan that receives a payment at or before its last applied one (a late
   arrival) is recomputed from its whole payment history, which the job keeps
-  as a log of the payments of every batch (``payments/batch_id=<n>``).
+  as a log of the payments of every batch, bucketed by a hash of the loan id
+  (``payments/batch_id=<n>/bucket=<k>``).
 
 Either way the state equals the batch result over all payments seen, whatever
 the arrival order; the history is read only in a batch that holds a late
-payment, and then only for the loans concerned. The state table and the log
-are versioned by batch number, so a replayed batch rebuilds the same version.
+payment, and then only the log buckets its late loans hash to (partition
+pruning), semi-joined to those loans. A few late loans thus read a few
+sixty-fourths of the log, not all of it. The state table and the log are
+versioned by batch number, so a replayed batch rebuilds the same version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.accounts import payment_prefix_summary
@@ -38,6 +41,14 @@ from ledgerspark.streaming.common import (
 
 LOAN_STATE = "loan_id long, paid long, closed boolean, last_seq long"
 PAYMENT_COLUMNS = ("loan_id", "amount_loan_payment", "ingest_seq")
+# Hash buckets of the payment log; a late batch reads only its late loans' buckets.
+LOG_BUCKETS = 64
+PAYMENT_LOG = "loan_id long, amount_loan_payment long, ingest_seq long, batch_id long, bucket int"
+
+
+def log_bucket(loan_id: str = "loan_id") -> Column:
+    """The payment-log bucket of a loan id (NULL ids share one bucket)."""
+    return F.pmod(F.xxhash64(loan_id), F.lit(LOG_BUCKETS)).cast("int")
 
 
 def deposit_totals_stream(spark: SparkSession, topups_path: str, root: str,
@@ -72,12 +83,14 @@ def run_deposit_balances(spark: SparkSession, deposits: DataFrame, topups_path:
 
 
 def merge_loan_batch(loans: DataFrame, previous: DataFrame, payments: DataFrame,
-                     history: Callable[[], DataFrame] | None = None) -> DataFrame:
+                     history: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """New loan state: ``previous`` updated with one batch of payments.
 
-    ``history`` returns every payment applied so far, this batch included; it
-    is called only when some loan in the batch gets a payment at or before its
-    last applied ``ingest_seq``. Without it, such a batch raises ``ValueError``.
+    ``history`` is given the late loans (a ``loan_id`` column) and returns at
+    least every payment applied so far to them, this batch included; other
+    loans' rows may be returned and are ignored. It is called only when some
+    loan in the batch gets a payment at or before its last applied
+    ``ingest_seq``. Without it, such a batch raises ``ValueError``.
     """
     keyed = payments.where(F.col("loan_id").isNotNull())
     opening = loans.select("loan_id", "amount_loan", "amount_loan_received", "is_loan_closed")
@@ -102,7 +115,8 @@ def merge_loan_batch(loans: DataFrame, previous: DataFrame, payments: DataFrame,
     if not late.isEmpty():
         if history is None:
             raise ValueError("a late payment needs the payment history")
-        replayed = history().join(late.select("loan_id"), "loan_id", "left_semi")
+        late_ids = late.select("loan_id")
+        replayed = history(late_ids).join(late_ids, "loan_id", "left_semi")
         redone = (late.join(payment_prefix_summary(replayed, "loan_id", "amount_loan_payment"),
                             "loan_id", "inner")
                   .select("loan_id", F.col("total").alias("paid"),
@@ -123,14 +137,22 @@ def loan_state_stream(spark: SparkSession, loans: DataFrame, payments_path: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PAYMENT_COLUMNS).persist()
         try:
-            rows.write.mode("overwrite").parquet(batch_dir(root, "payments", batch_id))
+            # One shuffle on the bucket puts each bucket in one task: at most
+            # LOG_BUCKETS files per batch.
+            (rows.withColumn("bucket", log_bucket()).repartition("bucket")
+             .write.mode("overwrite").partitionBy("bucket")
+             .parquet(batch_dir(root, "payments", batch_id)))
             before = latest_batch_before(spark, root, "state", batch_id)
             previous = (spark.createDataFrame([], LOAN_STATE) if before is None
                         else spark.read.schema(LOAN_STATE).parquet(batch_dir(root, "state", before)))
 
-            def history() -> DataFrame:
-                log = spark.read.parquet(log_root)
-                return log.where(F.col("batch_id") <= F.lit(batch_id)).select(*PAYMENT_COLUMNS)
+            def history(late_ids: DataFrame) -> DataFrame:
+                # At most LOG_BUCKETS small ints reach the driver, whatever the data size.
+                buckets = [r[0] for r in late_ids.select(log_bucket()).distinct().collect()]
+                log = spark.read.schema(PAYMENT_LOG).option("basePath", log_root).parquet(log_root)
+                return (log.where((F.col("batch_id") <= F.lit(batch_id))
+                                  & F.col("bucket").isin(buckets))
+                        .select(*PAYMENT_COLUMNS))
 
             merge_loan_batch(loans, previous, rows, history).write.mode("overwrite").parquet(
                 batch_dir(root, "state", batch_id))

@@ -159,7 +159,7 @@ def test_loan_state_merged_in_any_batch_order_matches_the_model(spark, seed):
         seen += batch
         history = spark.createDataFrame(list(seen), SCHEMAS["loan_payment"])
         merged = merge_loan_batch(loans_df, state, spark.createDataFrame(batch, SCHEMAS["loan_payment"]),
-                                  history=lambda h=history: h)
+                                  history=lambda _late, h=history: h)
         state = spark.createDataFrame(merged.collect(), LOAN_STATE)
     applied = {r.loan_id: (r.paid, r.closed) for r in state.collect()}
     got = {}

@@ -85,6 +85,16 @@ def test_loan_stream_matches_batch_when_payments_arrive_out_of_order(spark, data
     want = accounts.loan_balances(t["loans"], t["loan_payment"]).select(
         "loan_id", "amount_loan_received", "is_loan_closed")
     assert _rows(got) == _rows(want)
+    # The log holds every payment, each in the bucket its loan hashes to, so a
+    # late batch reading only its late loans' buckets sees their whole history.
+    from pyspark.sql import functions as F
+
+    log_root = f"{root}/payments"
+    log = spark.read.schema(balances.PAYMENT_LOG).option("basePath", log_root).parquet(log_root)
+    assert log.count() == t["loan_payment"].count()
+    assert log.where(F.col("bucket") != balances.log_bucket()).count() == 0
+    pruned = log.where(F.col("bucket").isin([3]))
+    assert "PartitionFilters: [isnotnull(bucket" in pruned._jdf.queryExecution().executedPlan().toString()
 
 
 def test_late_payment_reopens_the_order_question(spark):
@@ -98,8 +108,8 @@ def test_late_payment_reopens_the_order_question(spark):
     first = pays.where(F.col("ingest_seq") == 5)
     second = pays.where(F.col("ingest_seq") != 5)
     state0 = spark.createDataFrame([], balances.LOAN_STATE)
-    state1 = balances.merge_loan_batch(t["loans"], state0, first, history=lambda: first)
-    state2 = balances.merge_loan_batch(t["loans"], state1, second, history=lambda: pays)
+    state1 = balances.merge_loan_batch(t["loans"], state0, first, history=lambda _late: first)
+    state2 = balances.merge_loan_batch(t["loans"], state1, second, history=lambda _late: pays)
     got = {r.loan_id: (r.paid, r.closed) for r in state2.collect()}
     assert got[103] == (400, True)
     assert got[100] == (1005, True) and got[101] == (999, False)
