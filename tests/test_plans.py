@@ -46,6 +46,14 @@ def test_scans_read_only_needed_columns(spark, data_root):
     "approx_clients_without_transfers", "clean_text_fields", "sample_by_hour",
     "loan_closing_payments", "client_balance_sheet", "payee_fan_in", "transfer_corridors",
     "client_activity_by_month",
+    "latest_personal_info", "latest_document", "latest_address", "latest_card", "latest_loan",
+    "latest_deposit", "deposit_balances", "settle_transfers", "settle_p2p", "settle_p2b",
+    "pending_transfers", "typed_transfers", "p2b_candidates", "transfers_on_both_channels",
+    "received_count", "channel_counts_from_raw", "wide_rows_per_transfer", "verified_clients",
+    "documents_with_passport", "client_deposits", "open_loans", "check_not_null", "check_unique",
+    "check_domains", "client_references", "clients_without_transfers", "whole_amounts",
+    "normalize_times", "count_by_type", "references_to_client", "row_counts", "high_water_marks",
+    "scaled_client_count", "analytic_view_with_keys", "read_staged_transfers",
 ])
 def test_plans_stay_in_the_jvm_and_partitioned(spark, data_root, name):
     df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
