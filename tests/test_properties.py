@@ -250,3 +250,17 @@ def test_hour_buckets_ignore_session_zone(spark, data_root, zone):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
     assert all(h.minute == 0 and h.second == 0 for _, h in after)
+
+
+def test_payment_log_buckets_cover_every_loan_id(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerspark.streaming.balances import LOG_BUCKETS, log_bucket
+
+    ids = [None, 0, -1, 1, 2 ** 62, -(2 ** 62)] + list(range(2, 5000))
+    df = spark.createDataFrame([(i,) for i in ids], "loan_id long").select(log_bucket().alias("b"))
+    row = df.agg(F.min("b").alias("lo"), F.max("b").alias("hi"),
+                 F.count_if(F.col("b").isNull()).alias("nulls"),
+                 F.count_distinct("b").alias("used")).first()
+    assert row.nulls == 0 and 0 <= row.lo and row.hi < LOG_BUCKETS
+    assert row.used == LOG_BUCKETS
