@@ -22,8 +22,12 @@ Either way the state equals the batch result over all payments seen, whatever
 the arrival order; the history is read only in a batch that holds a late
 payment, and then only the log buckets its late loans hash to (partition
 pruning), semi-joined to those loans. A few late loans thus read a few
-sixty-fourths of the log, not all of it. The state table and the log are
-versioned by batch number, so a replayed batch rebuilds the same version.
+sixty-fourths of the log, not all of it. Every ``compact_every`` batches the
+batches since the last segment are rewritten once into a segment
+(``payments_segments/upto=<m>/bucket=<k>``, sorted by loan id), so a read
+lists a segment per ``compact_every`` batches rather than every batch. The
+state table, the log and its segments are versioned by batch number, so a
+replayed batch rebuilds the same version.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.accounts import payment_prefix_summary
 from ledgerspark.schemas import SCHEMAS
+from ledgerspark.sources.io import list_dirs
 from ledgerspark.streaming.common import (
     batch_dir, compacted_updates, latest_batch_before, read_stream, run_to_end, start,
 )
@@ -44,6 +49,7 @@ PAYMENT_COLUMNS = ("loan_id", "amount_loan_payment", "ingest_seq")
 # Hash buckets of the payment log; a late batch reads only its late loans' buckets.
 LOG_BUCKETS = 64
 PAYMENT_LOG = "loan_id long, amount_loan_payment long, ingest_seq long, batch_id long, bucket int"
+LOG_SEGMENTS = "loan_id long, amount_loan_payment long, ingest_seq long, upto long, bucket int"
 
 
 def log_bucket(loan_id: str = "loan_id") -> Column:
@@ -82,6 +88,52 @@ def run_deposit_balances(spark: SparkSession, deposits: DataFrame, topups_path:
     return spark.read.parquet(snapshot).select("deposit_id", "amount_deposit")
 
 
+def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith(prefix))
+
+
+def payment_log(spark: SparkSession, root: str, upto: int) -> DataFrame:
+    """Every logged payment of batches up to ``upto``, with its ``bucket`` column.
+
+    Reads the segments up to ``upto`` plus the batch folders after the last of
+    them, found by listing one folder level. Segments cover disjoint batch ranges, so each
+    payment appears once. A filter on ``bucket`` prunes both parts.
+    """
+    base = root.rstrip("/")
+    segments = [m for m in _numbered(spark, f"{base}/payments_segments", "upto=") if m <= upto]
+    after = segments[-1] if segments else -1
+    recent = _log_batches(spark, base, after, upto)
+    if not segments:
+        return recent
+    older = (spark.read.schema(LOG_SEGMENTS).parquet(f"{base}/payments_segments")
+             .where(F.col("upto") <= F.lit(after)).drop("upto"))
+    return older.unionByName(recent)
+
+
+def _log_batches(spark: SparkSession, base: str, after: int, upto: int) -> DataFrame:
+    """Logged payments of the batches numbered above ``after`` and up to ``upto``."""
+    batches = [n for n in _numbered(spark, f"{base}/payments", "batch_id=") if after < n <= upto]
+    if not batches:
+        return spark.createDataFrame([], "loan_id long, amount_loan_payment long, ingest_seq long, "
+                                         "bucket int")
+    return (spark.read.schema(PAYMENT_LOG).option("basePath", f"{base}/payments")
+            .parquet(*[batch_dir(base, "payments", n) for n in batches]).drop("batch_id"))
+
+
+def write_log_segment(spark: SparkSession, root: str, upto: int) -> None:
+    """Rewrite the batches after the last segment, up to ``upto``, as one segment.
+
+    Each payment is rewritten once, sorted by loan id within its bucket. The
+    segment never reads itself, so a replayed batch writes the same segment.
+    """
+    base = root.rstrip("/")
+    earlier = [m for m in _numbered(spark, f"{base}/payments_segments", "upto=") if m < upto]
+    (_log_batches(spark, base, earlier[-1] if earlier else -1, upto)
+     .repartition("bucket").sortWithinPartitions("bucket", "loan_id", "ingest_seq")
+     .write.mode("overwrite").partitionBy("bucket")
+     .parquet(f"{base}/payments_segments/upto={upto}"))
+
+
 def merge_loan_batch(loans: DataFrame, previous: DataFrame, payments: DataFrame,
                      history: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """New loan state: ``previous`` updated with one batch of payments.
@@ -130,9 +182,9 @@ def merge_loan_batch(loans: DataFrame, previous: DataFrame, payments: DataFrame,
 
 
 def loan_state_stream(spark: SparkSession, loans: DataFrame, payments_path: str, root: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None):
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      compact_every: int = 100):
     stream = read_stream(spark, payments_path, SCHEMAS["loan_payment"], max_files_per_trigger)
-    log_root = f"{root.rstrip('/')}/payments"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PAYMENT_COLUMNS).persist()
@@ -142,6 +194,8 @@ def loan_state_stream(spark: SparkSession, loans: DataFrame, payments_path: str,
             (rows.withColumn("bucket", log_bucket()).repartition("bucket")
              .write.mode("overwrite").partitionBy("bucket")
              .parquet(batch_dir(root, "payments", batch_id)))
+            if batch_id > 0 and batch_id % compact_every == 0:
+                write_log_segment(spark, root, batch_id - 1)
             before = latest_batch_before(spark, root, "state", batch_id)
             previous = (spark.createDataFrame([], LOAN_STATE) if before is None
                         else spark.read.schema(LOAN_STATE).parquet(batch_dir(root, "state", before)))
@@ -149,10 +203,8 @@ def loan_state_stream(spark: SparkSession, loans: DataFrame, payments_path: str,
             def history(late_ids: DataFrame) -> DataFrame:
                 # At most LOG_BUCKETS small ints reach the driver, whatever the data size.
                 buckets = [r[0] for r in late_ids.select(log_bucket()).distinct().collect()]
-                log = spark.read.schema(PAYMENT_LOG).option("basePath", log_root).parquet(log_root)
-                return (log.where((F.col("batch_id") <= F.lit(batch_id))
-                                  & F.col("bucket").isin(buckets))
-                        .select(*PAYMENT_COLUMNS))
+                return (payment_log(spark, root, batch_id)
+                        .where(F.col("bucket").isin(buckets)).select(*PAYMENT_COLUMNS))
 
             merge_loan_batch(loans, previous, rows, history).write.mode("overwrite").parquet(
                 batch_dir(root, "state", batch_id))
@@ -178,9 +230,11 @@ def current_loans(spark: SparkSession, loans: DataFrame, root: str) -> DataFrame
 
 
 def run_loan_balances(spark: SparkSession, loans: DataFrame, payments_path: str, root: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      compact_every: int = 100) -> DataFrame:
     """Drain the payment folder, write the current snapshot, return the loan balances."""
-    run_to_end(loan_state_stream(spark, loans, payments_path, root, True, max_files_per_trigger))
+    run_to_end(loan_state_stream(spark, loans, payments_path, root, True, max_files_per_trigger,
+                                 compact_every))
     snapshot = f"{root}/snapshot"
     current_loans(spark, loans, root).write.mode("overwrite").parquet(snapshot)
     return spark.read.parquet(snapshot).select("loan_id", "amount_loan_received", "is_loan_closed")

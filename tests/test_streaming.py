@@ -70,7 +70,9 @@ def test_loan_stream_matches_batch_across_restart(spark, data_root, workdir):
     assert _rows(got) == _rows(want)
 
 
-def test_loan_stream_matches_batch_when_payments_arrive_out_of_order(spark, data_root, workdir):
+@pytest.mark.parametrize("compact_every", [100, 2])
+def test_loan_stream_matches_batch_when_payments_arrive_out_of_order(spark, data_root, workdir,
+                                                                       compact_every):
     t = open_tables(spark, f"{data_root}/sf0.001")
     parts = _parts(data_root, "loan_payment", "ingest_seq", 5)
     src, root = f"{workdir}/payments", f"{workdir}/loans"
@@ -78,10 +80,12 @@ def test_loan_stream_matches_batch_when_payments_arrive_out_of_order(spark, data
     arrival = [4, 0, 3, 1, 2]
     for i in arrival[:2]:
         _write_part(src, i, parts[i])
-    balances.run_loan_balances(spark, t["loans"], src, root, max_files_per_trigger=1)
+    balances.run_loan_balances(spark, t["loans"], src, root, max_files_per_trigger=1,
+                               compact_every=compact_every)
     for i in arrival[2:]:
         _write_part(src, i, parts[i])
-    got = balances.run_loan_balances(spark, t["loans"], src, root, max_files_per_trigger=1)
+    got = balances.run_loan_balances(spark, t["loans"], src, root, max_files_per_trigger=1,
+                                     compact_every=compact_every)
     want = accounts.loan_balances(t["loans"], t["loan_payment"]).select(
         "loan_id", "amount_loan_received", "is_loan_closed")
     assert _rows(got) == _rows(want)
@@ -95,6 +99,13 @@ def test_loan_stream_matches_batch_when_payments_arrive_out_of_order(spark, data
     assert log.where(F.col("bucket") != balances.log_bucket()).count() == 0
     pruned = log.where(F.col("bucket").isin([3]))
     assert "PartitionFilters: [isnotnull(bucket" in pruned._jdf.queryExecution().executedPlan().toString()
+    # Segments plus the batches after them hold every payment exactly once.
+    whole = balances.payment_log(spark, root, 1 << 40)
+    key = ["loan_id", "amount_loan_payment", "ingest_seq"]
+    assert whole.count() == t["loan_payment"].count()
+    assert whole.select(*key).exceptAll(t["loan_payment"].select(*key)).count() == 0
+    segments = [d for d in os.listdir(root) if d == "payments_segments"]
+    assert bool(segments) == (compact_every == 2)
 
 
 def test_late_payment_reopens_the_order_question(spark):
