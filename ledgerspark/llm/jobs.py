@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import mixing, sharding, token_counts
+from ledgerspark.llm import mixing, repeats, sharding, token_counts
 
 SHARDS = 8
 
@@ -44,3 +44,8 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of sources weighing 5, 2, 1 (repeating) takes."""
     return mixing.copies_to_take(_table(spark, tables_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def remove_earlier_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier document has."""
+    return repeats.kept_digest(repeats.repeated_spans(_table(spark, tables_dir, "documents"), length=50))
