@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import mixing, repeats, sharding, token_counts
+from ledgerspark.llm import language_model, mixing, repeats, sharding, token_counts
 
 SHARDS = 8
 
@@ -49,3 +49,8 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_earlier_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier document has."""
     return repeats.kept_digest(repeats.repeated_spans(_table(spark, tables_dir, "documents"), length=50))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to a bigram model of the documents outside a held-out tenth."""
+    return language_model.score_texts(_table(spark, tables_dir, "documents"))
