@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import language_model, mixing, repeats, sharding, token_counts
+from ledgerspark.llm import language_model, mixing, repeats, sharding, similarity_join, token_counts
 
 SHARDS = 8
 
@@ -54,3 +54,8 @@ def remove_earlier_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is to a bigram model of the documents outside a held-out tenth."""
     return language_model.score_texts(_table(spark, tables_dir, "documents"))
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document among those that share nine tenths of their three-word shingles."""
+    return similarity_join.similar_texts(_table(spark, tables_dir, "documents"), words=3, similar=90)
