@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.session import shuffle_partitions
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 RUNS = "bucket int, kind int, chunk int, keys binary, values binary"
 ANSWERS = "bucket int, kind int, chunk int, distinct long, values binary"
 _RUNS = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("chunk", pa.int32()),

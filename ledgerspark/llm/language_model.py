@@ -49,7 +49,8 @@ class _Chunk:
         self.tokens = np.concatenate(tokens) if tokens else np.empty(0, np.uint64)
         # A text's first word follows an end.
         before = np.concatenate(([_END], self.tokens[:-1])) if len(self.tokens) else self.tokens
-        self.pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + self.tokens)
+        # 56 bits: rarely do two pairs share a key, and then their counts add up.
+        self.pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + self.tokens) & ~np.uint64(255)
         token_folds = np.repeat(self.folds, self.sizes)
         self.counted, self.tuning = token_folds != HELD_OUT, token_folds == TUNING
 
@@ -180,7 +181,7 @@ def score_texts(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> Dat
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "token-counts")
-    token_counts(docs, chunk_bytes).write.parquet(folder)
+    token_counts(docs, chunk_bytes).write.option("compression", "zstd").parquet(folder)
     counts = spark.read.parquet(folder)
 
     def total(column: str, *folds: int):
