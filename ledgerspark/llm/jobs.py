@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import language_model, mixing, repeats, sharding, similarity_join, token_counts
+from ledgerspark.llm import (
+    decontamination, language_model, main_text, mixing, quality, repeats, sharding, similarity_join, token_counts,
+)
 
 SHARDS = 8
 
@@ -59,3 +61,18 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of each document among those that share nine tenths of their three-word shingles."""
     return similarity_join.similar_texts(_table(spark, tables_dir, "documents"), words=3, similar=90)
+
+
+def measure_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of words, symbols and repetition of every document, and whether the quality rules keep it."""
+    return quality.measure(_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document and benchmark item that share a passage."""
+    return decontamination.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text(_table(spark, tables_dir, "pages"))

@@ -51,8 +51,10 @@ def test_empty_table(spark):
     assert repeats.kept_digest(repeats.repeated_spans(docs)).count() == 0
 
 
-def test_slices_hold_whole_documents(monkeypatch):
-    monkeypatch.setattr(repeats, "SLICE_BYTES", 100)
-    parts = list(repeats._slices([b"a" * 70, b"b" * 70, b"", b"c" * 500], 50))
-    assert [p.numbers for p in parts] == [[0], [1, 2], [3]]
-    assert [len(p.strings) for p in parts] == [21, 21, 451]
+def test_long_documents_are_cut_without_losing_strings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 64)
+    texts = [("".join(map(chr, range(97, 123))) * 9).encode(), b"x" * 49, b"y" * 50]
+    runs = repeats._pick_runs(texts, 50)
+    strings = repeats._strings(texts, runs, 50)
+    assert list(zip(strings["doc"], strings["start"], strict=True)) == [(0, s) for s in range(185)] + [(2, 0)]
+    assert len(set(strings["hash"])) == 27  # the alphabet repeats every 26 bytes

@@ -47,6 +47,7 @@ def corpus():
 @pytest.mark.parametrize("block", [4_000_000, 300])
 def test_equals_comparing_all_pairs(spark, monkeypatch, words, similar, block):
     monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(similarity_join, "BLOCK_PIECES", block // 10)
     rows = corpus()
     sets = {i: shingle_set(t, words) for i, t in rows}
     links = [(a, b) for a, b in itertools.combinations(sets, 2)
