@@ -1,15 +1,17 @@
 """Link texts whose sets of word shingles are similar, by parity sketches.
 
-Every shingle flips one bit of a sketch, so two sketches differ in at most as
-many bits as their sets differ in shingles. Sets above the threshold differ in
-at most ``d`` shingles, a number that follows from their sizes. Cut into
-``d + 1`` pieces, their sketches must agree in one piece: texts that agree in
-none can't be linked. Sizes are put in bands, whose largest set fixes ``d``
-and the sketch's length for all sets that may meet in the band.
-
-Texts with a piece in common are then compared exactly. Only the connected
-groups are needed, so a group is searched from member to member, and those
-already reached aren't compared again. Texts with equal sets count as one.
+Shingles are dealt into pieces and XORed there, so two sketches differ in at
+most as many pieces as their sets differ in shingles. Sets above the threshold
+differ in at most ``d`` shingles, a number that follows from their sizes. So of
+more than ``d`` pieces some must agree, and of ``d`` and a few more, one that
+isn't empty. Sizes are put in bands, whose largest set fixes ``d`` and the
+number of pieces for all sets that may meet in the band.
+
+A second sketch, in which every shingle flips one bit, is then compared among
+texts that are tied by common pieces: linked sets differ in at most ``d`` bits.
+What is left is compared exactly. Only the connected groups are needed, so a
+group is searched from member to member, and those already reached aren't
+compared again. Texts with equal sets count as one.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
@@ -28,9 +30,14 @@ from ledgerspark.session import new_work_dir
 
 #: Each band's largest set is this much larger than the one before.
 BAND_GROWTH = 1.25
-PIECE_BITS = 64
+#: Pieces beyond d + 1, as a part of them; so many may be empty.
+SPARE = 0.1
+#: Bits of the second sketch for each piece of the first.
+PIECE_BITS = 16
 #: A group with more shingles than this is compared in blocks, every two blocks in a task of their own.
 BLOCK_SHINGLES = 4_000_000
+#: The same for the comparison of sketches, in pieces.
+BLOCK_PIECES = 8_000_000
 
 
 def shingle_set(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
@@ -45,42 +52,81 @@ def band_of(size: int) -> int:
     return math.ceil(math.log(size) / math.log(BAND_GROWTH) - 1e-9)
 
 
-def pieces(found: np.ndarray, band: int, similar: int, of: int) -> np.ndarray:
-    """Keys of the sketch's pieces in a band, for sets of which ``similar`` in ``of`` agree."""
+def most_different(band: int, similar: int, of: int) -> int:
+    """By how many shingles linked sets in the band can differ.
+
+    |A xor B| <= (1 - s) / (1 + s) * (|A| + |B|) where the Jaccard similarity is s or more.
+    """
     largest = math.floor(BAND_GROWTH ** band + 1e-6)
-    # |A xor B| <= (1 - s) / (1 + s) * (|A| + |B|) where the Jaccard similarity is s or more.
-    differ = math.floor(2 * largest * (of - similar) / (of + similar))
-    count = differ + 1
-    place = mix(found ^ np.uint64(0xA24BAED4963EE407)) % np.uint64(count * PIECE_BITS)
+    return 2 * largest * (of - similar) // (of + similar)
+
+
+def pieces(found: np.ndarray, band: int, similar: int, of: int) -> tuple[np.ndarray, bytes]:
+    """A key for each piece of a set's sketch in a band, and the parity bits.
+
+    Empty pieces are left out if they are no more than the spare ones.
+    """
+    differ = most_different(band, similar, of)
+    spare = math.ceil(SPARE * differ)
+    count = differ + 1 + spare
+    spread = mix(found ^ np.uint64(0xA24BAED4963EE407))
+    place = (spread % np.uint64(count)).astype(np.int64)
     sketch = np.zeros(count, np.uint64)
-    np.bitwise_xor.at(sketch, (place // np.uint64(PIECE_BITS)).astype(np.int64),
-                      np.uint64(1) << (place % np.uint64(PIECE_BITS)))
-    return mix(mix(sketch) + np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    np.bitwise_xor.at(sketch, place, spread)
+    keys = mix(mix(sketch) + np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                + np.uint64(band) * np.uint64(0xD6E8FEB86659FD93))
+    empty = np.bincount(place, minlength=count) == 0
+    bits = np.bincount((mix(spread) % np.uint64(count * PIECE_BITS)).astype(np.int64), minlength=count * PIECE_BITS) & 1
+    return keys[~empty] if empty.sum() <= spare else keys, np.packbits(bits.astype(bool)).tobytes()
 
 
 def sketches(docs: DataFrame, words: int, similar: int, of: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, a fingerprint of the set (null if empty), and its pieces in every band it may meet."""
+    """Per row: doc_id, n_shingles, a fingerprint of the set (null if empty), and its sketches in every band it may meet."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, prints, keys = [], [], []
+            sizes, prints, bands = [], [], []
             for text in utf8(batch.column(1)):
                 found = shingle_set(text, words, hashes)
                 sizes.append(len(found))
                 if not len(found):
                     prints.append(None)
-                    keys.append(None)
+                    bands.append(None)
                     continue
                 prints.append(int((mix(found).sum() ^ np.uint64(len(found))).astype(np.int64)))
                 # A linked larger set has at most of / similar times as many shingles; the pair meets in its band.
-                bands = range(band_of(len(found)), band_of(max(len(found), len(found) * of // similar)) + 1)
-                keys.append(np.concatenate([pieces(found, band, similar, of) for band in bands]).view(np.int64))
+                own = []
+                for band in range(band_of(len(found)), band_of(max(len(found), len(found) * of // similar)) + 1):
+                    keys, bits = pieces(found, band, similar, of)
+                    own.append({"band": band, "pieces": keys.view(np.int64), "bits": bits})
+                bands.append(own)
+            kind = pa.list_(pa.struct([("band", pa.int32()), ("pieces", pa.list_(pa.int64())), ("bits", pa.binary())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "pieces"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(bands, kind)],
+                ["doc_id", "n_shingles", "node", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, node long, pieces array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        sketch, "doc_id long, n_shingles long, node long, bands array<struct<band int, pieces array<long>, bits binary>>")
+
+
+def close_sketches(bits: np.ndarray, most: int) -> np.ndarray:
+    """For each sketch the number of the first of its group, tied by pairs that differ in at most ``most`` bits."""
+    group = np.full(len(bits), -1)
+    left = np.arange(len(bits))
+    for first in range(len(bits)):
+        if group[first] >= 0:
+            continue
+        group[first] = first
+        waiting = [first]
+        left = left[group[left] < 0]
+        while waiting and len(left):
+            near = np.bitwise_count(bits[left] ^ bits[waiting.pop()]).sum(1, dtype=np.int64) <= most
+            if near.any():
+                reached = left[near]
+                group[reached] = first
+                waiting += reached.tolist()
+                left = left[~near]
+    return group
 
 
 def linked_groups(sets: list[np.ndarray], similar: int, of: int) -> np.ndarray:
@@ -111,6 +157,19 @@ def linked_groups(sets: list[np.ndarray], similar: int, of: int) -> np.ndarray:
     return group
 
 
+def _in_blocks(rows: DataFrame, group: list[str], size: Column, most: int) -> DataFrame:
+    """Deal each group's rows into blocks of about ``most`` together, and repeat them for every two blocks that are compared.
+
+    ``low`` and ``high`` name the two; a group that fits one block isn't repeated.
+    """
+    blocks = rows.groupBy(*group).agg(F.ceil(F.sum(size) / F.lit(most)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (rows.join(blocks, group).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .drop("own", "other", "blocks"))
+
+
 def similar_texts(docs: DataFrame, words: int = 5, similar: int = 80, of: int = 100) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
 
@@ -127,18 +186,29 @@ def similar_texts(docs: DataFrame, words: int = 5, similar: int = 80, of: int =
     nodes = spark.read.parquet(folder).select("doc_id", "n_shingles", "node")
 
     # Texts that agree in a piece, each tied to the smallest of them.
-    keyed = spark.read.parquet(folder).select("node", F.explode("pieces").alias("piece"))
+    sketched = spark.read.parquet(folder).select("node", F.explode("bands").alias("own")).select("node", "own.*")
     lowest = F.first("node").over(Window.partitionBy("piece").orderBy("node"))
-    near = connected_components(keyed.select("node", lowest.alias("low")).where("node != low").distinct(), "node", "low")
+    near = connected_components(sketched.select("node", F.explode("pieces").alias("piece")).select("node", lowest.alias("low"))
+                                .where("node != low").distinct(), "node", "low")
+
+    def compare_sketches(table: pa.Table) -> pa.Table:
+        ids = table.column("node").to_pylist()
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint8).reshape(len(ids), -1)
+        wide = np.zeros((len(ids), -(-bits.shape[1] // 8) * 8), np.uint8)
+        wide[:, :bits.shape[1]] = bits
+        found = close_sketches(wide.view(np.uint64), most_different(table.column("band")[0].as_py(), similar, of))
+        return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array([ids[i] for i in found], pa.int64())})
+
+    tied = (sketched.select("node", "band", "bits").join(near, "node").groupBy("component", "band", "node")
+            .agg(F.first("bits").alias("bits")))
+    close = (_in_blocks(tied, ["component", "band"], F.octet_length("bits") * 8 / PIECE_BITS, BLOCK_PIECES)
+             .groupBy("component", "band", "low", "high").applyInArrow(compare_sketches, "a long, b long"))
+    near = connected_components(close.where("a != b"))
 
     # One text for each distinct set in a group of such texts.
     chosen = (nodes.join(near, "node").groupBy("node", "component")
               .agg(F.min("doc_id").alias("chosen"), F.first("n_shingles").alias("size")).where("chosen is not null"))
-    blocks = chosen.groupBy("component").agg(F.ceil(F.sum("size") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = (chosen.join(blocks, "component").select("chosen", "node", "component", own.alias("own"), other.alias("other"))
-               .select("chosen", "node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    members = _in_blocks(chosen, ["component"], F.col("size"), BLOCK_SHINGLES)
 
     def compare(table: pa.Table) -> pa.Table:
         hashes = WordHashes()
