@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import (
-    decontamination, language_model, main_text, mixing, quality, repeats, sharding, similarity_join, token_counts,
+    decontamination, language_model, main_text, mixing, passages, quality, repeats, sharding, similarity_join,
+    token_counts,
 )
 
 SHARDS = 8
@@ -76,3 +77,8 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.main_text(_table(spark, tables_dir, "pages"))
+
+
+def find_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages that each document shares with an earlier one, which keeps them."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents"))
