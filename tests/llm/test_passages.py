@@ -42,8 +42,9 @@ def test_finds_planted_passages_alone(spark):
     rows += [(900, None), (901, ""), (None, rows[3][1]), (902, f"{twice}\n{twice}"), (903, "same " * 50_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as band", "'x' as node")
     got = passages.shared_passages(docs, chunk_bytes=20_000).collect()
-    # A changed part is kept by the first document that has the change.
-    assert {(r["doc_id"], r["kept_doc_id"]) for r in got} >= {(i, own[0]) for own in holders.values() for i in own[1:]}
+    # Two documents have 50 words in a row in common if both or neither have the changed word.
+    later = {i for own in holders.values() for version in (0, 5) for i in [i for i in own if i % 10 == version][1:]}
+    assert {r["doc_id"] for r in got} >= later
     assert all(any(r["kept_doc_id"] in own and r["doc_id"] in own for own in holders.values()) for r in got)
     assert all(r["end_word"] - r["first_word"] <= 68 for r in got)
     assert passages.shared_passages(docs.where("false")).count() == 0
