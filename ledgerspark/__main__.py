@@ -15,6 +15,7 @@ import inspect
 import sys
 
 from ledgerspark import jobs
+from ledgerspark.operators.clients import PurgeRefused
 
 
 def job_names() -> list[str]:
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--root", help="folder of earlier runs to go on from, for the jobs that load in steps")
     run.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -53,7 +55,17 @@ def main(argv: list[str] | None = None) -> int:
     from ledgerspark.session import build_session
 
     spark = build_session(args.master)
-    df = getattr(jobs, args.job)(spark, args.tables_dir)
+    job = getattr(jobs, args.job)
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no --root")
+    try:
+        df = job(spark, args.tables_dir, **({"root": args.root} if args.root else {}))
+    except PurgeRefused as refused:
+        print(refused, file=sys.stderr)
+        if args.out:
+            refused.blocking.write.mode("overwrite").parquet(args.out)
+            print(f"all of them are listed in {args.out}", file=sys.stderr)
+        return 1
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     if args.show:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ def _as_column(value: float | int | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
+def _exact(rate: float | int | Column) -> Column:
+    """The rate as the decimal that it is written as; a column keeps 12 decimals."""
+    if isinstance(rate, Column):
+        return rate.cast("string").cast("decimal(18,12)")
+    return F.lit(Decimal(repr(rate)))
+
+
 def price_transfers(df: DataFrame, rate: float | Column = 1,
                     commission: int | Column = 0) -> DataFrame:
     """Set rate and commission and price the rubles amount as amount x rate.
@@ -29,7 +37,7 @@ def price_transfers(df: DataFrame, rate: float | Column = 1,
     commission is recorded but not deducted.
     """
     rate_col = _as_column(rate)
-    rubles = F.round(F.col("trans_amount").cast("decimal(38,6)") * rate_col.cast("decimal(38,6)"), 0)
+    rubles = F.round(F.col("trans_amount").cast("decimal(19,0)") * _exact(rate), 0)
     return df.withColumns({
         "exchange_rate": rate_col.cast("float"),
         "commission": _as_column(commission).cast("long"),

@@ -389,10 +389,10 @@ def batch_stats(spark: SparkSession, tables_dir: str, last_id: int = -1) -> Data
     return reports.batch_stats(_status_rows(spark, tables_dir, last_id), weight="weight")
 
 
-def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Largest loaded id in the ledger and largest staged id."""
+def high_water_marks(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Largest loaded id in the ledger of ``root`` (empty without one) and largest staged id."""
     t = _t(spark, tables_dir)
-    ledger = load.read_ledger(spark, new_work_dir(spark, "ledger"))
+    ledger = load.read_ledger(spark, f"{root or new_work_dir(spark, 'ledger')}/analytic_runs")
     return reports.high_water_marks(ledger, t["transaction_extended"])
 
 
@@ -408,23 +408,26 @@ def analytic_view_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytic.analytic_view_with_keys(spark, _t(spark, tables_dir))
 
 
-def analytic_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the next analytic load must do, from the staged ids and the ledger."""
+def analytic_load_status(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """What the next analytic load below ``root`` must do, from the staged ids and the ledger there."""
     t = _t(spark, tables_dir)
-    ledger = load.read_ledger(spark, new_work_dir(spark, "ledger"))
+    ledger = load.read_ledger(spark, f"{root or new_work_dir(spark, 'ledger')}/analytic_runs")
     return load.load_status(t["transaction_extended"], ledger)
 
 
-def analytic_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analytic_full_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load every transfer into a new analytic table and record the run; returns rows written and last id."""
-    root = new_work_dir(spark, "analytic-full")
+    root = root or new_work_dir(spark, "analytic-full")
     result = load.full_load(spark, _t(spark, tables_dir), f"{root}/analytic_table", f"{root}/analytic_runs")
     return result.to_frame(spark, with_from=False)
 
 
-def analytic_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the transfers above the ledger's mark and record the run; returns the batch written."""
-    root = new_work_dir(spark, "analytic-incremental")
+def analytic_incremental_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the transfers above the ledger's mark and record the run; returns the batch written.
+
+    Runs with the same ``root`` go on from one another; without one the run starts from nothing.
+    """
+    root = root or new_work_dir(spark, "analytic-incremental")
     result = load.incremental_load(spark, _t(spark, tables_dir), f"{root}/analytic_table",
                                    f"{root}/analytic_runs")
     return result.to_frame(spark)

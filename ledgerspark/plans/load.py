@@ -29,7 +29,7 @@ from ledgerspark.operators.reports import high_water_marks
 from ledgerspark.operators.transfers import TID, transfers_after
 from ledgerspark.plans.analytic import analytic_table
 from ledgerspark.schemas import ANALYTIC_COLUMNS, LEDGER_SCHEMA
-from ledgerspark.sources.io import path_exists
+from ledgerspark.sources.io import list_dirs, path_exists
 
 LEDGER_WITH_BATCH = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("from_id", T.LongType())])
 
@@ -132,7 +132,13 @@ def load_batch(spark: SparkSession, t: Mapping[str, DataFrame], target: str, led
 
 def full_load(spark: SparkSession, t: Mapping[str, DataFrame], target: str, ledger: str,
               run_at: dt.datetime | None = None) -> LoadResult:
-    """Load every transfer (mark -1) into a new target."""
+    """Load every transfer (mark -1) into a new target; a repeated full load replaces the first.
+
+    A target that also holds later batches is refused, since they would be there twice.
+    """
+    later = [d for d in list_dirs(spark, target) if d.startswith("from_id=") and d != "from_id=-1"]
+    if later:
+        raise ValueError(f"{target} already holds incremental batches")
     return load_batch(spark, t, target, ledger, -1, run_at=run_at)
 
 

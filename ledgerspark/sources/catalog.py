@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.schemas import ACTIONS, LEDGER_SCHEMA, RAW_TABLES, SCHEMAS, TRANS_TYPES
 
@@ -17,10 +16,11 @@ def _ddl(schema) -> str:
 
 def create_tables(spark: SparkSession, location: str, names: Iterable[str] = RAW_TABLES,
                   reset: bool = False, database: str | None = None) -> list[str]:
-    """Create each missing table at ``<location>/<name>``; ``reset`` drops them first.
+    """Create each missing table at ``<location>/<name>``; ``reset`` starts them anew and empty.
 
-    Returns the qualified names. Dropping an external table removes it from the
-    catalog only; its files stay where they are.
+    Returns the qualified names. A reset table gets a new folder,
+    ``<location>/<name>-<id>``; the files of the old one stay where they are,
+    for their owner to delete.
     """
     schemas = {**SCHEMAS, "analytic_runs": LEDGER_SCHEMA}
     created = []
@@ -29,10 +29,12 @@ def create_tables(spark: SparkSession, location: str, names: Iterable[str] = RAW
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in names:
         qualified = f"{prefix}`{name}`"
+        folder = f"{location.rstrip('/')}/{name}"
         if reset:
+            folder += f"-{uuid.uuid4().hex}"
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schemas[name])}) "
-                  f"USING parquet LOCATION '{location.rstrip('/')}/{name}'")
+                  f"USING parquet LOCATION '{folder}'")
         created.append(qualified.replace("`", ""))
     return created
 

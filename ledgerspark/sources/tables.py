@@ -41,11 +41,12 @@ def schema_differences(found: T.StructType, declared: T.StructType) -> list[str]
 
 def read_path(spark: SparkSession, path: str, schema: T.StructType,
               strict: bool = True) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``; with ``strict``, fail on type drift."""
+    """Read Parquet at ``path`` with ``schema``; with ``strict``, fail if any file's types differ."""
     if strict:
-        problems = schema_differences(spark.read.parquet(path).schema, schema)
-        if problems:
-            raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+        for file in spark.read.schema(schema).parquet(path).inputFiles() or [path]:
+            problems = schema_differences(spark.read.parquet(file).schema, schema)
+            if problems:
+                raise SchemaMismatch(f"{file}: " + "; ".join(problems))
     return spark.read.schema(schema).parquet(path)
 
 
