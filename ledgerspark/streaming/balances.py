@@ -73,7 +73,7 @@ def deposit_totals_stream(spark: SparkSession, topups_path: str, root: str,
 
 def current_deposits(spark: SparkSession, deposits: DataFrame, root: str) -> DataFrame:
     """Opening deposits plus the newest streamed total of each."""
-    newest = compacted_updates(spark, root, "totals", "deposit_id").select("deposit_id", "total")
+    newest = compacted_updates(spark, root, "totals", "deposit_id", empty="deposit_id long, total long").select("deposit_id", "total")
     return (deposits.join(newest, "deposit_id", "left")
             .withColumn("amount_deposit", F.col("amount_deposit") + F.coalesce("total", F.lit(0)))
             .select(*deposits.columns))

@@ -74,7 +74,7 @@ def newest_per_key(df: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame
 
 
 def compacted_updates(spark: SparkSession, root: str, name: str, key: str,
-                      order: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+                      order: tuple[str, ...] = ("batch_id",), empty: str | T.StructType | None = None) -> DataFrame:
     """The newest row per key over all update batches ``<root>/<name>/batch_id=<n>``.
 
     Keeping the newest row is associative, so the result is also written as a
@@ -82,7 +82,9 @@ def compacted_updates(spark: SparkSession, root: str, name: str, key: str,
     ``m``; the next call reads that table plus only the batches after ``m``,
     so a long-running stream's snapshot costs one row per key plus the recent
     updates rather than every update ever written. Call it once the stream has
-    stopped, so no batch at or below ``m`` can be written again.
+    stopped, so no batch at or below ``m`` can be written again. Before the
+    first event there are no updates: the result then has the columns ``empty``
+    and no rows.
     """
     base = root.rstrip("/")
     done = latest_batch_before(spark, base, f"{name}_compact", 1 << 62, prefix="upto=")
@@ -95,6 +97,8 @@ def compacted_updates(spark: SparkSession, root: str, name: str, key: str,
         if done is not None:
             updates = updates.where(F.col("batch_id") > F.lit(done))
         parts.append(updates.withColumn("batch_id", F.col("batch_id").cast("long")))
+    if not parts and empty is not None:
+        return spark.createDataFrame([], empty)
     if not parts:
         raise FileNotFoundError(f"no updates under {base}/{name}")
     if len(parts) == 1 and done is not None:

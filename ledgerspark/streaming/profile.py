@@ -44,7 +44,8 @@ def history_stream(spark: SparkSession, path: str, table: str, root: str,
 
 def current_history(spark: SparkSession, root: str, table: str) -> DataFrame:
     date_col, attrs = HISTORIES[table]
-    best = compacted_updates(spark, root, table, "client_id", order=(date_col, "ingest_seq"))
+    best = compacted_updates(spark, root, table, "client_id", order=(date_col, "ingest_seq"),
+                             empty=SCHEMAS[table])
     return best.select("client_id", *attrs)
 
 

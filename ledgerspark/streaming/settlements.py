@@ -36,7 +36,8 @@ def settlement_stream(spark: SparkSession, p2p_path: str, p2b_path: str, root: s
 
 
 def current_settlements(spark: SparkSession, staged: DataFrame, root: str) -> DataFrame:
-    newest = compacted_updates(spark, root, "winners", "transaction_id", order=("last_seq",))
+    newest = compacted_updates(spark, root, "winners", "transaction_id", order=("last_seq",),
+                               empty="transaction_id long, settled_type string, last_seq long")
     posted = distinct_transfers(staged.select("transaction_id", "is_received", "trans_type"))
     return settle(posted, newest).select("transaction_id", "is_received", "trans_type")
 

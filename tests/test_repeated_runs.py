@@ -1,5 +1,6 @@
 """Loads that go on from earlier runs, exact prices, strict reads and refused purges."""
 
+import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -64,3 +65,17 @@ def test_a_refused_purge_lists_every_client(spark, data_root, workdir):
     folder = f"{data_root}/sf0.01"
     assert command.main(["run", "purge_inactive_clients", folder, "--out", f"{workdir}/blocking"]) == 1
     assert spark.read.parquet(f"{workdir}/blocking").count() > 20
+
+
+def test_streams_without_events_give_the_opening_state(spark, data_root, workdir):
+    from ledgerspark.streaming.balances import run_deposit_balances
+    from ledgerspark.streaming.settlements import run_settlements
+
+    for name in ("topups", "p2p", "p2b"):
+        os.makedirs(f"{workdir}/{name}")
+    deposits = spark.read.parquet(f"{data_root}/sf0.001/deposits.parquet")
+    got = run_deposit_balances(spark, deposits, f"{workdir}/topups", f"{workdir}/balances")
+    assert sorted(got.collect()) == sorted(deposits.select("deposit_id", "amount_deposit").collect())
+    staged = spark.read.parquet(f"{data_root}/sf0.001/transaction_extended.parquet")
+    settled = run_settlements(spark, staged, f"{workdir}/p2p", f"{workdir}/p2b", f"{workdir}/settled")
+    assert settled.count() == staged.select("transaction_id").distinct().count()
