@@ -4,8 +4,9 @@ Shingles are dealt into pieces and XORed there, so two sketches differ in at
 most as many pieces as their sets differ in shingles. Sets above the threshold
 differ in at most ``d`` shingles, a number that follows from their sizes. So of
 more than ``d`` pieces some must agree, and of ``d`` and a few more, one that
-isn't empty. Sizes are put in bands, whose largest set fixes ``d`` and the
-number of pieces for all sets that may meet in the band.
+isn't empty. Sizes are put in bands, whose largest set fixes the number of
+pieces for all sets that may meet in the band. Of these a set looks up only the
+first, as many as its own size asks for.
 
 A second sketch, in which every shingle flips one bit, is then compared among
 texts that are tied by common pieces: linked sets differ in at most ``d`` bits.
@@ -29,7 +30,7 @@ from ledgerspark.llm.words import WordHashes, mix, shingles, utf8
 from ledgerspark.session import new_work_dir
 
 #: Each band's largest set is this much larger than the one before.
-BAND_GROWTH = 1.25
+BAND_GROWTH = 1.5
 #: Pieces beyond d + 1, as a part of them; so many may be empty.
 SPARE = 0.1
 #: Bits of the second sketch for each piece of the first.
@@ -52,18 +53,20 @@ def band_of(size: int) -> int:
     return math.ceil(math.log(size) / math.log(BAND_GROWTH) - 1e-9)
 
 
-def most_different(band: int, similar: int, of: int) -> int:
-    """By how many shingles linked sets in the band can differ.
+def most_different(band: int, similar: int, of: int, size: int | None = None) -> int:
+    """By how many shingles linked sets in the band can differ, or a set of ``size`` from those it links with.
 
     |A xor B| <= (1 - s) / (1 + s) * (|A| + |B|) where the Jaccard similarity is s or more.
     """
     largest = math.floor(BAND_GROWTH ** band + 1e-6)
-    return 2 * largest * (of - similar) // (of + similar)
+    both = 2 * largest if size is None else size + min(largest, size * of // similar)
+    return both * (of - similar) // (of + similar)
 
 
 def pieces(found: np.ndarray, band: int, similar: int, of: int) -> tuple[np.ndarray, bytes]:
-    """A key for each piece of a set's sketch in a band, and the parity bits.
+    """Keys of the first pieces of a set's sketch in a band, and the parity bits.
 
+    Both of two linked sets have more pieces here than they can differ in.
     Empty pieces are left out if they are no more than the spare ones.
     """
     differ = most_different(band, similar, of)
@@ -75,7 +78,8 @@ def pieces(found: np.ndarray, band: int, similar: int, of: int) -> tuple[np.ndar
     np.bitwise_xor.at(sketch, place, spread)
     keys = mix(mix(sketch) + np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                + np.uint64(band) * np.uint64(0xD6E8FEB86659FD93))
-    empty = np.bincount(place, minlength=count) == 0
+    first = most_different(band, similar, of, len(found)) + 1 + spare
+    keys, empty = keys[:first], np.bincount(place, minlength=count)[:first] == 0
     bits = np.bincount((mix(spread) % np.uint64(count * PIECE_BITS)).astype(np.int64), minlength=count * PIECE_BITS) & 1
     return keys[~empty] if empty.sum() <= spare else keys, np.packbits(bits.astype(bool)).tobytes()
 
