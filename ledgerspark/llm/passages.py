@@ -12,20 +12,20 @@ and connected ones form a group, of which the first document keeps its copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import exchange
 from ledgerspark.llm.components import connected_components
 from ledgerspark.llm.words import WordHashes, mix, shingles, utf8
-from ledgerspark.session import new_work_dir
+from ledgerspark.operators.skew import hot_keys, salted_left_join
+from ledgerspark.session import new_work_dir, shuffle_partitions
 
 PARAGRAPH = 25
 SHINGLE = 5
+SHINGLES = PARAGRAPH - SHINGLE + 1
 BANDS = 3
 SIMILAR = 0.8
 _SEEDS = np.random.default_rng(8).integers(1, 1 << 63, BANDS + 1, dtype=np.uint64)
@@ -49,15 +49,15 @@ def paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = len(hashes) - PARAGRAPH + 1
     order = (mix(found[:starts] ^ _SEEDS[BANDS]) & ~_LOW) | np.arange(starts, dtype=np.uint64)
     chosen = np.unique(_sliding_min(order, min(PARAGRAPH, starts)) & _LOW).astype(np.int64)
-    keys = [mix(_sliding_min(mix(found ^ seed), PARAGRAPH - SHINGLE + 1)[chosen] ^ seed) for seed in _SEEDS[:BANDS]]
+    keys = [mix(_sliding_min(mix(found ^ seed), SHINGLES)[chosen] ^ seed) for seed in _SEEDS[:BANDS]]
     return chosen, np.stack(keys, 1)
 
 
-def _asked(docs: pa.Table) -> tuple[list[list[bytes]], list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
-    """Words and paragraphs of each text; the distinct band keys, and 2 for those that two texts have, else 1."""
+def _asked(docs: pa.Table) -> tuple[list[np.ndarray], list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """Word hashes and paragraphs of each text; the distinct band keys, and 2 for those that two texts have, else 1."""
     hashes = WordHashes()
-    words = [text.lower().split() for text in utf8(docs.column("text"))]
-    found = [paragraphs(hashes.of(own)) for own in words]
+    words = [hashes.of(text.lower().split()) for text in utf8(docs.column("text"))]
+    found = [paragraphs(own) for own in words]
     keys = np.concatenate([np.unique(own) for _, own in found]) if found else np.empty(0, np.uint64)
     keys, times = np.unique(keys, return_counts=True)
     return words, found, keys, np.minimum(times, 2).astype(np.uint8)
@@ -67,8 +67,19 @@ def _sum_to_two(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.minimum(np.add.reduceat(values, starts, dtype=np.int64), 2).astype(np.uint8)
 
 
+def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Values that lie one after another, as lists or byte strings of these lengths."""
+    ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+    if pa.types.is_binary(kind):
+        return pa.Array.from_buffers(kind, len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+    return pa.ListArray.from_arrays(ends, values)
+
+
 def colliding_paragraphs(docs: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Paragraphs with a band key that another document has too: doc_id, start, band, text; a row for each such key."""
+    """Paragraphs with a band key that another text has too: doc_id, start, node, marks and these bands.
+
+    ``marks`` holds a 32-bit hash of each shingle; equal paragraphs have the same ``node``.
+    """
     chunked, n = exchange.in_chunks(docs, chunk_bytes)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
@@ -77,31 +88,44 @@ def colliding_paragraphs(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     def shared(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         words, found, keys, _ = _asked(table)
         times, _ = exchange.answer(known, 0, np.uint8)
-        rows = []
-        for doc_id, own, (starts, bands) in zip(table.column("doc_id").to_pylist(), words, found, strict=True):
+        ids, firsts, nodes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        marks, bands, n_bands = [np.empty((0, SHINGLES), np.uint32)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for doc_id, own, (starts, own_bands) in zip(table.column("doc_id").to_pylist(), words, found, strict=True):
             if doc_id is None or not len(starts):
                 continue
-            hit = times[np.searchsorted(keys, bands)] > 1
-            for at in np.flatnonzero(hit.any(1)):
-                text = b" ".join(own[starts[at]:starts[at] + PARAGRAPH])
-                rows += [(doc_id, int(starts[at]), band, text) for band in bands[at][hit[at]].view(np.int64).tolist()]
-        columns = list(zip(*rows, strict=True)) or [[]] * 4
-        return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "start": pa.array(columns[1], pa.int64()),
-                         "band": pa.array(columns[2], pa.int64()), "text": pa.array(columns[3], pa.binary()).cast(pa.string())})
+            hit = times[np.searchsorted(keys, own_bands)] > 1
+            at = np.flatnonzero(hit.any(1))
+            inside = np.lib.stride_tricks.sliding_window_view(shingles(own, SHINGLE), SHINGLES)[starts[at]]
+            node = np.zeros(len(at), np.uint64)
+            for part in inside[:, ::SHINGLE].T:  # side by side they cover all words
+                node = mix(node ^ part)
+            ids.append(np.full(len(at), doc_id))
+            firsts.append(starts[at])
+            nodes.append(node)
+            marks.append((inside & _LOW).astype(np.uint32))
+            bands.append(own_bands[hit])
+            n_bands.append(hit[at].sum(1))
+        ids, n_bands = np.concatenate(ids), np.concatenate(n_bands)
+        return pa.table({
+            "doc_id": ids, "start": np.concatenate(firsts), "node": np.concatenate(nodes).view(np.int64),
+            "marks": _lists(np.concatenate(marks), np.full(len(ids), 4 * SHINGLES), pa.binary()),
+            "bands": _lists(np.concatenate(bands).view(np.int64), n_bands, pa.list_(pa.int64()))})
 
     groups = chunked.groupBy("chunk")
     known = exchange.answers(groups.applyInArrow(ask, exchange.RUNS), {0: (np.uint8, _sum_to_two)})
-    return groups.cogroup(known.groupBy("chunk")).applyInArrow(shared, "doc_id long, start long, band long, text string")
+    return groups.cogroup(known.groupBy("chunk")).applyInArrow(
+        shared, "doc_id long, start long, node long, marks binary, bands array<long>")
 
 
-def _jaccard(a: Column, b: Column) -> Column:
-    """Exact similarity of two paragraphs' sets of shingles."""
-    def of(text: Column) -> Column:
-        words = F.split(text, " ")
-        return F.transform(F.sequence(F.lit(1), F.lit(PARAGRAPH - SHINGLE + 1)),
-                           lambda at: F.array_join(F.slice(words, at, SHINGLE), " "))
+def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Jaccard similarity of the shingles of two paragraphs, given by their marks."""
+    def distinct(rows: np.ndarray) -> np.ndarray:
+        rows = np.sort(rows, 1)
+        return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
 
-    return F.size(F.array_intersect(of(a), of(b))) / F.size(F.array_union(of(a), of(b)))
+    a, b = (np.frombuffer(b"".join(marks.to_pylist()), np.uint32).reshape(len(marks), SHINGLES) for marks in (a, b))
+    union = distinct(np.concatenate((a, b), 1))
+    return pa.array((distinct(a) + distinct(b) - union) / union)
 
 
 def shared_passages(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> DataFrame:
@@ -116,19 +140,25 @@ def shared_passages(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) ->
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "paragraphs")
-    colliding_paragraphs(docs, chunk_bytes).withColumn("node", F.xxhash64("text")).write.option("compression", "zstd").parquet(folder)
+    colliding_paragraphs(docs, chunk_bytes).write.option("compression", "zstd").parquet(folder)
     rows = spark.read.parquet(folder)
 
     # Equal paragraphs are one node, so each is compared with its band's first only once.
-    nodes = rows.groupBy("band", "node").agg(F.first("text").alias("text"))
+    nodes = rows.select(F.explode("bands").alias("band"), "node", "marks").distinct()
     by_band = Window.partitionBy("band").orderBy("node")
-    links = (nodes.withColumn("first", F.first("node").over(by_band)).withColumn("first_text", F.first("text").over(by_band))
-             .where("node != first").where(_jaccard(F.col("text"), F.col("first_text")) >= SIMILAR)
+    links = (nodes.withColumn("first", F.first("node").over(by_band)).withColumn("first_marks", F.first("marks").over(by_band))
+             .where("node != first").where(F.arrow_udf(similarity, "double")("marks", "first_marks") >= SIMILAR)
              .select("node", "first"))
     groups = connected_components(links, "node", "first")
-    own = (rows.select("doc_id", "start", "node").distinct().join(groups, "node", "left")
-           .select("doc_id", "start", F.coalesce("component", "node").alias("group")))
-    kept = own.groupBy("group").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id < last")
-    return (own.join(kept, "group").where("doc_id != kept_doc_id").groupBy("doc_id", "kept_doc_id")
+
+    # The keeper is found per node; a node that very many documents have is then dealt to many tasks.
+    held = (rows.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).join(groups, "node", "left")
+            .select("node", "low", "high", F.coalesce("component", "node").alias("group")))
+    kept = held.groupBy("group").agg(F.min("low").alias("kept_doc_id"), F.max("high").alias("last")).where("kept_doc_id < last")
+    keepers = held.join(kept, "group").select("node", "kept_doc_id")
+    own = rows.select("doc_id", "start", "node")
+    hot = hot_keys(own, "node", shuffle_partitions(spark))
+    return (salted_left_join(own, keepers, "node", hot, ("doc_id", "start")).where("doc_id != kept_doc_id")
+            .groupBy("doc_id", "kept_doc_id")
             .agg(F.min("start").alias("first_word"), (F.max("start") + PARAGRAPH).alias("end_word"),
                  F.count_distinct("start").alias("n_paragraphs")))
