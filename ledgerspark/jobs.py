@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +47,9 @@ def split_staged_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post staged transfers into transfers, amounts, route and a violations report."""
     staged = read_staged(spark, table_path(tables_dir, "transaction_extended"))
     root = new_work_dir(spark, "posting")
-    posted = transfers.distinct_transfers(staged).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in transfers.posted_records(posted).items():
-            df.write.mode("overwrite").parquet(f"{root}/{name}")
-    finally:
-        posted.unpersist()
+    posted = _write_snapshot(spark, transfers.distinct_transfers(staged), "posted-transfers")
+    for name, df in transfers.posted_records(posted).items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
     transfers.posting_violations(staged).write.mode("overwrite").parquet(f"{root}/violations")
     return spark.read.parquet(f"{root}/transactions").select(*TRANSFER_COLUMNS)
 
@@ -134,7 +130,11 @@ def price_transfers(spark: SparkSession, tables_dir: str, rate: float = 1,
 def newest_transfers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k distinct transfers with the highest ids."""
     t = _t(spark, tables_dir)
-    return reports.newest_transfers(transfers.distinct_transfers(t["transaction_extended"]), k)
+    staged = t["transaction_extended"]
+    # Ids alone are shuffled to find the newest; whole rows only of those.
+    newest = reports.newest_transfers(staged.select("transaction_id").distinct(), k)
+    return reports.newest_transfers(
+        transfers.distinct_transfers(staged.join(newest, "transaction_id", "left_semi")), k)
 
 
 def normalize_times(spark: SparkSession, tables_dir: str, offset_seconds: int = 0) -> DataFrame:
@@ -197,19 +197,19 @@ def client_deposits(spark: SparkSession, tables_dir: str, client_id: int = DEFAU
     """One client's deposits with their current amounts."""
     t = _t(spark, tables_dir)
     mine = accounts.client_deposits(t["deposits"], client_id)
-    return accounts.deposit_balances(mine, t["deposit_replenishment"])
+    return accounts.deposit_balances(mine, accounts.movements_of(t["deposit_replenishment"], mine, "deposit_id"))
 
 
 def latest_loan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's newest loan after all payments, open or closed."""
     t = _t(spark, tables_dir)
-    return accounts.latest_loan(accounts.loan_balances(t["loans"], t["loan_payment"]))
+    return accounts.latest_loan(t["loans"], t["loan_payment"])
 
 
 def latest_deposit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client's newest deposit after all top-ups."""
     t = _t(spark, tables_dir)
-    return accounts.latest_deposit(accounts.deposit_balances(t["deposits"], t["deposit_replenishment"]))
+    return accounts.latest_deposit(t["deposits"], t["deposit_replenishment"])
 
 
 def whole_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,8 +360,8 @@ def scaled_client_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.scaled_count(_t(spark, tables_dir)["bank_clients"])
 
 
-def _status_rows(spark: SparkSession, tables_dir: str, last_id: int = -1) -> DataFrame:
-    return analytic.weighted_status_rows(spark, _t(spark, tables_dir), last_id)
+def _status_rows(spark: SparkSession, tables_dir: str, last_id: int = -1, sign_up: bool = False) -> DataFrame:
+    return analytic.weighted_status_rows(spark, _t(spark, tables_dir), last_id, sign_up)
 
 
 def received_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,7 +381,7 @@ def count_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analytic rows per hour of the client's sign-up time."""
-    return reports.hourly_counts(_status_rows(spark, tables_dir), weight="weight")
+    return reports.hourly_counts(_status_rows(spark, tables_dir, sign_up=True), weight="weight")
 
 
 def batch_stats(spark: SparkSession, tables_dir: str, last_id: int = -1) -> DataFrame:

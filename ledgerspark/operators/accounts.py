@@ -29,7 +29,9 @@ def _ranged_runs(moves: DataFrame, key: str, amount: str, seq: str, seq_chunk: i
     """Movements with their ``ingest_seq`` range and the running sum inside it."""
     rows = (moves.where(F.col(key).isNotNull())
             .select(key, F.col(amount).alias("amt"), F.col(seq).alias("seq"), *keep)
-            .withColumn("chunk", F.floor(F.col("seq") / F.lit(seq_chunk))))
+            .withColumn("chunk", F.floor(F.col("seq") / F.lit(seq_chunk)))
+            # The window's own shuffle, named so that ranges stay apart after a join on the key.
+            .repartition(key, "chunk"))
     inner = Window.partitionBy(key, "chunk").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return rows.withColumn("run", F.sum("amt").over(inner))
@@ -126,16 +128,23 @@ def client_deposits(balances: DataFrame, client_id: int) -> DataFrame:
     return balances.where(F.col("client_id") == F.lit(client_id))
 
 
-def latest_loan(balances: DataFrame) -> DataFrame:
-    """Each client's newest loan, open or closed; ties go to the higher loan_id."""
-    return latest_per_key(balances, "client_id", "date_loan_created", "loan_id").select(
+def movements_of(moves: DataFrame, products: DataFrame, key: str) -> DataFrame:
+    """The movements that name one of ``products``, so that others aren't shuffled and summed."""
+    return moves.join(products.select(key), key, "left_semi")
+
+
+def latest_loan(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each client's newest loan after its payments, open or closed; ties go to the higher loan_id."""
+    newest = latest_per_key(loans, "client_id", "date_loan_created", "loan_id")
+    return loan_balances(newest, movements_of(payments, newest, "loan_id")).select(
         "client_id", "loan_id", "date_loan_created", "amount_loan", "duration_days_loan",
         "year_percentage_loan", "amount_loan_received", "is_loan_closed")
 
 
-def latest_deposit(balances: DataFrame) -> DataFrame:
-    """Each client's newest deposit; ties go to the higher deposit_id."""
-    return latest_per_key(balances, "client_id", "date_deposit_created", "deposit_id").select(
+def latest_deposit(deposits: DataFrame, topups: DataFrame) -> DataFrame:
+    """Each client's newest deposit after its top-ups; ties go to the higher deposit_id."""
+    newest = latest_per_key(deposits, "client_id", "date_deposit_created", "deposit_id")
+    return deposit_balances(newest, movements_of(topups, newest, "deposit_id")).select(
         "client_id", "deposit_id", "date_deposit_created", "amount_deposit",
         "duration_days_deposit", "year_percentage_deposit")
 

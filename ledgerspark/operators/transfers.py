@@ -48,7 +48,7 @@ def split_transfers(staged: DataFrame) -> dict[str, DataFrame]:
 def posted_records(posted: DataFrame) -> dict[str, DataFrame]:
     """The three records of transfers that are already one row per ``transaction_id``.
 
-    A caller writing all three persists ``posted`` first, so the deduplicating
+    A caller writing all three stores ``posted`` first, so the deduplicating
     shuffle runs once rather than once per record.
     """
     return {

@@ -23,9 +23,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.accounts import (
-    deposit_balances, latest_deposit, latest_loan, loan_balances,
-)
+from ledgerspark.operators.accounts import latest_deposit, latest_loan
 from ledgerspark.operators.latest import latest_history
 from ledgerspark.operators.skew import DEFAULT_MIN_ROWS, hot_keys, salted_left_join
 from ledgerspark.operators.transfers import (
@@ -52,10 +50,8 @@ def client_profile(t: Mapping[str, DataFrame], clients: DataFrame | None = None)
     profile = restrict(t["bank_clients"])
     for table in HISTORY_ORDER:
         profile = profile.join(latest_history(restrict(t[table]), table), "client_id", "left")
-    deposits = deposit_balances(restrict(t["deposits"]), t["deposit_replenishment"])
-    loans = loan_balances(restrict(t["loans"]), t["loan_payment"])
-    profile = (profile.join(latest_deposit(deposits), "client_id", "left")
-               .join(latest_loan(loans), "client_id", "left"))
+    profile = (profile.join(latest_deposit(restrict(t["deposits"]), t["deposit_replenishment"]), "client_id", "left")
+               .join(latest_loan(restrict(t["loans"]), t["loan_payment"]), "client_id", "left"))
     return profile.select("client_id", *PROFILE_COLUMNS)
 
 
@@ -102,12 +98,12 @@ def analytic_table(spark: SparkSession, t: Mapping[str, DataFrame], last_id: int
 
 
 def weighted_status_rows(spark: SparkSession, t: Mapping[str, DataFrame],
-                         last_id: int = -1) -> DataFrame:
+                         last_id: int = -1, sign_up: bool = True) -> DataFrame:
     """One row per settled transfer with ``weight`` = the analytic rows it yields.
 
-    Carries the columns the channel reports read (type, received flag, the
-    client's sign-up time), so reports get the analytic row counts without
-    materialising the receipt product. The clients join is pre-aggregated:
+    Carries the columns the channel reports read (type, received flag and, with
+    ``sign_up``, the client's sign-up time), so reports get the analytic row counts
+    without materialising the receipt product. The clients join is pre-aggregated:
     transfers are first summed per (client, type, flag), so a client owning
     most transfers reaches the join as a handful of rows.
     """
@@ -122,6 +118,8 @@ def weighted_status_rows(spark: SparkSession, t: Mapping[str, DataFrame],
                             F.greatest(F.coalesce("p2p_receipts", F.lit(0)), F.lit(1))
                             * F.greatest(F.coalesce("p2b_receipts", F.lit(0)), F.lit(1))))
     typed = attach_type(weighted, trans_type_lookup(spark))
+    if not sign_up:
+        return typed
     per_client = (typed.groupBy("client_id", "trans_type", "is_received", "type_id", "type_name")
                   .agg(F.sum("weight").cast("long").alias("weight"),
                        F.max(TID).alias(TID)))
@@ -158,8 +156,8 @@ def analytic_view_with_keys(spark: SparkSession, t: Mapping[str, DataFrame]) ->
     parts = {
         "bank_clients": t["bank_clients"].select("client_id", "phone", "date_created"),
         **{table: latest_history(t[table], table) for table in HISTORY_ORDER},
-        "deposits": latest_deposit(deposit_balances(t["deposits"], t["deposit_replenishment"])),
-        "loans": latest_loan(loan_balances(t["loans"], t["loan_payment"])),
+        "deposits": latest_deposit(t["deposits"], t["deposit_replenishment"]),
+        "loans": latest_loan(t["loans"], t["loan_payment"]),
     }
     out = wide
     for table, part in parts.items():

@@ -77,3 +77,16 @@ def test_channel_reports_scan_each_receipt_table_once(spark, data_root):
     for table in ("p2p_trans", "p2b_trans"):
         scans = [line for line in text.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
         assert len(scans) == 1, f"{table} scanned {len(scans)} times"
+
+
+@pytest.mark.parametrize("name", ["received_count", "count_by_type", "count_by_status", "batch_stats"])
+def test_channel_reports_leave_clients_unread(spark, data_root, name):
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    assert "bank_clients" not in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_only_payments_of_newest_loans_are_shuffled(spark, data_root):
+    lines = jobs.latest_loan(spark, f"{data_root}/sf0.001")._jdf.queryExecution().sparkPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(lines) if "/loan_payment.parquet" in line)
+    shuffle = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    assert any("LeftSemi" in line for line in lines[shuffle:scan])
