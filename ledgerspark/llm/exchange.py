@@ -7,8 +7,10 @@ over all chunks and answers every chunk in the order in which it asked. So a
 frequent key costs a chunk one entry however often it occurs, and no task
 holds more than one chunk or one bucket.
 
-Chunks and buckets are equally many. With very much data let ``chunk_bytes``
-grow with the executors' memory, so that runs stay long.
+Chunks and buckets are equally many, and their number follows from the size
+of the texts alone. There are never more runs than keys, since empty runs are
+left out. With very much data let ``chunk_bytes`` grow with the executors'
+memory, so that runs stay long.
 """
 
 from __future__ import annotations
@@ -21,8 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import shuffle_partitions
-
 CHUNK_BYTES = 8 << 20
 RUNS = "bucket int, kind int, chunk int, keys binary, values binary"
 ANSWERS = "bucket int, kind int, chunk int, distinct long, values binary"
@@ -45,21 +45,26 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
 def in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
     """``doc_id``, ``text`` and ``chunk`` of every row, and the number of chunks."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(shuffle_partitions(docs.sparkSession), math.ceil(total / chunk_bytes))
+    chunks = max(1, math.ceil(total / chunk_bytes))
     key = F.coalesce("doc_id", F.xxhash64("text"))
     return docs.select("doc_id", "text", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int").alias("chunk")), chunks
 
 
-def runs(chunk: int, chunks: int, kind: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-    """One run per bucket of a chunk's sorted distinct keys; a bucket without keys gets an empty run."""
+def runs(chunk: int, chunks: int, kind: int, keys: np.ndarray, values: np.ndarray, totals: bool = False) -> pa.Table:
+    """One run per bucket in which the chunk's sorted distinct keys lie.
+
+    With ``totals`` the other buckets get an empty run each, so that their
+    number of keys is answered as well.
+    """
     width = (1 << 64) // chunks + 1
     ends = np.searchsorted(keys, np.arange(1, chunks, dtype=np.uint64) * np.uint64(width)) if chunks > 1 else []
     bounds = [0, *map(int, ends), len(keys)]
-    rows = list(zip(bounds, bounds[1:], strict=False))
+    rows = [(i, a, b) for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if totals or a < b]
     return pa.table([
-        pa.array(range(chunks), pa.int32()), pa.array([kind] * chunks, pa.int32()), pa.array([chunk] * chunks, pa.int32()),
-        pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in rows], pa.binary()),
-        pa.array([pack(values[a:b]) for a, b in rows], pa.binary())], schema=_RUNS)
+        pa.array([i for i, _, _ in rows], pa.int32()),
+        pa.array([kind] * len(rows), pa.int32()), pa.array([chunk] * len(rows), pa.int32()),
+        pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+        pa.array([pack(values[a:b]) for _, a, b in rows], pa.binary())], schema=_RUNS)
 
 
 def answers(published: DataFrame, kinds: dict[int, tuple[type, Callable]]) -> DataFrame:
@@ -98,7 +103,10 @@ def answers(published: DataFrame, kinds: dict[int, tuple[type, Callable]]) -> Da
 
 
 def answer(table: pa.Table, kind: int, dtype: type) -> tuple[np.ndarray, int]:
-    """What a chunk was answered, in the order of its sorted keys; and how many keys of all chunks have a value above 0."""
+    """What a chunk was answered, in the order of its sorted keys; and how many keys of all chunks have a value above 0.
+
+    The second number is whole only if the runs were made with ``totals``.
+    """
     rows = sorted((b, d, v) for b, k, d, v in zip(*(table.column(c).to_pylist() for c in ("bucket", "kind", "distinct", "values")),
                                                   strict=True) if k == kind)
     parts = [unpack(v, dtype) for _, _, v in rows]

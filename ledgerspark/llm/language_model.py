@@ -83,7 +83,7 @@ def token_counts(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> Da
 
     def publish(key: tuple, table: pa.Table) -> pa.Table:
         chunk = _Chunk(table)
-        return pa.concat_tables([exchange.runs(key[0].as_py(), n, kind, *chunk.counts(kind)) for kind in (WORDS, PAIRS)])
+        return pa.concat_tables([exchange.runs(key[0].as_py(), n, kind, *chunk.counts(kind), totals=True) for kind in (WORDS, PAIRS)])
 
     def look_up(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         chunk = _Chunk(table)
