@@ -16,9 +16,9 @@ from ledgerspark.functions.amounts import price_transfers as price
 from ledgerspark.functions.amounts import whole_amount
 from ledgerspark.functions.text import cleaned_values
 from ledgerspark.functions.times import normalize_times as shift_and_cut
-from ledgerspark.operators import accounts, clients, ids, latest, quality, reports, sampling, transfers
+from ledgerspark.operators import accounts, clients, ids, latest, quality, reports, sampling, statements, transfers
 from ledgerspark.plans import analytic, load
-from ledgerspark.schemas import RAW_TABLES, SCHEMAS, TRANSFER_COLUMNS
+from ledgerspark.schemas import HISTORIES, RAW_TABLES, SCHEMAS, TRANSFER_COLUMNS
 from ledgerspark.session import new_work_dir
 from ledgerspark.sources.catalog import create_tables as create_catalog_tables
 from ledgerspark.sources.staging import read_staged_transfers as read_staged
@@ -541,3 +541,29 @@ def client_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.client_activity_by_month(
         transfers.distinct_transfers(t["transaction_extended"]), t["loans"], t["loan_payment"],
         t["deposits"], t["deposit_replenishment"])
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement of every loan and deposit: its opening and each movement with the balance after it."""
+    t = _t(spark, tables_dir)
+    return _write_snapshot(spark, statements.account_statements(
+        t["loans"], t["loan_payment"], t["deposits"], t["deposit_replenishment"]), "account-statements")
+
+
+def loan_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the lent principal repaid, per month of opening and months since."""
+    t = _t(spark, tables_dir)
+    return statements.loan_vintages(t["loans"], t["loan_payment"])
+
+
+def client_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's profile as periods, to match past events with what was known then."""
+    t = _t(spark, tables_dir)
+    return _write_snapshot(spark, statements.client_profile_history(
+        {table: t[table] for table in HISTORIES}), "client-profile-history")
+
+
+def reconcile_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts that don't fit their transfer, and transfers marked received without a receipt."""
+    t = _t(spark, tables_dir)
+    return transfers.reconcile_receipts(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])

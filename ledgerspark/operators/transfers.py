@@ -224,3 +224,27 @@ def channel_counts(staged: DataFrame, p2p: DataFrame, p2b: DataFrame) -> DataFra
         (F.greatest(F.coalesce("p2p_receipts", F.lit(0)), F.lit(1))
          * F.greatest(F.coalesce("p2b_receipts", F.lit(0)), F.lit(1))).alias("w"))
     return per_transfer.groupBy("status_label").agg(F.sum("w").cast("long").alias("rows"))
+
+
+def reconcile_receipts(staged: DataFrame, p2p: DataFrame, p2b: DataFrame) -> DataFrame:
+    """Receipts that don't fit their transfer, and transfers marked received without a receipt.
+
+    One row per exception: ``no_transfer``, ``repeated`` (an earlier inserted
+    receipt names the same transfer), ``before_transfer`` and ``no_receipt``.
+    """
+    receipts = p2p.select(TID, F.lit("CRD2CSH").alias("channel"), "ingest_seq",
+                          F.col("time_received_p2p").alias("received_at")).unionByName(
+        p2b.select(TID, F.lit("CRD2BANK").alias("channel"), "ingest_seq",
+                   F.col("time_received_p2b").alias("received_at")))
+    first = receipts.groupBy(TID).agg(F.min("ingest_seq").alias("first_seq"))
+    known = (distinct_transfers(staged.select(TID, "is_received", "trans_time_created"))
+             .join(first, TID, "left").withColumn("staged", F.lit(True)))
+    kinds = F.array_compact(F.array(
+        F.when(F.col("staged").isNull(), "no_transfer"),
+        F.when(F.col("ingest_seq") > F.col("first_seq"), "repeated"),
+        F.when(F.col("received_at") < F.col("trans_time_created"), "before_transfer")))
+    wrong = receipts.join(known, TID, "left").select(
+        F.explode(kinds).alias("kind"), TID, "channel", "ingest_seq", "received_at")
+    missing = known.where(F.col("is_received") & F.col("first_seq").isNull()).select(
+        F.lit("no_receipt").alias("kind"), TID)
+    return wrong.unionByName(missing, allowMissingColumns=True)

@@ -137,3 +137,24 @@ FROM transaction_extended
 """
 
 STREAM_SETTLEMENTS = f"SELECT transaction_id, is_received, trans_type FROM ({SETTLE_TRANSFERS}) st"
+
+RECONCILE_RECEIPTS = """
+WITH receipts AS (
+  SELECT transaction_id, 'CRD2CSH' AS channel, ingest_seq, time_received_p2p AS received_at FROM p2p_trans
+  UNION ALL
+  SELECT transaction_id, 'CRD2BANK', ingest_seq, time_received_p2b FROM p2b_trans
+), staged AS (
+  SELECT transaction_id, any_value(is_received) AS is_received, any_value(trans_time_created) AS created
+  FROM transaction_extended GROUP BY transaction_id
+)
+SELECT 'no_transfer' AS kind, r.* FROM receipts r
+WHERE NOT EXISTS (SELECT 1 FROM staged s WHERE s.transaction_id = r.transaction_id)
+UNION ALL
+SELECT 'repeated', r.* FROM receipts r SEMI JOIN staged USING (transaction_id)
+WHERE EXISTS (SELECT 1 FROM receipts o WHERE o.transaction_id = r.transaction_id AND o.ingest_seq < r.ingest_seq)
+UNION ALL
+SELECT 'before_transfer', r.* FROM receipts r JOIN staged s ON s.transaction_id = r.transaction_id AND r.received_at < s.created
+UNION ALL
+SELECT 'no_receipt', transaction_id, NULL, NULL, NULL FROM staged s
+WHERE is_received AND NOT EXISTS (SELECT 1 FROM receipts r WHERE r.transaction_id = s.transaction_id)
+"""

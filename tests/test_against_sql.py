@@ -17,7 +17,7 @@ import pytest
 from ledgerspark import jobs
 from ledgerspark.functions import text_sql
 from ledgerspark.operators import (
-    accounts_sql, clients_sql, latest_sql, quality_sql, reports_sql, transfers_sql,
+    accounts_sql, clients_sql, latest_sql, quality_sql, reports_sql, statements_sql, transfers_sql,
 )
 from ledgerspark.plans import analytic_sql
 
@@ -89,6 +89,10 @@ CASES = {
     "loan_closing_payments": (jobs.loan_closing_payments, accounts_sql.LOAN_CLOSING_PAYMENTS),
     "client_balance_sheet": (jobs.client_balance_sheet, accounts_sql.CLIENT_BALANCE_SHEET),
     "payee_fan_in": (jobs.payee_fan_in, reports_sql.PAYEE_FAN_IN),
+    "account_statements": (jobs.account_statements, statements_sql.ACCOUNT_STATEMENTS),
+    "loan_vintages": (jobs.loan_vintages, statements_sql.LOAN_VINTAGES),
+    "client_profile_history": (jobs.client_profile_history, statements_sql.CLIENT_PROFILE_HISTORY),
+    "reconcile_receipts": (jobs.reconcile_receipts, transfers_sql.RECONCILE_RECEIPTS),
 }
 
 FOLDERS = ("sf0.001", "odd")
