@@ -16,13 +16,13 @@ from ledgerspark.functions.amounts import price_transfers as price
 from ledgerspark.functions.amounts import whole_amount
 from ledgerspark.functions.text import cleaned_values
 from ledgerspark.functions.times import normalize_times as shift_and_cut
-from ledgerspark.operators import accounts, clients, ids, latest, quality, reports, sampling, statements, transfers
+from ledgerspark.operators import accounts, clients, duplicates, ids, latest, quality, reports, sampling, statements, transfers
 from ledgerspark.plans import analytic, load
 from ledgerspark.schemas import HISTORIES, RAW_TABLES, SCHEMAS, TRANSFER_COLUMNS
 from ledgerspark.session import new_work_dir
 from ledgerspark.sources.catalog import create_tables as create_catalog_tables
 from ledgerspark.sources.staging import read_staged_transfers as read_staged
-from ledgerspark.sources.tables import Tables, open_tables, table_path
+from ledgerspark.sources.tables import Tables, open_tables, sql_over_views, table_path
 
 DEFAULT_CLIENT = 7
 DEFAULT_SEED = 42
@@ -567,3 +567,23 @@ def reconcile_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts that don't fit their transfer, and transfers marked received without a receipt."""
     t = _t(spark, tables_dir)
     return transfers.reconcile_receipts(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
+
+
+def group_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients registered more than once, grouped by shared phones, cards and passports."""
+    t = _t(spark, tables_dir)
+    return duplicates.group_duplicate_clients(t["bank_clients"], t["client_cards"], t["client_identify_document"])
+
+
+LARGE_TRANSFERS = """
+SELECT country_to, count(DISTINCT transaction_id) AS transfers
+FROM transaction_extended WHERE trans_amount_rubles >= :least GROUP BY country_to
+"""
+
+
+def sql_over_tables(spark: SparkSession, tables_dir: str, sql: str = LARGE_TRANSFERS,
+                    args: dict | None = None) -> DataFrame:
+    """Any query text with named parameters over all tables; by default large transfers per country."""
+    t = _t(spark, tables_dir)
+    return sql_over_views(spark, {name: t[name] for name in RAW_TABLES}, sql,
+                          {"least": 1000} if args is None and sql == LARGE_TRANSFERS else args)

@@ -64,3 +64,26 @@ WHERE client_id NOT IN (SELECT client_id FROM transaction_extended UNION SELECT
   AND client_id IN (SELECT client_id FROM client_identify_document UNION SELECT client_id FROM client_personalinfo
                     UNION SELECT client_id FROM client_address UNION SELECT client_id FROM client_cards)
 """
+
+GROUP_DUPLICATE_CLIENTS = """
+WITH RECURSIVE phones AS (
+  SELECT client_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM bank_clients
+), vals AS (
+  SELECT client_id, 'phone' AS kind,
+         CASE WHEN length(digits) = 11 AND digits[1] = '7' THEN digits[2:] ELSE digits END AS value
+  FROM phones
+  UNION SELECT client_id, 'card', CAST(card_number AS VARCHAR) FROM client_cards SEMI JOIN bank_clients USING (client_id)
+  UNION SELECT client_id, 'passport', upper(trim(passport_serial))
+  FROM client_identify_document SEMI JOIN bank_clients USING (client_id)
+), links AS (
+  SELECT DISTINCT a.client_id AS a, b.client_id AS b
+  FROM vals a JOIN vals b ON a.kind = b.kind AND a.value = b.value AND a.value != ''
+), reach AS (
+  SELECT DISTINCT client_id AS a, client_id AS b FROM bank_clients
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a
+)
+SELECT c.client_id, g.group_id, coalesce(g.n, 1) AS clients_in_group
+FROM bank_clients c
+LEFT JOIN (SELECT a, min(b) AS group_id, count(DISTINCT b) AS n FROM reach GROUP BY a) g ON g.a = c.client_id
+"""

@@ -53,3 +53,8 @@ SELECT payee_phone, count(DISTINCT client_id) AS paying_clients, count(*) AS tra
        min(trans_time_created) AS first_transfer, max(trans_time_created) AS last_transfer
 FROM s GROUP BY payee_phone
 """
+
+LARGE_TRANSFERS_BY_COUNTRY = """
+SELECT country_to, count(DISTINCT transaction_id) AS transfers
+FROM transaction_extended WHERE trans_amount_rubles >= 1000 GROUP BY country_to
+"""

@@ -93,6 +93,8 @@ CASES = {
     "loan_vintages": (jobs.loan_vintages, statements_sql.LOAN_VINTAGES),
     "client_profile_history": (jobs.client_profile_history, statements_sql.CLIENT_PROFILE_HISTORY),
     "reconcile_receipts": (jobs.reconcile_receipts, transfers_sql.RECONCILE_RECEIPTS),
+    "group_duplicate_clients": (jobs.group_duplicate_clients, clients_sql.GROUP_DUPLICATE_CLIENTS),
+    "sql_over_tables": (jobs.sql_over_tables, reports_sql.LARGE_TRANSFERS_BY_COUNTRY),
 }
 
 FOLDERS = ("sf0.001", "odd")
