@@ -136,7 +136,8 @@ KEYED_JOINS = (
 )
 
 
-def analytic_view_with_keys(spark: SparkSession, t: Mapping[str, DataFrame]) -> DataFrame:
+def analytic_view_with_keys(spark: SparkSession, t: Mapping[str, DataFrame], hot_share: float | None = None,
+                            hot_min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     """Console form of the analytic join: no id filter, each right-hand key kept.
 
     The eleven right-hand join keys appear as ``<table>_<key>`` next to the
@@ -159,11 +160,13 @@ def analytic_view_with_keys(spark: SparkSession, t: Mapping[str, DataFrame]) ->
         "deposits": latest_deposit(t["deposits"], t["deposit_replenishment"]),
         "loans": latest_loan(t["loans"], t["loan_payment"]),
     }
-    out = wide
+    profile = staged.select("client_id").distinct()
     for table, part in parts.items():
         alias = f"{table}_client_id"
-        out = out.join(part.withColumnRenamed("client_id", alias),
-                       F.col("client_id") == F.col(alias), "left")
+        profile = profile.join(part.withColumnRenamed("client_id", alias),
+                               F.col("client_id") == F.col(alias), "left")
+    hot = hot_keys(staged, "client_id", shuffle_partitions(spark), hot_share, hot_min_rows)
+    out = salted_left_join(wide, profile, "client_id", hot, spread_cols=(TID, *P2P_DETAIL, *P2B_DETAIL))
     key_cols = [f"{table}_{key}" if table != "trans_type" else "type_name"
                 for table, key in KEYED_JOINS]
     extra = [k for k in key_cols if k not in ANALYTIC_COLUMNS]

@@ -35,7 +35,11 @@ def analytic_load_stream(spark: SparkSession, tables_dir: str, root: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            t = open_tables(spark, tables_dir).with_tables(transaction_extended=batch)
+            t = open_tables(spark, tables_dir)
+            ids = batch.select("transaction_id")
+            # Only the batch's receipts are summarised; a small batch is broadcast, so no others are shuffled.
+            t = t.with_tables(transaction_extended=batch, **{
+                name: t[name].join(ids, "transaction_id", "left_semi") for name in ("p2p_trans", "p2b_trans")})
             rows = analytic_table(spark, t, restrict_clients=True)
             written, last = write_batch_at(rows, batch_dir(root, "analytic_table", batch_id))
             if written:

@@ -150,3 +150,14 @@ def test_salted_join_with_many_hot_keys_equals_plain_join(spark):
     rows = lambda df: sorted(map(tuple, df.select("transaction_id", "client_id", "label").collect()), key=str)
     assert salted.columns == plain.columns
     assert rows(salted) == rows(plain)
+
+
+def test_view_with_keys_is_the_same_when_hot_clients_are_spread(spark, data_root):
+    from ledgerspark.plans.analytic import analytic_view_with_keys
+    from ledgerspark.sources.tables import open_tables
+
+    t = open_tables(spark, f"{data_root}/sf0.001")
+    plain = analytic_view_with_keys(spark, t)
+    spread = analytic_view_with_keys(spark, t, hot_share=0.01, hot_min_rows=1)
+    assert "_salt" in spread._jdf.queryExecution().analyzed().toString()
+    assert sorted(map(str, spread.collect())) == sorted(map(str, plain.collect()))
