@@ -81,4 +81,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The passages that each document shares with an earlier one, which keeps them."""
-    return passages.shared_passages(_table(spark, tables_dir, "documents"))
+    found = passages.shared_passages(_table(spark, tables_dir, "documents"))
+    n_words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return found.select("doc_id", "kept_doc_id", F.array_min("spans")["first_word"].alias("first_word"),
+                        F.array_max("spans")["end_word"].alias("end_word"), "n_paragraphs", n_words.alias("n_words"), "spans")

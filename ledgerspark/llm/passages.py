@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import exchange
@@ -128,12 +128,21 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((distinct(a) + distinct(b) - union) / union)
 
 
+def _spans(starts: str) -> Column:
+    """The words that paragraphs with these sorted starts cover; those that overlap or touch are one span."""
+    firsts = F.filter(starts, lambda s, i: F.coalesce(F.get(starts, i - 1) + PARAGRAPH < s, F.lit(True)))
+    lasts = F.filter(starts, lambda s, i: F.coalesce(F.get(starts, i + 1) > s + PARAGRAPH, F.lit(True)))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first_word"), (b + PARAGRAPH).alias("end_word")))
+
+
 def shared_passages(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> DataFrame:
     """What each document should lose because an earlier one keeps it.
 
-    One row per document and keeper: doc_id, kept_doc_id, first_word, end_word
-    and n_paragraphs, the number of (overlapping) paragraphs between these
-    words that go. The keeper has the smallest id of all documents in the
+    One row per document and keeper: doc_id, kept_doc_id, spans and
+    n_paragraphs, the number of (overlapping) paragraphs that go. ``spans`` are
+    the words that these cover, in order and apart from each other, each from
+    first_word to before end_word; what lies between them is the document's
+    own. The keeper has the smallest id of all documents in the
     paragraph's group. Documents without shared passages don't occur, nor do
     null texts, texts below 25 words and rows without id. A passage repeated in
     one document alone stays.
@@ -159,6 +168,5 @@ def shared_passages(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) ->
     own = rows.select("doc_id", "start", "node")
     hot = hot_keys(own, "node", shuffle_partitions(spark))
     return (salted_left_join(own, keepers, "node", hot, ("doc_id", "start")).where("doc_id != kept_doc_id")
-            .groupBy("doc_id", "kept_doc_id")
-            .agg(F.min("start").alias("first_word"), (F.max("start") + PARAGRAPH).alias("end_word"),
-                 F.count_distinct("start").alias("n_paragraphs")))
+            .groupBy("doc_id", "kept_doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+            .select("doc_id", "kept_doc_id", _spans("starts").alias("spans"), F.size("starts").cast("long").alias("n_paragraphs")))

@@ -46,5 +46,15 @@ def test_finds_planted_passages_alone(spark):
     later = {i for own in holders.values() for version in (0, 5) for i in [i for i in own if i % 10 == version][1:]}
     assert {r["doc_id"] for r in got} >= later
     assert all(any(r["kept_doc_id"] in own and r["doc_id"] in own for own in holders.values()) for r in got)
-    assert all(r["end_word"] - r["first_word"] <= 68 for r in got)
+    assert all(r["spans"][-1]["end_word"] - r["spans"][0]["first_word"] <= 68 for r in got)
     assert passages.shared_passages(docs.where("false")).count() == 0
+
+
+def test_words_between_shared_passages_stay(spark):
+    rng = random.Random(3)
+    head, foot = words(rng, 60), words(rng, 60)
+    docs = spark.createDataFrame([(i, " ".join(head + words(rng, 200) + foot)) for i in range(2)], "doc_id long, text string")
+    (row,) = passages.shared_passages(docs).collect()
+    (a, b), (c, d) = row["spans"]
+    assert (row["doc_id"], row["kept_doc_id"]) == (1, 0)
+    assert 0 <= a < b <= 60 and 260 <= c < d <= 320
