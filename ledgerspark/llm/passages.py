@@ -6,18 +6,22 @@ smallest hash begins a paragraph of ``PARAGRAPH`` words. Documents that share
 twice that many words therefore share a whole paragraph at least. Each band of
 a paragraph's signature is one MinHash of its word shingles; with three bands,
 two paragraphs that agree in 0.8 of their shingles collide with probability
-0.99. Colliding paragraphs are compared exactly with the first of their band,
-and connected ones form a group, of which the first document keeps its copy.
+0.99. Colliding paragraphs are compared exactly, from member to member of
+their band, and connected ones form a group, of which the first document keeps
+its copy.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import exchange
+from ledgerspark.llm.similarity_join import in_blocks, linked_groups
 from ledgerspark.llm.words import WordHashes, mix, shingles, utf8
 from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.skew import hot_keys, salted_left_join
@@ -27,7 +31,12 @@ PARAGRAPH = 25
 SHINGLE = 5
 SHINGLES = PARAGRAPH - SHINGLE + 1
 BANDS = 3
-SIMILAR = 0.8
+#: Percent of their shingles that similar paragraphs have in common.
+SIMILAR = 80
+#: A band with more distinct paragraphs than this is compared in blocks.
+BLOCK_PARAGRAPHS = 10_000
+#: So many paragraphs are compared in one task, each with those of its own bands.
+TASK_PARAGRAPHS = 50_000
 _SEEDS = np.random.default_rng(8).integers(1, 1 << 63, BANDS + 1, dtype=np.uint64)
 _LOW = np.uint64((1 << 32) - 1)
 
@@ -117,15 +126,50 @@ def colliding_paragraphs(docs: DataFrame, chunk_bytes: int) -> DataFrame:
         shared, "doc_id long, start long, node long, marks binary, bands array<long>")
 
 
-def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Jaccard similarity of the shingles of two paragraphs, given by their marks."""
+def _similar_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the shingles of two paragraphs are similar, for many pairs, given by their marks."""
     def distinct(rows: np.ndarray) -> np.ndarray:
         rows = np.sort(rows, 1)
         return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
 
-    a, b = (np.frombuffer(b"".join(marks.to_pylist()), np.uint32).reshape(len(marks), SHINGLES) for marks in (a, b))
     union = distinct(np.concatenate((a, b), 1))
-    return pa.array((distinct(a) + distinct(b) - union) / union)
+    return 100 * (distinct(a) + distinct(b) - union) >= SIMILAR * union
+
+
+def _links(table: pa.Table) -> pa.Table:
+    """Pairs that connect the similar paragraphs of each band."""
+    band, node = (table.column(c).to_numpy() for c in ("band", "node"))
+    marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint32).reshape(len(node), SHINGLES)
+    low, high = (table.column(c).to_numpy() for c in ("low", "high"))
+    order = np.lexsort((node, high, low, band))
+    band, low, high, node, marks = (column[order] for column in (band, low, high, node, marks))
+    new = (band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+    starts = np.flatnonzero(np.concatenate(([True], new)))
+    sizes = np.diff(np.append(starts, len(node)))
+    two = starts[sizes == 2]
+    two = two[_similar_pairs(marks[two], marks[two + 1])]
+    a, b = [node[two]], [node[two + 1]]
+    for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
+        own = node[start:start + size]
+        first = linked_groups([np.unique(m) for m in marks[start:start + size]], SIMILAR, 100)
+        linked = first != np.arange(size)
+        a.append(own[linked])
+        b.append(own[first[linked]])
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+
+def similar_in_bands(nodes: DataFrame, tasks: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect whatever similar nodes of a band are connected by.
+
+    ``nodes`` has band, node and marks, each node once in a band. Bands are
+    dealt to ``tasks`` groups; those above ``BLOCK_PARAGRAPHS`` are compared in
+    blocks, every two blocks in a group of their own.
+    """
+    crowded = nodes.groupBy("band").count().where("count > 1").select("band")
+    dealt = in_blocks(nodes.join(crowded, "band"), ["band"], F.lit(1), BLOCK_PARAGRAPHS)
+    task = F.when(F.col("high") > 0, F.xxhash64("band", "low", "high")).otherwise(
+        F.pmod(F.xxhash64("band"), F.lit(max(1, tasks))))
+    return dealt.withColumn("task", task).groupBy("task").applyInArrow(_links, "a long, b long")
 
 
 def _spans(starts: str) -> Column:
@@ -152,13 +196,9 @@ def shared_passages(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) ->
     colliding_paragraphs(docs, chunk_bytes).write.option("compression", "zstd").parquet(folder)
     rows = spark.read.parquet(folder)
 
-    # Equal paragraphs are one node, so each is compared with its band's first only once.
+    # Equal paragraphs are one node, which is compared once in each band.
     nodes = rows.select(F.explode("bands").alias("band"), "node", "marks").distinct()
-    by_band = Window.partitionBy("band").orderBy("node")
-    links = (nodes.withColumn("first", F.first("node").over(by_band)).withColumn("first_marks", F.first("marks").over(by_band))
-             .where("node != first").where(F.arrow_udf(similarity, "double")("marks", "first_marks") >= SIMILAR)
-             .select("node", "first"))
-    groups = connected_components(links, "node", "first")
+    groups = connected_components(similar_in_bands(nodes, math.ceil(rows.count() / TASK_PARAGRAPHS)))
 
     # The keeper is found per node; a node that very many documents have is then dealt to many tasks.
     held = (rows.groupBy("node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).join(groups, "node", "left")

@@ -161,7 +161,7 @@ def linked_groups(sets: list[np.ndarray], similar: int, of: int) -> np.ndarray:
     return group
 
 
-def _in_blocks(rows: DataFrame, group: list[str], size: Column, most: int) -> DataFrame:
+def in_blocks(rows: DataFrame, group: list[str], size: Column, most: int) -> DataFrame:
     """Deal each group's rows into blocks of about ``most`` together, and repeat them for every two blocks that are compared.
 
     ``low`` and ``high`` name the two; a group that fits one block isn't repeated.
@@ -205,14 +205,14 @@ def similar_texts(docs: DataFrame, words: int = 5, similar: int = 80, of: int =
 
     tied = (sketched.select("node", "band", "bits").join(near, "node").groupBy("component", "band", "node")
             .agg(F.first("bits").alias("bits")))
-    close = (_in_blocks(tied, ["component", "band"], F.octet_length("bits") * 8 / PIECE_BITS, BLOCK_PIECES)
+    close = (in_blocks(tied, ["component", "band"], F.octet_length("bits") * 8 / PIECE_BITS, BLOCK_PIECES)
              .groupBy("component", "band", "low", "high").applyInArrow(compare_sketches, "a long, b long"))
     near = connected_components(close.where("a != b"))
 
     # One text for each distinct set in a group of such texts.
     chosen = (nodes.join(near, "node").groupBy("node", "component")
               .agg(F.min("doc_id").alias("chosen"), F.first("n_shingles").alias("size")).where("chosen is not null"))
-    members = _in_blocks(chosen, ["component"], F.col("size"), BLOCK_SHINGLES)
+    members = in_blocks(chosen, ["component"], F.col("size"), BLOCK_SHINGLES)
 
     def compare(table: pa.Table) -> pa.Table:
         hashes = WordHashes()

@@ -4,6 +4,7 @@ import numpy as np
 
 from ledgerspark.llm import passages
 from ledgerspark.llm.words import WordHashes
+from ledgerspark.operators.components import connected_components
 
 
 def words(rng, n):
@@ -58,3 +59,23 @@ def test_words_between_shared_passages_stay(spark):
     (a, b), (c, d) = row["spans"]
     assert (row["doc_id"], row["kept_doc_id"]) == (1, 0)
     assert 0 <= a < b <= 60 and 260 <= c < d <= 320
+
+
+def test_changed_copies_link_whatever_comes_first_in_their_band(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    original = rng.integers(0, 1 << 32, passages.SHINGLES, np.uint32)
+    rows = []
+    for band in range(40):
+        # Each copy differs from the original by two shingles of its own, and from most others by four: too many.
+        variants = [original + np.uint32(band)]
+        for i in range(10):
+            variants.append(variants[0].copy())
+            variants[-1][2 * i:2 * i + 2] = rng.integers(0, 1 << 32, 2, np.uint32)
+        nodes = band * 100 + rng.permutation(11)
+        rows += [(band, int(n), v.tobytes()) for n, v in zip(nodes, variants, strict=True)]
+        rows.append((band, band * 100 + 50, rng.integers(0, 1 << 32, passages.SHINGLES, np.uint32).tobytes()))
+    nodes = spark.createDataFrame(rows, "band long, node long, marks binary")
+    for block in (passages.BLOCK_PARAGRAPHS, 4):
+        monkeypatch.setattr(passages, "BLOCK_PARAGRAPHS", block)
+        found = {r["node"]: r["component"] for r in connected_components(passages.similar_in_bands(nodes, 3)).collect()}
+        assert found == {band * 100 + i: band * 100 for band in range(40) for i in range(11)}
