@@ -40,6 +40,28 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 TEMPLATE_WORDS = 8
 
 
+def _first_ended(open_tags: list[tuple[str, bool, bool]], name: str, closing: bool) -> int:
+    """The place of the first open element that a tag ends; their number if it ends none.
+
+    A closing tag inside a block doesn't end what was opened around it, unless
+    it is a block's own. A paragraph also ends where a block begins, and a list
+    item where the next one does.
+    """
+    first = len(open_tags)
+    if not closing and name not in BLOCKS:
+        return first
+    for place in range(len(open_tags) - 1, -1, -1):
+        own = open_tags[place][0]
+        if closing and own == name:
+            return place
+        if not closing and (own == "p" or own == name == "li"):
+            first = place
+        elif own in BLOCKS or own in LEFT_OUT:
+            if not closing or name not in BLOCKS and name not in LEFT_OUT:
+                break
+    return first
+
+
 def blocks(page: str, main_only: bool) -> list[str]:
     """The page's blocks of text in order, white space made single, references decoded, furniture left out."""
     page = _HIDDEN.sub(" ", page)
@@ -63,14 +85,15 @@ def blocks(page: str, main_only: bool) -> list[str]:
             close_block()
         elif name == "br":
             own.append(" ")
-        if not name or name in _VOID or name in ("p", "b", "i", "a", "li", "span", "em", "strong") and not tag[3]:
+        if not name or name in _VOID:
             continue
+        end = _first_ended(open_tags, name, bool(tag[1]))
+        if end < len(open_tags):
+            del open_tags[end:]
+            left_out, inside = open_tags[-1][1:] if open_tags else (False, not main_only)
         if tag[1]:
-            if any(o[0] == name for o in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
-                left_out, inside = open_tags[-1][1:] if open_tags else (False, not main_only)
-        elif not tag[3].endswith("/"):
+            continue
+        if not tag[3].endswith("/"):
             names = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[3])) if tag[3] else ""
             is_main = name in ("article", "main")
             left_out = left_out or name in LEFT_OUT or name == "header" and not inside or bool(

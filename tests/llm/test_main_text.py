@@ -1,4 +1,4 @@
-from ledgerspark.llm.main_text import main_text
+from ledgerspark.llm.main_text import blocks, main_text
 
 # Made-up pages.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</article><p>no</p>";</script></head>
@@ -22,3 +22,10 @@ def test_markup_and_host_templates(spark):
     assert got[6]["text"] == f"alone\n\n{FOOT}"
     assert all(r["n_chars"] == len(r["text"]) for r in got.values()) and got[7]["n_chars"] == 249_999
     assert main_text(pages).count() == len(rows) and main_text(pages.where("false")).count() == 0
+
+
+def test_text_after_furniture_inside_an_article_stays():
+    page = ('<article><p>One <a class="share" href="/s">Tell</a>two <span class="sponsored">Buy <span>now</span> here</span>three.</p>'
+            '<p class="ad">Cheap <b>things</b></p><p>Four.</p><p class="promo">Un<b>closed<p>Five.</b><ul><li class="ad"><p>Six<li>Seven</ul></article>')
+    assert blocks(page, True) == ["One two three.", "Four.", "Five.", "Seven"]
+    assert blocks("<span><article><p>One</span> two</article></span>", True) == ["One two"]
