@@ -4,7 +4,7 @@ Markup decides where it can: an ``article`` or ``main`` element holds the main
 text, and menus, forms, notices and the like inside it are left out by their
 tags and class names. A page without such an element has only the other pages
 of its host to be told from: all runs of words that a second page of the host
-has too are its template. They are found by sorting the suffixes of the pages'
+has too, beside another text of its own, are its template. They are found by sorting the suffixes of the pages'
 word streams; suffixes that agree in their first words lie together.
 """
 
@@ -117,7 +117,7 @@ def _by_markup(pages: DataFrame) -> DataFrame:
 
 
 def _by_host(pages: DataFrame, length: int) -> DataFrame:
-    """Blocks of the pages without the runs of words that two pages of a host have."""
+    """Blocks of the pages without the runs of words that two pages of a host have beside different texts of their own."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [blocks(page or "", False) for page in batch.column(2).to_pylist()]
@@ -125,25 +125,36 @@ def _by_host(pages: DataFrame, length: int) -> DataFrame:
                                              ["page_id", "url", "blocks"])
 
     cut_pages = (pages.mapInArrow(cut, "page_id long, url string, blocks array<string>")
-                 .withColumn("page", F.xxhash64("page_id", "url", "blocks"))
+                 .withColumn("page", F.xxhash64("blocks"))
                  .withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/:?#]*)", 1))))
-    words = cut_pages.select("host", "page", F.posexplode("blocks").alias("block", "text")).withColumn("words", F.split("text", " "))
+    # Copies of a page count once.
+    words = (cut_pages.select("host", "page", "blocks").dropDuplicates(["host", "page"])
+             .select("host", "page", F.posexplode("blocks").alias("block", "text")).withColumn("words", F.split("text", " ")))
     # A suffix of a block stands for its first words; a shorter block has one suffix, itself.
     last = F.greatest(F.size("words") - length, F.lit(0))
     suffixes = (words.select("host", "page", "block", "words", F.explode(F.sequence(F.lit(0), last)).alias("at"))
                 .select("host", "page", "block", "at", F.xxhash64(F.slice("words", F.col("at") + 1, length)).alias("head")))
-    shared = (suffixes.groupBy("host", "head").agg(F.min("page").alias("a"), F.max("page").alias("b"))
-              .where("a != b").select("host", "head"))
-    template = (suffixes.join(shared, ["host", "head"]).groupBy("host", "page", "block")
-                .agg(F.sort_array(F.collect_set("at")).alias("template")))
-    covered = F.exists("template", lambda at: (at <= F.col("i")) & (F.col("i") < at + length))
-    left = (words.join(template, ["host", "page", "block"], "left")
-            .select("host", "page", "block", F.posexplode("words").alias("i", "word"), "template")
-            .where(F.col("template").isNull() | ~covered)
-            .groupBy("host", "page", "block").agg(F.sort_array(F.collect_list(F.struct("i", "word"))).alias("kept"))
-            .groupBy("host", "page").agg(F.sort_array(F.collect_list(F.struct("block", "kept"))).alias("kept")))
-    text = F.array_join(F.transform("kept", lambda b: F.array_join(F.transform(b["kept"], lambda w: w["word"]), " ")), "\n\n")
-    texts = left.select("host", "page", text.alias("text"))
+
+    def without(shared: DataFrame) -> DataFrame:
+        """Per page the text that these runs leave; pages without any don't occur."""
+        template = (suffixes.join(shared, ["host", "head"]).groupBy("host", "page", "block")
+                    .agg(F.sort_array(F.collect_set("at")).alias("template")))
+        covered = F.exists("template", lambda at: (at <= F.col("i")) & (F.col("i") < at + length))
+        left = (words.join(template, ["host", "page", "block"], "left")
+                .select("host", "page", "block", F.posexplode("words").alias("i", "word"), "template")
+                .where(F.col("template").isNull() | ~covered)
+                .groupBy("host", "page", "block").agg(F.sort_array(F.collect_list(F.struct("i", "word"))).alias("kept"))
+                .groupBy("host", "page").agg(F.sort_array(F.collect_list(F.struct("block", "kept"))).alias("kept")))
+        text = F.array_join(F.transform("kept", lambda b: F.array_join(F.transform(b["kept"], lambda w: w["word"]), " ")), "\n\n")
+        return left.select("host", "page", text.alias("text"))
+
+    def on_two(rows: DataFrame, by: str) -> DataFrame:
+        """Runs that occur with two values of a column."""
+        return rows.groupBy("host", "head").agg(F.min(by).alias("a"), F.max(by).alias("b")).where("a != b").select("host", "head")
+
+    # Two views of one article have it in common too, but at most one of them has a text besides what they share.
+    own = without(on_two(suffixes, "page")).select("host", "page", F.xxhash64("text").alias("own"))
+    texts = without(on_two(suffixes.join(own, ["host", "page"]), "own"))
     return cut_pages.join(texts, ["host", "page"], "left").select("page_id", "url", F.coalesce("text", F.lit("")).alias("text"))
 
 
@@ -151,8 +162,9 @@ def main_text(pages: DataFrame, template_words: int = TEMPLATE_WORDS) -> DataFra
     """Per row of ``pages``: page_id, url, text and its number of characters.
 
     Blocks are joined by an empty line. A null or empty page, or one without
-    main text, has an empty text. Pages that agree in id, address and content
-    are no template of one another. Other columns are left aside.
+    main text, has an empty text. Copies of a page, and views of it that add
+    nothing of their own, are no template of one another. Other columns are
+    left aside.
     """
     rows = pages.select("page_id", "url", "html")
     marked = F.coalesce(F.col("html").rlike(_MAIN), F.lit(False))

@@ -29,3 +29,15 @@ def test_text_after_furniture_inside_an_article_stays():
             '<p class="ad">Cheap <b>things</b></p><p>Four.</p><p class="promo">Un<b>closed<p>Five.</b><ul><li class="ad"><p>Six<li>Seven</ul></article>')
     assert blocks(page, True) == ["One two three.", "Four.", "Five.", "Seven"]
     assert blocks("<span><article><p>One</span> two</article></span>", True) == ["One two"]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    article = "a long enough article that two addresses of the same host both show in full"
+    other = "quite another text that only this page of the host has to show to its readers"
+    page = lambda *texts: "<body>" + "".join(f"<div>{text}</div>" for text in texts) + "</body>"
+    rows = [(1, "http://a.org/1", page(article, FOOT)), (2, "http://a.org/mirror/1", page(article, FOOT)),
+            (3, "http://b.org/1", page(article, FOOT)), (4, "http://b.org/1?again", page(article, FOOT)),
+            (5, "http://b.org/print/1", page(article)), (6, "http://b.org/2", page(other, FOOT)),
+            (7, "http://b.org/3", page(other[::-1], FOOT))]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: f"{article}\n\n{FOOT}", 2: f"{article}\n\n{FOOT}", 3: article, 4: article, 5: article, 6: other, 7: other[::-1]}
