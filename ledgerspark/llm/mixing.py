@@ -50,16 +50,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return ranked.withColumn("target", F.least(F.col("weight") * F.lit(level), F.col("limit")))
 
 
-def copies_to_take(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
-                   seed: int = 0) -> DataFrame:
-    """Per document: doc_id, source, size in words, its source's size and target, and copies to take.
+def _with_copies(sizes: DataFrame, weights: Sequence[float], most: float, seed: int,
+                 ties: Sequence[str] = ()) -> DataFrame:
+    """``sizes`` (doc_id, source, size and any others) with source_size, target and copies to take.
 
-    A null text has size 0. A null source is a source of its own. No document
-    is taken more than ``most`` times, rounded up. Equal input gives equal output; documents that
-    agree in id, source and size are interchangeable.
+    ``ties`` are columns that put rows that agree in id, source and size in order.
     """
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")]
+    order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id"), *map(F.col, ties)]
     numbered = dense_index(sizes, order, out="row")
     targets = source_targets(numbered.select("source", "size"), weights, most)
     first = numbered.groupBy("source").agg(F.min("row").alias("first"))
@@ -72,20 +69,29 @@ def copies_to_take(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     place = F.col("row") - F.col("first")
     crossed = F.floor((place + 1) * rate + offset) - F.floor(place * rate + offset)
     return (numbered.join(sources, F.col("source").eqNullSafe(F.col("name")))
-            .select("doc_id", "source", "size", "source_size", "target",
-                    F.least(crossed, F.ceil(rate)).cast("int").alias("copies")))
+            .select(*sizes.columns, "source_size", "target", F.least(crossed, F.ceil(rate)).cast("int").alias("copies")))
+
+
+def copies_to_take(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
+                   seed: int = 0) -> DataFrame:
+    """Per document: doc_id, source, size in words, its source's size and target, and copies to take.
+
+    A null text has size 0. A null source is a source of its own. No document
+    is taken more than ``most`` times, rounded up. Equal input gives equal output; documents that
+    agree in id, source and size are interchangeable.
+    """
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return _with_copies(sizes, weights, most, seed)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
                 seed: int = 0) -> DataFrame:
     """The mixed corpus: the rows of ``docs`` with their columns, each as often as it is taken.
 
-    Rows that share id and source are each taken their average number of times, rounded.
+    Every row has its own number of copies, also if others share its id or it has none.
     """
-    taken = (copies_to_take(docs, weights, most, seed).groupBy("doc_id", "source")
-             .agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0"))
-    rows = docs.select(F.struct("*").alias("row"))
-    same = (rows["row.doc_id"].eqNullSafe(taken["doc_id"])) & (rows["row.source"].eqNullSafe(taken["source"]))
-    return (rows.join(taken, same)
-            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("row.*"))
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("mark"),
+                       F.struct("*").alias("document"))
+    return (_with_copies(rows, weights, most, seed, ["mark"]).where("copies > 0")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("document.*"))

@@ -57,3 +57,11 @@ def test_empty_table_and_empty_texts(spark):
     assert mixing.mix_sources(docs.where("false")).count() == 0
     none = mixing.copies_to_take(docs.where("doc_id >= 9100")).collect()
     assert [r["copies"] for r in none] == [0, 0]
+
+
+def test_documents_without_id_are_taken_one_by_one(spark):
+    rows = [(None, source, f"{i} w w w") for source, n in (("a", 100), ("b", 100), ("c", 600)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r["source"]: r["count"] for r in mixing.mix_sources(docs).groupBy("source").count().collect()}
+    want = fair_targets({"a": 400, "b": 400, "c": 2400}, (5, 2, 1), 3)
+    assert all(abs(4 * got.get(source, 0) - words) <= 4 for source, words in want.items())
