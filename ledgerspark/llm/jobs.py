@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import (
-    decontamination, language_model, main_text, mixing, passages, quality, repeats, sharding, similarity_join,
-    token_counts,
+    decontamination, fill_in_middle, language_model, main_text, mixing, passages, quality, repeats, sharding,
+    similarity_join, token_counts,
 )
 
 SHARDS = 8
@@ -85,3 +85,12 @@ def find_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
     return found.select("doc_id", "kept_doc_id", F.array_min("spans")["first_word"].alias("first_word"),
                         F.array_max("spans")["end_word"].alias("end_word"), "n_paragraphs", n_words.alias("n_words"), "spans")
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document becomes a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode(fill_in_middle.restored(F.col("output"), F.col("form")), "UTF-8"), 256).alias("restored_sha256"))
