@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import (
-    decontamination, fill_in_middle, language_model, main_text, mixing, passages, quality, repeats, sharding,
-    similarity_join, token_counts,
+    decontamination, fill_in_middle, filter_audit, language_model, main_text, mixing, near_duplicates, passages,
+    quality, repeats, sharding, similarity_join, token_counts,
 )
 
 SHARDS = 8
@@ -94,3 +94,13 @@ def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
         F.sha2(F.encode(fill_in_middle.restored(F.col("output"), F.col("form")), "UTF-8"), 256).alias("restored_sha256"))
+
+
+def audit_document_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove per language, for every order in which they may run."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def drop_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document among those that share 85% of their three-word shingles, and which one of it stays."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), words=3, similar=85)
