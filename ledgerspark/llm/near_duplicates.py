@@ -164,7 +164,8 @@ def exact_links(docs: DataFrame, dealt: DataFrame, words: int, similar: int, of:
         first = linked(list(found.values()), similar, of) if found else np.empty(0, np.int64)
         return pa.table({"a": nodes, "b": nodes[first]})
 
-    return (docs.select(F.col("doc_id").cast("long").alias("chosen"), "text").join(dealt, "chosen")
+    # Shuffled at every size: the tied texts grow with the corpus and soon don't fit a broadcast.
+    return (docs.select(F.col("doc_id").cast("long").alias("chosen"), "text").join(dealt.hint("merge"), "chosen")
             .select("node", "text", "cluster", "low", "high").groupBy("cluster", "low", "high")
             .applyInArrow(compare, "a long, b long").where("a != b"))
 
