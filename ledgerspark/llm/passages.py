@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import exchange
-from ledgerspark.llm.similarity_join import in_blocks, linked_groups
+from ledgerspark.llm.similarity_join import linked_groups
 from ledgerspark.llm.words import WordHashes, mix, shingles, utf8
 from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.skew import hot_keys, salted_left_join
@@ -165,8 +165,11 @@ def similar_in_bands(nodes: DataFrame, tasks: int) -> DataFrame:
     dealt to ``tasks`` groups; those above ``BLOCK_PARAGRAPHS`` are compared in
     blocks, every two blocks in a group of their own.
     """
-    crowded = nodes.groupBy("band").count().where("count > 1").select("band")
-    dealt = in_blocks(nodes.join(crowded, "band"), ["band"], F.lit(1), BLOCK_PARAGRAPHS)
+    crowded = nodes.groupBy("band").count().where("count > 1")
+    blocks = F.ceil(F.col("count") / F.lit(BLOCK_PARAGRAPHS)).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    dealt = (nodes.join(crowded, "band").withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("band", "node", "marks", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high")))
     task = F.when(F.col("high") > 0, F.xxhash64("band", "low", "high")).otherwise(
         F.pmod(F.xxhash64("band"), F.lit(max(1, tasks))))
     return dealt.withColumn("task", task).groupBy("task").applyInArrow(_links, "a long, b long")
