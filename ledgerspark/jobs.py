@@ -17,7 +17,7 @@ from ledgerspark.functions.amounts import whole_amount
 from ledgerspark.functions.text import cleaned_values
 from ledgerspark.functions.times import normalize_times as shift_and_cut
 from ledgerspark.operators import accounts, clients, duplicates, ids, latest, quality, reports, sampling, statements, transfers
-from ledgerspark.plans import analytic, load
+from ledgerspark.plans import analytic, bank_tables, load
 from ledgerspark.schemas import HISTORIES, RAW_TABLES, SCHEMAS, TRANSFER_COLUMNS
 from ledgerspark.session import new_work_dir
 from ledgerspark.sources.catalog import create_tables as create_catalog_tables
@@ -456,6 +456,17 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def load_bank_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
+                     database: str | None = None) -> DataFrame:
+    """Load the raw tables into the bank's catalog tables, with bad rows in quarantine; counts both per table.
+
+    A load into the same ``database`` replaces its tables.
+    """
+    root = root or new_work_dir(spark, "bank-tables")
+    database = database or "bank_" + root.rsplit("-", 1)[-1][:12]
+    return bank_tables.load_bank_tables(spark, _t(spark, tables_dir), root, database)
+
+
 # Streaming -------------------------------------------------------------------
 
 def stream_split_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:

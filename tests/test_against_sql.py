@@ -19,7 +19,7 @@ from ledgerspark.functions import text_sql
 from ledgerspark.operators import (
     accounts_sql, clients_sql, latest_sql, quality_sql, reports_sql, statements_sql, transfers_sql,
 )
-from ledgerspark.plans import analytic_sql
+from ledgerspark.plans import analytic_sql, bank_tables_sql
 
 CASES = {
     "split_staged_transfers": (jobs.split_staged_transfers, transfers_sql.SPLIT_STAGED_TRANSFERS),
@@ -66,6 +66,7 @@ CASES = {
     "row_counts": (jobs.row_counts, reports_sql.ROW_COUNTS),
     "scaled_client_count": (jobs.scaled_client_count, reports_sql.SCALED_CLIENT_COUNT),
     "create_tables": (jobs.create_tables, reports_sql.CREATED_TABLE_COUNTS),
+    "load_bank_tables": (jobs.load_bank_tables, bank_tables_sql.LOAD_BANK_TABLES),
     "received_count": (jobs.received_count, analytic_sql.RECEIVED_COUNT),
     "count_by_type": (jobs.count_by_type, analytic_sql.COUNT_BY_TYPE),
     "count_by_status": (jobs.count_by_status, analytic_sql.COUNT_BY_STATUS),
