@@ -17,7 +17,7 @@ from ledgerspark.functions.amounts import whole_amount
 from ledgerspark.functions.text import cleaned_values
 from ledgerspark.functions.times import normalize_times as shift_and_cut
 from ledgerspark.operators import accounts, clients, duplicates, ids, latest, quality, reports, sampling, statements, transfers
-from ledgerspark.plans import analytic, bank_tables, load
+from ledgerspark.plans import analytic, bank_tables, load, refresh
 from ledgerspark.schemas import HISTORIES, RAW_TABLES, SCHEMAS, TRANSFER_COLUMNS
 from ledgerspark.session import new_work_dir
 from ledgerspark.sources.catalog import create_tables as create_catalog_tables
@@ -443,6 +443,15 @@ def replay_incremental_loads(spark: SparkSession, tables_dir: str,
     return load.read_target(spark, target)
 
 
+def refresh_analytic_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the analytic table below ``root`` up to date: add new transfers, rewrite those with receipts since.
+
+    Returns per transfer what changed and how many rows it had and has.
+    """
+    root = root or new_work_dir(spark, "analytic-current")
+    return refresh.refresh_analytic_table(spark, _t(spark, tables_dir), f"{root}/analytic_table", f"{root}/analytic_runs")
+
+
 def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the bank's tables in a fresh location, fill them from the folder, count them."""
     location = new_work_dir(spark, "catalog")
