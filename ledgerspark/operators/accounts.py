@@ -37,13 +37,23 @@ def _ranged_runs(moves: DataFrame, key: str, amount: str, seq: str, seq_chunk: i
     return rows.withColumn("run", F.sum("amt").over(inner))
 
 
-def _range_prefixes(runs: DataFrame, key: str) -> DataFrame:
-    """Per (key, range): its total, its best running sum and the total of earlier ranges."""
-    chunks = (runs.groupBy(key, "chunk")
-              .agg(F.sum("amt").alias("chunk_total"), F.max("run").alias("chunk_best")))
+def _range_sums(runs: DataFrame, key: str) -> DataFrame:
+    """Per (key, range): its total and its best running sum."""
+    return runs.groupBy(key, "chunk").agg(F.sum("amt").alias("chunk_total"), F.max("run").alias("chunk_best"))
+
+
+def _range_prefixes(ranges: DataFrame, key: str) -> DataFrame:
+    """Ranges with the total of the key's earlier ranges."""
     outer = Window.partitionBy(key).orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    return chunks.withColumn("before", F.coalesce(F.sum("chunk_total").over(outer), F.lit(0)))
+    return ranges.withColumn("before", F.coalesce(F.sum("chunk_total").over(outer), F.lit(0)))
+
+
+def join_ranges(ranges: DataFrame, key: str) -> DataFrame:
+    """Per key: the total and the maximum running sum, from those of its ranges."""
+    return (_range_prefixes(ranges, key).groupBy(key)
+            .agg(F.sum("chunk_total").alias("total"),
+                 F.max(F.col("before") + F.col("chunk_best")).alias("best_prefix")))
 
 
 def payment_prefix_summary(moves: DataFrame, key: str, amount: str,
@@ -53,10 +63,7 @@ def payment_prefix_summary(moves: DataFrame, key: str, amount: str,
     Rows with a NULL key are ignored. ``best_prefix`` is the largest value the
     running sum takes after some movement, in ``seq`` order.
     """
-    chunks = _range_prefixes(_ranged_runs(moves, key, amount, seq, seq_chunk), key)
-    return (chunks.groupBy(key)
-            .agg(F.sum("chunk_total").alias("total"),
-                 F.max(F.col("before") + F.col("chunk_best")).alias("best_prefix")))
+    return join_ranges(_range_sums(_ranged_runs(moves, key, amount, seq, seq_chunk), key), key)
 
 
 def loan_closing_payments(loans: DataFrame, payments: DataFrame,
@@ -74,7 +81,7 @@ def loan_closing_payments(loans: DataFrame, payments: DataFrame,
             .select("loan_id", (F.col("amount_loan") - F.col("amount_loan_received")).alias("owed")))
     runs = _ranged_runs(payments, "loan_id", "amount_loan_payment", "ingest_seq", seq_chunk,
                         keep=("date_loan_replenishment",))
-    first_range = (_range_prefixes(runs, "loan_id").join(owed, "loan_id", "inner")
+    first_range = (_range_prefixes(_range_sums(runs, "loan_id"), "loan_id").join(owed, "loan_id", "inner")
                    .where(F.col("before") + F.col("chunk_best") >= F.col("owed"))
                    .groupBy("loan_id")
                    .agg(F.min("chunk").alias("chunk"),
@@ -98,8 +105,11 @@ def movement_totals(moves: DataFrame, key: str, amount: str) -> DataFrame:
 
 def loan_balances(loans: DataFrame, payments: DataFrame, seq_chunk: int = SEQ_CHUNK) -> DataFrame:
     """Every loan after all payments: received total and whether it ever got repaid."""
-    summary = payment_prefix_summary(payments, "loan_id", "amount_loan_payment",
-                                     seq_chunk=seq_chunk)
+    return apply_payments(loans, payment_prefix_summary(payments, "loan_id", "amount_loan_payment", seq_chunk=seq_chunk))
+
+
+def apply_payments(loans: DataFrame, summary: DataFrame) -> DataFrame:
+    """Loans with the total and the maximum running sum of their payments applied."""
     joined = loans.join(summary, "loan_id", "left")
     reached = (F.col("amount_loan_received") + F.col("best_prefix")) >= F.col("amount_loan")
     return joined.select(

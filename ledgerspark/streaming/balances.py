@@ -4,57 +4,28 @@ Deposits: a stateful streaming sum per deposit (update mode); each micro-batch
 writes the changed running totals, and the current snapshot is the opening
 deposits joined to the newest total of each deposit.
 
-Loans: closing depends on payment order, which a streaming aggregate does not
-keep. The loan state holds, per loan, the payments applied so far, whether it
-has closed, and the highest ``ingest_seq`` applied. Each micro-batch is
-summarised per loan (its total and best running prefix, in ``ingest_seq``
-order, with the bounded two-level windows of the batch operator):
-
-* a loan whose batch payments all come after its last applied one is merged
-  directly: it closes if opening received + earlier payments + the batch's
-  best prefix reaches the principal;
-* a loan that receives a payment at or before its last applied one (a late
-  arrival) is recomputed from its whole payment history, which the job keeps
-  as a log of the payments of every batch, bucketed by a hash of the loan id
-  (``payments/batch_id=<n>/bucket=<k>``).
-
-Either way the state equals the batch result over all payments seen, whatever
-the arrival order; the history is read only in a batch that holds a late
-payment, and then only the log buckets its late loans hash to (partition
-pruning), semi-joined to those loans. A few late loans thus read a few
-sixty-fourths of the log, not all of it. Every ``compact_every`` batches the
-batches since the last segment are rewritten once into a segment
-(``payments_segments/upto=<m>/bucket=<k>``, sorted by loan id), so a read
-lists a segment per ``compact_every`` batches rather than every batch. The
-state table, the log and its segments are versioned by batch number, so a
-replayed batch rebuilds the same version.
+Loans: closing depends on the order in which payments were inserted, not on
+that in which they arrive. The stream's state therefore keeps, per loan and
+range of ``ingest_seq``, the payments seen so far; a range holds a bounded
+number of them, so a heavily paid loan is spread over many keys. A micro-batch
+touches only the ranges that it has payments for, and writes the total and the
+best running sum of each, in insertion order. The current snapshot joins the
+newest of these per loan, exactly as the batch operator does, so it equals the
+batch result over all payments seen, in whatever order they came.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.accounts import payment_prefix_summary
+from ledgerspark.operators.accounts import apply_payments, join_ranges
 from ledgerspark.schemas import SCHEMAS
-from ledgerspark.sources.io import list_dirs
-from ledgerspark.streaming.common import (
-    batch_dir, compacted_updates, latest_batch_before, read_stream, run_to_end, start,
-)
-
-LOAN_STATE = "loan_id long, paid long, closed boolean, last_seq long"
-PAYMENT_COLUMNS = ("loan_id", "amount_loan_payment", "ingest_seq")
-# Hash buckets of the payment log; a late batch reads only its late loans' buckets.
-LOG_BUCKETS = 64
-PAYMENT_LOG = "loan_id long, amount_loan_payment long, ingest_seq long, batch_id long, bucket int"
-LOG_SEGMENTS = "loan_id long, amount_loan_payment long, ingest_seq long, upto long, bucket int"
-
+from ledgerspark.streaming.common import batch_dir, compacted_updates, read_stream, run_to_end, start
 
-def log_bucket(loan_id: str = "loan_id") -> Column:
-    """The payment-log bucket of a loan id (NULL ids share one bucket)."""
-    return F.pmod(F.xxhash64(loan_id), F.lit(LOG_BUCKETS)).cast("int")
+#: Inserted payments per range, and so the most that one key of the state can hold.
+RANGE_PAYMENTS = 1 << 16
+PAYMENT_RANGES = "loan_id long, chunk long, chunk_total long, chunk_best long"
 
 
 def deposit_totals_stream(spark: SparkSession, topups_path: str, root: str,
@@ -88,154 +59,38 @@ def run_deposit_balances(spark: SparkSession, deposits: DataFrame, topups_path:
     return spark.read.parquet(snapshot).select("deposit_id", "amount_deposit")
 
 
-def _numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, path) if d.startswith(prefix))
-
-
-def payment_log(spark: SparkSession, root: str, upto: int) -> DataFrame:
-    """Every logged payment of batches up to ``upto``, with its ``bucket`` column.
-
-    Reads the segments up to ``upto`` plus the batch folders after the last of
-    them, found by listing one folder level. Segments cover disjoint batch ranges, so each
-    payment appears once. A filter on ``bucket`` prunes both parts.
-    """
-    base = root.rstrip("/")
-    segments = [m for m in _numbered(spark, f"{base}/payments_segments", "upto=") if m <= upto]
-    after = segments[-1] if segments else -1
-    recent = _log_batches(spark, base, after, upto)
-    if not segments:
-        return recent
-    older = (spark.read.schema(LOG_SEGMENTS).parquet(f"{base}/payments_segments")
-             .where(F.col("upto") <= F.lit(after)).drop("upto"))
-    return older.unionByName(recent)
-
-
-def _log_batches(spark: SparkSession, base: str, after: int, upto: int) -> DataFrame:
-    """Logged payments of the batches numbered above ``after`` and up to ``upto``."""
-    batches = [n for n in _numbered(spark, f"{base}/payments", "batch_id=") if after < n <= upto]
-    if not batches:
-        return spark.createDataFrame([], "loan_id long, amount_loan_payment long, ingest_seq long, "
-                                         "bucket int")
-    return (spark.read.schema(PAYMENT_LOG).option("basePath", f"{base}/payments")
-            .parquet(*[batch_dir(base, "payments", n) for n in batches]).drop("batch_id"))
-
-
-def write_log_segment(spark: SparkSession, root: str, upto: int) -> None:
-    """Rewrite the batches after the last segment, up to ``upto``, as one segment.
-
-    Each payment is rewritten once, sorted by loan id within its bucket. The
-    segment never reads itself, so a replayed batch writes the same segment.
-    """
-    base = root.rstrip("/")
-    earlier = [m for m in _numbered(spark, f"{base}/payments_segments", "upto=") if m < upto]
-    (_log_batches(spark, base, earlier[-1] if earlier else -1, upto)
-     .repartition("bucket").sortWithinPartitions("bucket", "loan_id", "ingest_seq")
-     .write.mode("overwrite").partitionBy("bucket")
-     .parquet(f"{base}/payments_segments/upto={upto}"))
-
-
-def merge_loan_batch(loans: DataFrame, previous: DataFrame, payments: DataFrame,
-                     history: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """New loan state: ``previous`` updated with one batch of payments.
-
-    ``history`` is given the late loans (a ``loan_id`` column) and returns at
-    least every payment applied so far to them, this batch included; other
-    loans' rows may be returned and are ignored. It is called only when some
-    loan in the batch gets a payment at or before its last applied
-    ``ingest_seq``. Without it, such a batch raises ``ValueError``.
-    """
-    keyed = payments.where(F.col("loan_id").isNotNull())
-    opening = loans.select("loan_id", "amount_loan", "amount_loan_received", "is_loan_closed")
-    span = keyed.groupBy("loan_id").agg(F.min("ingest_seq").alias("first_seq"),
-                                        F.max("ingest_seq").alias("batch_last"))
-    touched = (span.join(opening, "loan_id", "inner")
-               .join(previous, "loan_id", "left"))
-    is_late = F.coalesce(F.col("first_seq") <= F.col("last_seq"), F.lit(False))
-
-    summary = payment_prefix_summary(keyed, "loan_id", "amount_loan_payment")
-    in_order = (touched.where(~is_late).join(summary, "loan_id", "inner")
-                .select("loan_id",
-                        (F.coalesce("paid", F.lit(0)) + F.col("total")).alias("paid"),
-                        (F.coalesce("closed", F.lit(False)) | F.col("is_loan_closed")
-                         | (F.col("amount_loan_received") + F.coalesce("paid", F.lit(0))
-                            + F.col("best_prefix") >= F.col("amount_loan"))).alias("closed"),
-                        F.greatest(F.coalesce("last_seq", F.col("batch_last")),
-                                   F.col("batch_last")).alias("last_seq")))
-    late = touched.where(is_late).select("loan_id", "amount_loan", "amount_loan_received",
-                                         "is_loan_closed", "last_seq", "batch_last")
-    updated = in_order
-    if not late.isEmpty():
-        if history is None:
-            raise ValueError("a late payment needs the payment history")
-        late_ids = late.select("loan_id")
-        replayed = history(late_ids).join(late_ids, "loan_id", "left_semi")
-        redone = (late.join(payment_prefix_summary(replayed, "loan_id", "amount_loan_payment"),
-                            "loan_id", "inner")
-                  .select("loan_id", F.col("total").alias("paid"),
-                          (F.col("is_loan_closed")
-                           | (F.col("amount_loan_received") + F.col("best_prefix")
-                              >= F.col("amount_loan"))).alias("closed"),
-                          F.greatest("last_seq", "batch_last").alias("last_seq")))
-        updated = in_order.unionByName(redone)
-    untouched = previous.join(updated.select("loan_id"), "loan_id", "left_anti")
-    return untouched.unionByName(updated)
-
-
-def loan_state_stream(spark: SparkSession, loans: DataFrame, payments_path: str, root: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None,
-                      compact_every: int = 100):
+def payment_ranges_stream(spark: SparkSession, payments_path: str, root: str,
+                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          range_payments: int = RANGE_PAYMENTS):
+    """Per micro-batch the changed ranges of payments, each with its total and its best running sum."""
     stream = read_stream(spark, payments_path, SCHEMAS["loan_payment"], max_files_per_trigger)
+    in_order = F.sort_array(F.collect_list(F.struct("ingest_seq", "amount_loan_payment")))
+    add = lambda sums, paid: F.struct(
+        (sums["total"] + paid["amount_loan_payment"]).alias("total"),
+        F.greatest(sums["best"], sums["total"] + paid["amount_loan_payment"]).alias("best"))
+    nothing = F.struct(F.lit(0).cast("long").alias("total"), F.lit(None).cast("long").alias("best"))
+    ranges = (stream.where("loan_id is not null and amount_loan_payment is not null")
+              .groupBy("loan_id", F.floor(F.col("ingest_seq") / F.lit(range_payments)).alias("chunk"))
+              .agg(in_order.alias("payments"))
+              .select("loan_id", "chunk", F.aggregate("payments", nothing, add).alias("sums"))
+              .select("loan_id", "chunk", F.col("sums.total").alias("chunk_total"), F.col("sums.best").alias("chunk_best")))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*PAYMENT_COLUMNS).persist()
-        try:
-            # One shuffle on the bucket puts each bucket in one task: at most
-            # LOG_BUCKETS files per batch.
-            (rows.withColumn("bucket", log_bucket()).repartition("bucket")
-             .write.mode("overwrite").partitionBy("bucket")
-             .parquet(batch_dir(root, "payments", batch_id)))
-            if batch_id > 0 and batch_id % compact_every == 0:
-                write_log_segment(spark, root, batch_id - 1)
-            before = latest_batch_before(spark, root, "state", batch_id)
-            previous = (spark.createDataFrame([], LOAN_STATE) if before is None
-                        else spark.read.schema(LOAN_STATE).parquet(batch_dir(root, "state", before)))
-
-            def history(late_ids: DataFrame) -> DataFrame:
-                # At most LOG_BUCKETS small ints reach the driver, whatever the data size.
-                buckets = [r[0] for r in late_ids.select(log_bucket()).distinct().collect()]
-                return (payment_log(spark, root, batch_id)
-                        .where(F.col("bucket").isin(buckets)).select(*PAYMENT_COLUMNS))
-
-            merge_loan_batch(loans, previous, rows, history).write.mode("overwrite").parquet(
-                batch_dir(root, "state", batch_id))
-        finally:
-            rows.unpersist()
-
-    return start(stream, f"{root}/_checkpoint", each, available_now=available_now)
+        batch.write.mode("overwrite").parquet(batch_dir(root, "ranges", batch_id))
+
+    return start(ranges, f"{root}/_checkpoint", each, output_mode="update", available_now=available_now)
 
 
 def current_loans(spark: SparkSession, loans: DataFrame, root: str) -> DataFrame:
-    """Opening loans with the newest streamed state applied."""
-    state_root = f"{root}/state"
-    newest = latest_batch_before(spark, root, "state", 1 << 62)
-    if newest is None:
-        state = spark.createDataFrame([], LOAN_STATE)
-    else:
-        state = spark.read.schema(LOAN_STATE).parquet(f"{state_root}/batch_id={newest}")
-    return (loans.join(state, "loan_id", "left")
-            .withColumn("amount_loan_received",
-                        F.col("amount_loan_received") + F.coalesce("paid", F.lit(0)))
-            .withColumn("is_loan_closed", F.col("is_loan_closed") | F.coalesce("closed", F.lit(False)))
-            .select(*loans.columns))
+    """Opening loans with all payments streamed so far applied."""
+    ranges = compacted_updates(spark, root, "ranges", ("loan_id", "chunk"), empty=PAYMENT_RANGES)
+    return apply_payments(loans, join_ranges(ranges, "loan_id"))
 
 
 def run_loan_balances(spark: SparkSession, loans: DataFrame, payments_path: str, root: str,
-                      max_files_per_trigger: int | None = None,
-                      compact_every: int = 100) -> DataFrame:
+                      max_files_per_trigger: int | None = None, range_payments: int = RANGE_PAYMENTS) -> DataFrame:
     """Drain the payment folder, write the current snapshot, return the loan balances."""
-    run_to_end(loan_state_stream(spark, loans, payments_path, root, True, max_files_per_trigger,
-                                 compact_every))
+    run_to_end(payment_ranges_stream(spark, payments_path, root, True, max_files_per_trigger, range_payments))
     snapshot = f"{root}/snapshot"
     current_loans(spark, loans, root).write.mode("overwrite").parquet(snapshot)
     return spark.read.parquet(snapshot).select("loan_id", "amount_loan_received", "is_loan_closed")
-

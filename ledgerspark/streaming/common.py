@@ -9,7 +9,7 @@ second copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,15 +65,16 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def newest_per_key(df: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
+def newest_per_key(df: DataFrame, key: str | Sequence[str], order: tuple[str, ...]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` (a partial-aggregated max_by)."""
-    rest = [c for c in df.columns if c != key]
-    return (df.groupBy(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys]
+    return (df.groupBy(*keys)
             .agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_row"))
-            .select(key, "_row.*"))
+            .select(*keys, "_row.*"))
 
 
-def compacted_updates(spark: SparkSession, root: str, name: str, key: str,
+def compacted_updates(spark: SparkSession, root: str, name: str, key: str | Sequence[str],
                       order: tuple[str, ...] = ("batch_id",), empty: str | T.StructType | None = None) -> DataFrame:
     """The newest row per key over all update batches ``<root>/<name>/batch_id=<n>``.
 

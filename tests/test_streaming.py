@@ -70,62 +70,40 @@ def test_loan_stream_matches_batch_across_restart(spark, data_root, workdir):
     assert _rows(got) == _rows(want)
 
 
-@pytest.mark.parametrize("compact_every", [100, 2])
-def test_loan_stream_matches_batch_when_payments_arrive_out_of_order(spark, data_root, workdir,
-                                                                       compact_every):
+@pytest.mark.parametrize("range_payments", [1 << 16, 50])
+def test_loan_stream_matches_batch_when_payments_arrive_out_of_order(spark, data_root, workdir, range_payments):
     t = open_tables(spark, f"{data_root}/sf0.001")
     parts = _parts(data_root, "loan_payment", "ingest_seq", 5)
     src, root = f"{workdir}/payments", f"{workdir}/loans"
+    run = lambda: balances.run_loan_balances(spark, t["loans"], src, root, max_files_per_trigger=1,
+                                             range_payments=range_payments)
     # Later insertions arrive first; the stream stops and restarts in between.
     arrival = [4, 0, 3, 1, 2]
     for i in arrival[:2]:
         _write_part(src, i, parts[i])
-    balances.run_loan_balances(spark, t["loans"], src, root, max_files_per_trigger=1,
-                               compact_every=compact_every)
+    seen = spark.read.schema(t["loan_payment"].schema).parquet(src)
+    columns = ["loan_id", "amount_loan_received", "is_loan_closed"]
+    assert _rows(run()) == _rows(accounts.loan_balances(t["loans"], seen), columns)
     for i in arrival[2:]:
         _write_part(src, i, parts[i])
-    got = balances.run_loan_balances(spark, t["loans"], src, root, max_files_per_trigger=1,
-                                     compact_every=compact_every)
-    want = accounts.loan_balances(t["loans"], t["loan_payment"]).select(
-        "loan_id", "amount_loan_received", "is_loan_closed")
-    assert _rows(got) == _rows(want)
-    # The log holds every payment, each in the bucket its loan hashes to, so a
-    # late batch reading only its late loans' buckets sees their whole history.
-    from pyspark.sql import functions as F
-
-    log_root = f"{root}/payments"
-    log = spark.read.schema(balances.PAYMENT_LOG).option("basePath", log_root).parquet(log_root)
-    assert log.count() == t["loan_payment"].count()
-    assert log.where(F.col("bucket") != balances.log_bucket()).count() == 0
-    pruned = log.where(F.col("bucket").isin([3]))
-    assert "PartitionFilters: [isnotnull(bucket" in pruned._jdf.queryExecution().executedPlan().toString()
-    # Segments plus the batches after them hold every payment exactly once.
-    whole = balances.payment_log(spark, root, 1 << 40)
-    key = ["loan_id", "amount_loan_payment", "ingest_seq"]
-    assert whole.count() == t["loan_payment"].count()
-    assert whole.select(*key).exceptAll(t["loan_payment"].select(*key)).count() == 0
-    segments = [d for d in os.listdir(root) if d == "payments_segments"]
-    assert bool(segments) == (compact_every == 2)
-
-
-def test_late_payment_reopens_the_order_question(spark):
-    from pyspark.sql import functions as F
-
-    from fixtures import small_bank
-
-    t = small_bank(spark)
-    pays = t["loan_payment"]
-    # Loan 103 (principal 500) gets +600 at seq 4 and -200 at seq 5; the -200 arrives first.
-    first = pays.where(F.col("ingest_seq") == 5)
-    second = pays.where(F.col("ingest_seq") != 5)
-    state0 = spark.createDataFrame([], balances.LOAN_STATE)
-    state1 = balances.merge_loan_batch(t["loans"], state0, first, history=lambda _late: first)
-    state2 = balances.merge_loan_batch(t["loans"], state1, second, history=lambda _late: pays)
-    got = {r.loan_id: (r.paid, r.closed) for r in state2.collect()}
-    assert got[103] == (400, True)
-    assert got[100] == (1005, True) and got[101] == (999, False)
-    with pytest.raises(ValueError):
-        balances.merge_loan_batch(t["loans"], state1, second)
+    assert _rows(run()) == _rows(accounts.loan_balances(t["loans"], t["loan_payment"]), columns)
+
+
+def test_late_payment_reopens_a_loan_and_touches_only_its_range(spark, workdir):
+    from fixtures import small_bank, ts
+
+    src, root = f"{workdir}/payments", f"{workdir}/loans"
+    t = small_bank(spark, loans=[(1, 1, ts(1), 100, 30, 0.1, 0, False), (2, 1, ts(1), 100, 30, 0.1, 0, False)])
+
+    def arrive(*payments):
+        spark.createDataFrame(payments, t["loan_payment"].schema).coalesce(1).write.mode("append").parquet(src)
+        return {r["loan_id"]: tuple(r)[1:] for r in balances.run_loan_balances(spark, t["loans"], src, root).collect()}
+
+    assert arrive((1, 100, ts(6), 5), (2, 40, ts(6), 6), (None, 7, ts(6), 7)) == {1: (100, True), 2: (40, False)}
+    # Inserted before the payment that closed the loan, so that one no longer reaches the principal.
+    assert arrive((1, -50, ts(6), 4)) == {1: (50, False), 2: (40, False)}
+    changed = spark.read.parquet(f"{root}/ranges").where("batch_id = 1").collect()
+    assert [(r["loan_id"], r["chunk_total"], r["chunk_best"]) for r in changed] == [(1, 50, 50)]
 
 
 def test_deposit_stream_matches_batch_across_restart(spark, data_root, workdir):
