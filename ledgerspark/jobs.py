@@ -477,60 +477,61 @@ def load_bank_tables(spark: SparkSession, tables_dir: str, root: str | None = No
 
 
 # Streaming -------------------------------------------------------------------
+# With the ``root`` of an earlier run a stream goes on from there.
 
-def stream_split_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_split_transfers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Post staged transfers as a stream, dropping copies that arrive later; returns the transfers."""
     from ledgerspark.streaming import posting
-    root = new_work_dir(spark, "stream-posting")
+    root = root or new_work_dir(spark, "stream-posting")
     posting.run_split_transfers(spark, table_path(tables_dir, "transaction_extended"), root)
     return spark.read.parquet(f"{root}/transactions").select(*TRANSFER_COLUMNS)
 
 
-def stream_loan_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_loan_balances(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep loan balances current as payments stream in, in any arrival order."""
     from ledgerspark.streaming import balances
-    root = new_work_dir(spark, "stream-loans")
+    root = root or new_work_dir(spark, "stream-loans")
     t = _t(spark, tables_dir)
     return balances.run_loan_balances(spark, t["loans"], table_path(tables_dir, "loan_payment"), root)
 
 
-def stream_deposit_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_deposit_balances(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep deposit amounts current as top-ups stream in."""
     from ledgerspark.streaming import balances
-    root = new_work_dir(spark, "stream-deposits")
+    root = root or new_work_dir(spark, "stream-deposits")
     t = _t(spark, tables_dir)
     return balances.run_deposit_balances(
         spark, t["deposits"], table_path(tables_dir, "deposit_replenishment"), root)
 
 
-def stream_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_settlements(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep transfer settlement current as receipts stream in on both channels."""
     from ledgerspark.streaming import settlements
-    root = new_work_dir(spark, "stream-settlements")
+    root = root or new_work_dir(spark, "stream-settlements")
     t = _t(spark, tables_dir)
     return settlements.run_settlements(
         spark, t["transaction_extended"], table_path(tables_dir, "p2p_trans"),
         table_path(tables_dir, "p2b_trans"), root)
 
 
-def stream_analytic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_analytic_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the analytic table per micro-batch of new transfers, tracking progress in a checkpoint."""
     from ledgerspark.streaming import analytic_load
-    root = new_work_dir(spark, "stream-analytic")
+    root = root or new_work_dir(spark, "stream-analytic")
     return analytic_load.run_analytic_load(spark, tables_dir, root)
 
 
-def stream_client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_client_profile(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep each client's current profile as history rows stream in."""
     from ledgerspark.streaming import profile
-    root = new_work_dir(spark, "stream-profile")
+    root = root or new_work_dir(spark, "stream-profile")
     return profile.run_client_profile(spark, tables_dir, root)
 
 
-def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_status_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Running per-channel counts over analytic rows arriving as files."""
     from ledgerspark.streaming import analytic_load
-    root = new_work_dir(spark, "stream-status")
+    root = root or new_work_dir(spark, "stream-status")
     return analytic_load.run_status_counts(spark, tables_dir, root)
 
 

@@ -36,20 +36,24 @@ from ledgerspark.session import shuffle_partitions
 HISTORY_ORDER = ("client_cards", "client_personalinfo", "client_identify_document", "client_address")
 
 
-def client_profile(t: Mapping[str, DataFrame], clients: DataFrame | None = None) -> DataFrame:
+def client_profile(t: Mapping[str, DataFrame], clients: DataFrame | None = None,
+                   current: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One current profile row per client (every client kept; missing parts NULL).
 
     ``clients`` optionally restricts the profile to some client ids (a frame
     with a ``client_id`` column); the restriction is applied to every input
     before its latest-row pick, so an incremental load ranks only the
-    histories of clients it needs.
+    histories of clients it needs. ``current`` has the current row per client
+    of each history where these are kept up to date elsewhere; then no history
+    is read at all.
     """
     def restrict(df: DataFrame) -> DataFrame:
         return df if clients is None else df.join(clients, "client_id", "left_semi")
 
     profile = restrict(t["bank_clients"])
     for table in HISTORY_ORDER:
-        profile = profile.join(latest_history(restrict(t[table]), table), "client_id", "left")
+        newest = restrict(current[table]) if current else latest_history(restrict(t[table]), table)
+        profile = profile.join(newest, "client_id", "left")
     profile = (profile.join(latest_deposit(restrict(t["deposits"]), t["deposit_replenishment"]), "client_id", "left")
                .join(latest_loan(restrict(t["loans"]), t["loan_payment"]), "client_id", "left"))
     return profile.select("client_id", *PROFILE_COLUMNS)
@@ -75,13 +79,15 @@ def settled_wide_transfers(spark: SparkSession, t: Mapping[str, DataFrame],
 def analytic_table(spark: SparkSession, t: Mapping[str, DataFrame], last_id: int = -1,
                    upto: int | None = None, hot_share: float | None = None,
                    hot_min_rows: int = DEFAULT_MIN_ROWS,
-                   restrict_clients: bool | None = None) -> DataFrame:
+                   restrict_clients: bool | None = None,
+                   current: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The 58-column analytic rows of all transfers with an id above ``last_id``.
 
     ``upto`` optionally caps the id window from above (one round of a catch-up).
     ``restrict_clients`` ranks only the histories of the batch's clients; by
     default it is on for partial loads (a mark or an upper bound) and off for
-    a full load, which needs nearly every client anyway.
+    a full load, which needs nearly every client anyway. ``current`` is passed
+    on to :func:`client_profile`.
     """
     wide = settled_wide_transfers(spark, t, last_id, upto)
     batch = id_window(t["transaction_extended"], last_id, upto)
@@ -90,7 +96,7 @@ def analytic_table(spark: SparkSession, t: Mapping[str, DataFrame], last_id: int
         restrict_clients = last_id >= 0 or upto is not None
     if restrict_clients:
         clients = batch.select("client_id").distinct()
-    profile = client_profile(t, clients)
+    profile = client_profile(t, clients, current)
     hot = hot_keys(batch, "client_id", shuffle_partitions(spark), hot_share, hot_min_rows)
     joined = salted_left_join(wide, profile, "client_id", hot,
                               spread_cols=(TID, *P2P_DETAIL, *P2B_DETAIL))

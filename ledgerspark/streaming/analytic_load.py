@@ -2,8 +2,10 @@
 
 The transfer stream is deduplicated on ``transaction_id`` (state across
 batches), and each micro-batch of new transfers is built into analytic rows
-with the dimension tables opened afresh, so every batch sees the client
-attributes, receipts, loans and deposits current at that time. Progress is
+with the client attributes, receipts, loans and deposits current at that time.
+The clients' current attributes are kept in a table of their own: a micro-batch
+first takes in the history rows that have arrived since the last one, then
+looks its clients up there, so no history is read or ranked twice. Progress is
 the stream's checkpoint, not an id mark, so a transfer with a lower id that
 arrives late is still loaded. The rows of batch ``n`` go to
 ``analytic_table/batch_id=n`` and its ledger row to ``analytic_runs/batch_id=n``
@@ -18,11 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.labels import label_status
-from ledgerspark.plans.analytic import analytic_table
+from ledgerspark.plans.analytic import HISTORY_ORDER, analytic_table
 from ledgerspark.plans.load import now_whole_seconds, write_batch
 from ledgerspark.schemas import ANALYTIC_COLUMNS, LEDGER_SCHEMA, SCHEMAS
+from ledgerspark.sources.io import list_dirs
 from ledgerspark.sources.tables import open_tables, table_path
 from ledgerspark.streaming.common import batch_dir, compacted_updates, read_stream, run_to_end, start
+from ledgerspark.streaming.profile import current_history, drain_histories
+
+#: Batches of changed client attributes that are read side by side before they are merged into one table.
+COMPACT_EVERY = 20
 
 
 def analytic_load_stream(spark: SparkSession, tables_dir: str, root: str,
@@ -40,7 +47,9 @@ def analytic_load_stream(spark: SparkSession, tables_dir: str, root: str,
             # Only the batch's receipts are summarised; a small batch is broadcast, so no others are shuffled.
             t = t.with_tables(transaction_extended=batch, **{
                 name: t[name].join(ids, "transaction_id", "left_semi") for name in ("p2p_trans", "p2b_trans")})
-            rows = analytic_table(spark, t, restrict_clients=True)
+            drain_histories(spark, tables_dir, f"{root}/profile")
+            current = {table: current_history(spark, f"{root}/profile", table, COMPACT_EVERY) for table in HISTORY_ORDER}
+            rows = analytic_table(spark, t, restrict_clients=True, current=current)
             written, last = write_batch_at(rows, batch_dir(root, "analytic_table", batch_id))
             if written:
                 ledger_row = spark.createDataFrame([(last, now_whole_seconds(), written)], LEDGER_SCHEMA)
@@ -62,6 +71,8 @@ def run_analytic_load(spark: SparkSession, tables_dir: str, root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the staged transfers into the analytic table and return all rows loaded."""
     run_to_end(analytic_load_stream(spark, tables_dir, root, True, max_files_per_trigger))
+    if not list_dirs(spark, f"{root}/analytic_table"):  # nothing has arrived yet
+        return analytic_table(spark, open_tables(spark, tables_dir)).where("false")
     return spark.read.parquet(f"{root}/analytic_table").select(*ANALYTIC_COLUMNS)
 
 

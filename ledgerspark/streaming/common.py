@@ -75,7 +75,8 @@ def newest_per_key(df: DataFrame, key: str | Sequence[str], order: tuple[str, ..
 
 
 def compacted_updates(spark: SparkSession, root: str, name: str, key: str | Sequence[str],
-                      order: tuple[str, ...] = ("batch_id",), empty: str | T.StructType | None = None) -> DataFrame:
+                      order: tuple[str, ...] = ("batch_id",), empty: str | T.StructType | None = None,
+                      every: int = 1) -> DataFrame:
     """The newest row per key over all update batches ``<root>/<name>/batch_id=<n>``.
 
     Keeping the newest row is associative, so the result is also written as a
@@ -85,7 +86,8 @@ def compacted_updates(spark: SparkSession, root: str, name: str, key: str | Sequ
     updates rather than every update ever written. Call it once the stream has
     stopped, so no batch at or below ``m`` can be written again. Before the
     first event there are no updates: the result then has the columns ``empty``
-    and no rows.
+    and no rows. With fewer than ``every`` new batches the rows are only read
+    together, and the compacted table stays as it is.
     """
     base = root.rstrip("/")
     done = latest_batch_before(spark, base, f"{name}_compact", 1 << 62, prefix="upto=")
@@ -105,6 +107,8 @@ def compacted_updates(spark: SparkSession, root: str, name: str, key: str | Sequ
     if len(parts) == 1 and done is not None:
         return parts[0]
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if newest - (-1 if done is None else done) < every:
+        return newest_per_key(rows, key, order)
     target = f"{base}/{name}_compact/upto={newest}"
     newest_per_key(rows, key, order).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -42,11 +42,20 @@ def history_stream(spark: SparkSession, path: str, table: str, root: str,
                  available_now=available_now)
 
 
-def current_history(spark: SparkSession, root: str, table: str) -> DataFrame:
+def drain_histories(spark: SparkSession, tables_dir: str, root: str, max_files_per_trigger: int | None = None) -> None:
+    """Take in the history rows that have arrived since the last call, all four tables at once."""
+    queries = [history_stream(spark, table_path(tables_dir, table), table, root, True,
+                              max_files_per_trigger) for table in HISTORY_ORDER]
+    for q in queries:
+        run_to_end(q)
+
+
+def current_history(spark: SparkSession, root: str, table: str, every: int = 1) -> DataFrame:
+    """The current row of each client, with its date added; compacted once there are ``every`` new batches."""
     date_col, attrs = HISTORIES[table]
     best = compacted_updates(spark, root, table, "client_id", order=(date_col, "ingest_seq"),
-                             empty=SCHEMAS[table])
-    return best.select("client_id", *attrs)
+                             empty=SCHEMAS[table], every=every)
+    return best.select("client_id", *attrs, date_col)
 
 
 def current_profile(spark: SparkSession, clients: DataFrame, root: str) -> DataFrame:
@@ -59,10 +68,7 @@ def current_profile(spark: SparkSession, clients: DataFrame, root: str) -> DataF
 def run_client_profile(spark: SparkSession, tables_dir: str, root: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the four history folders, write the current profile and return it."""
-    queries = [history_stream(spark, table_path(tables_dir, table), table, root, True,
-                              max_files_per_trigger) for table in HISTORY_ORDER]
-    for q in queries:
-        run_to_end(q)
+    drain_histories(spark, tables_dir, root, max_files_per_trigger)
     snapshot = f"{root}/snapshot"
     clients = open_tables(spark, tables_dir)["bank_clients"]
     current_profile(spark, clients, root).write.mode("overwrite").parquet(snapshot)

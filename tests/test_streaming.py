@@ -216,3 +216,21 @@ def test_compacted_updates_read_only_batches_after_the_last_compaction(spark, wo
     # Nothing new: the compacted table is returned as it is.
     again = compacted_updates(spark, root, "totals", "deposit_id")
     assert sorted(map(tuple, again.select("deposit_id", "total").collect())) == [(1, 15), (2, 26), (3, 30)]
+
+
+def test_analytic_stream_looks_up_attributes_that_changed_between_batches(spark, workdir):
+    from fixtures import small_bank, small_bank_rows, ts, write_tables
+
+    rows = small_bank_rows()
+    early, late = rows["transaction_extended"][:2], rows["transaction_extended"][2:]
+    tables, root = write_tables(spark, rows | {"transaction_extended": early}, f"{workdir}/tables"), f"{workdir}/stream"
+    analytic_load.run_analytic_load(spark, tables, root)
+    moved = [(2, "Bobby", "Ray", None, None, ts(20), 5), (2, "Old", "Ray", None, None, ts(1), 6)]
+    schema = open_tables(spark, tables)["client_personalinfo"].schema
+    spark.createDataFrame(moved, schema).write.mode("append").parquet(f"{tables}/client_personalinfo.parquet")
+    staged = open_tables(spark, tables)["transaction_extended"].schema
+    spark.createDataFrame(late, staged).write.mode("append").parquet(f"{tables}/transaction_extended.parquet")
+    got = analytic_load.run_analytic_load(spark, tables, root)
+    want = small_bank(spark, client_personalinfo=rows["client_personalinfo"] + moved)
+    assert _rows(got) == _rows(analytic.analytic_table(spark, want))
+    assert {r["client_name"] for r in got.where("client_id = 2").collect()} == {"Bobby"}
