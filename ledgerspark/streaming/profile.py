@@ -1,10 +1,10 @@
 """Each client's current profile kept up to date as history rows stream in.
 
-Each history stream is reduced per client by a stateful
-``max_by(attributes, (date added, ingest_seq))`` in update mode, so a late row
-with an older date never replaces a newer one, whatever the arrival order.
-Every micro-batch writes the changed current rows; the profile is the clients
-joined to the newest current row of each history.
+Every micro-batch of a history writes the newest of its rows per client, by date
+added and ``ingest_seq``. The newest of these again is the current row, so a
+late row with an older date never replaces a newer one, whatever the arrival
+order, and the stream needs no state. The profile is the clients joined to the
+current row of each history.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerspark.plans.analytic import HISTORY_ORDER
 from ledgerspark.schemas import HISTORIES, SCHEMAS
 from ledgerspark.sources.tables import open_tables, table_path
-from ledgerspark.streaming.common import batch_dir, compacted_updates, read_stream, run_to_end, start
+from ledgerspark.streaming.common import batch_dir, compacted_updates, newest_per_key, read_stream, run_to_end, start
 
 STREAM_PROFILE_COLUMNS = (
     "client_id", "phone", "date_created",
@@ -30,16 +30,12 @@ def history_stream(spark: SparkSession, path: str, table: str, root: str,
                    available_now: bool = True, max_files_per_trigger: int | None = None):
     date_col, attrs = HISTORIES[table]
     stream = read_stream(spark, path, SCHEMAS[table], max_files_per_trigger)
-    current = stream.groupBy("client_id").agg(
-        F.max_by(F.struct(*attrs, date_col, "ingest_seq"),
-                 F.struct(date_col, "ingest_seq")).alias("row"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.select("client_id", "row.*").write.mode("overwrite").parquet(
-            batch_dir(root, table, batch_id))
+        newest_per_key(batch.select("client_id", *attrs, date_col, "ingest_seq"), "client_id", (date_col, "ingest_seq")).write.mode(
+            "overwrite").parquet(batch_dir(root, table, batch_id))
 
-    return start(current, f"{root}/_checkpoint_{table}", each, output_mode="update",
-                 available_now=available_now)
+    return start(stream, f"{root}/_checkpoint_{table}", each, available_now=available_now)
 
 
 def drain_histories(spark: SparkSession, tables_dir: str, root: str, max_files_per_trigger: int | None = None) -> None:
