@@ -50,16 +50,12 @@ def in_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFram
     return docs.select("doc_id", "text", F.pmod(F.xxhash64(key), F.lit(chunks)).cast("int").alias("chunk")), chunks
 
 
-def runs(chunk: int, chunks: int, kind: int, keys: np.ndarray, values: np.ndarray, totals: bool = False) -> pa.Table:
-    """One run per bucket in which the chunk's sorted distinct keys lie.
-
-    With ``totals`` the other buckets get an empty run each, so that their
-    number of keys is answered as well.
-    """
+def runs(chunk: int, chunks: int, kind: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One run per bucket in which the chunk's sorted distinct keys lie."""
     width = (1 << 64) // chunks + 1
     ends = np.searchsorted(keys, np.arange(1, chunks, dtype=np.uint64) * np.uint64(width)) if chunks > 1 else []
     bounds = [0, *map(int, ends), len(keys)]
-    rows = [(i, a, b) for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if totals or a < b]
+    rows = [(i, a, b) for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if a < b]
     return pa.table([
         pa.array([i for i, _, _ in rows], pa.int32()),
         pa.array([kind] * len(rows), pa.int32()), pa.array([chunk] * len(rows), pa.int32()),
@@ -103,10 +99,7 @@ def answers(published: DataFrame, kinds: dict[int, tuple[type, Callable]]) -> Da
 
 
 def answer(table: pa.Table, kind: int, dtype: type) -> tuple[np.ndarray, int]:
-    """What a chunk was answered, in the order of its sorted keys; and how many keys of all chunks have a value above 0.
-
-    The second number is whole only if the runs were made with ``totals``.
-    """
+    """What a chunk was answered, in the order of its sorted keys; and how many keys in the buckets it asked have a value above 0."""
     rows = sorted((b, d, v) for b, k, d, v in zip(*(table.column(c).to_pylist() for c in ("bucket", "kind", "distinct", "values")),
                                                   strict=True) if k == kind)
     parts = [unpack(v, dtype) for _, _, v in rows]

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,11 @@ WORDS, PAIRS = 0, 1
 RANGES = 40
 #: The weights are tuned on odds rounded to a sixteenth of a power of two.
 STEPS = 16
+_VOCABULARY = pa.list_(pa.struct([("bucket", pa.int32()), ("distinct", pa.int64())]))
 _END = np.uint64(0x5851F42D4C957F2D)
+#: A chunk's counts fit 32 bits; their sums over all chunks need not.
 _COUNTS = np.dtype([("all", "<u4"), ("tuning", "<u4")])
+_SUMS = np.dtype([("all", "<u8"), ("tuning", "<u8")])
 
 
 def fold(doc_id: int | None) -> int:
@@ -67,31 +71,29 @@ class _Chunk:
 
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    total = np.empty(len(starts), _COUNTS)
-    for part in _COUNTS.names:
-        total[part] = np.add.reduceat(values[part], starts)
+    total = np.empty(len(starts), _SUMS)
+    for part in _SUMS.names:
+        total[part] = np.add.reduceat(values[part], starts, dtype=np.uint64)
     return total
 
 
 def token_counts(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> DataFrame:
     """Per row: doc_id and, packed by token, how often the word and the pair that it ends were counted.
 
-    ``vocabulary`` is the number of distinct counted tokens. Tuning documents
-    also carry the counts that come from tuning documents.
+    Tuning documents also carry the counts that come from tuning documents. One
+    row of each chunk has in ``vocabulary`` the number of distinct counted words
+    of every bucket that the chunk has words in.
     """
     chunked, n = exchange.in_chunks(docs, chunk_bytes)
 
     def publish(key: tuple, table: pa.Table) -> pa.Table:
         chunk = _Chunk(table)
-        return pa.concat_tables([exchange.runs(key[0].as_py(), n, kind, *chunk.counts(kind), totals=True) for kind in (WORDS, PAIRS)])
+        return pa.concat_tables([exchange.runs(key[0].as_py(), n, kind, *chunk.counts(kind)) for kind in (WORDS, PAIRS)])
 
     def look_up(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         chunk = _Chunk(table)
-        per_token, vocabulary = [], 0
-        for kind in (WORDS, PAIRS):
-            counts, distinct = exchange.answer(known, kind, _COUNTS)
-            per_token.append(counts[chunk.keys(kind)[1]])
-            vocabulary = distinct if kind == WORDS else vocabulary
+        per_token = [exchange.answer(known, kind, _SUMS)[0][chunk.keys(kind)[1]] for kind in (WORDS, PAIRS)]
+        words = known.filter(pc.equal(known.column("kind"), WORDS)).select(["bucket", "distinct"]).to_pylist()
         ends = np.cumsum(chunk.sizes)
         columns: dict[str, list] = {"words": [], "pairs": [], "tuning_words": [], "tuning_pairs": []}
         for own_fold, size, end in zip(chunk.folds, chunk.sizes, ends, strict=True):
@@ -101,13 +103,13 @@ def token_counts(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> Da
                 columns[f"tuning_{name}"].append(exchange.pack(own["tuning"].copy()) if own_fold == TUNING else None)
         return pa.table({"doc_id": table.column("doc_id"), "fold": pa.array(chunk.folds, pa.int32()),
                          "n_tokens": pa.array(chunk.sizes, pa.int64()),
-                         "vocabulary": pa.array([vocabulary] * len(table), pa.int64()),
+                         "vocabulary": pa.array([words] + [None] * (len(table) - 1), _VOCABULARY),
                          **{name: pa.array(values, pa.binary()) for name, values in columns.items()}})
 
     groups = chunked.groupBy("chunk")
     known = exchange.answers(groups.applyInArrow(publish, exchange.RUNS), {WORDS: (_COUNTS, _sums), PAIRS: (_COUNTS, _sums)})
     return groups.cogroup(known.groupBy("chunk")).applyInArrow(
-        look_up, "doc_id long, fold int, n_tokens long, vocabulary long, words binary, pairs binary, "
+        look_up, "doc_id long, fold int, n_tokens long, vocabulary array<struct<bucket int, distinct long>>, words binary, pairs binary, "
                  "tuning_words binary, tuning_pairs binary")
 
 
@@ -131,7 +133,7 @@ def tuning_events(counts: DataFrame, tokens: int, ends: int, vocabulary: int) ->
         for batch in batches:
             found = []
             for packed in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
-                words, pairs, own_words, own_pairs = (exchange.unpack(p, np.uint32).astype(np.int64) for p in packed)
+                words, pairs, own_words, own_pairs = (exchange.unpack(p, np.uint64).astype(np.int64) for p in packed)
                 words, pairs = words - own_words, pairs - own_pairs
                 context = _context(words, ends)
                 with np.errstate(divide="ignore"):
@@ -190,9 +192,9 @@ def score_texts(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> Dat
     counted = [f for f in range(FOLDS) if f != HELD_OUT]
     rest = [f for f in counted if f != TUNING]
     one = counts.withColumn("one", F.lit(1)).agg(
-        total("n_tokens", *counted), total("one", *counted), total("n_tokens", *rest), total("one", *rest),
-        F.coalesce(F.max("vocabulary"), F.lit(0))).first()
-    tokens, ends, rest_tokens, rest_ends, vocabulary = one
+        total("n_tokens", *counted), total("one", *counted), total("n_tokens", *rest), total("one", *rest)).first()
+    tokens, ends, rest_tokens, rest_ends = one
+    vocabulary = counts.select(F.inline("vocabulary")).distinct().agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     events = tuning_events(counts, rest_tokens, rest_ends, vocabulary).toPandas().to_numpy(np.int64)
     weights = learn_weights(events.reshape(-1, 4))
 
@@ -200,7 +202,7 @@ def score_texts(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> Dat
         for batch in batches:
             known, base, scores = [], [], []
             for packed in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
-                words, pairs = (exchange.unpack(p, np.uint32).astype(np.float64) for p in packed)
+                words, pairs = (exchange.unpack(p, np.uint64).astype(np.float64) for p in packed)
                 context = _context(words, ends)
                 weight = weights[_range(context)]
                 chance = (weight[:, 0] * pairs / np.maximum(context, 1) + weight[:, 1] * words / max(tokens, 1)

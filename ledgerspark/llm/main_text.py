@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,23 +25,28 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose content is never main text.
 LEFT_OUT = frozenset("aside button dialog footer form head menu nav select".split())
-#: Elements whose content isn't markup or isn't shown.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)",
-                     re.DOTALL | re.IGNORECASE)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""")
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: Elements inside a line whose content isn't shown as text.
+UNSEEN = frozenset("object svg template".split())
+#: Elements whose content isn't markup or isn't shown; only their own closing tag ends them.
+RAW = frozenset("iframe noscript script style textarea title".split())
+#: A comment, a declaration, or a tag with its name and attributes; as in browsers, one that isn't closed takes all that follows.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+"[^"]*+(?:"|\Z)|=\s*+'[^']*+(?:'|\Z)|=)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
+                  re.DOTALL)
+_NAMED = re.compile(r"""(?:^|[\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Class names, ids and roles of what isn't main text, as whole words between hyphens, underscores or spaces.
 _FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disclaimer|footer|masthead|menu|"
-    r"nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
-    re.IGNORECASE)
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
+    r"disclaimer|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promos?|promoted|promotions?|related|share|"
+    r"sharing|sidebar|signup|social|sponsors?|sponsored|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: A heading's names say what its section is about, not what it is for.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MAIN = r"(?i)<(article|main)[\s>/]"
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: So many words that a second page of the host has too are taken for its template.
 TEMPLATE_WORDS = 8
 
 
-def _first_ended(open_tags: list[tuple[str, bool, bool]], name: str, closing: bool) -> int:
+def _first_ended(open_tags: list[tuple[str, bool, bool]], opened: Counter, name: str, closing: bool) -> int:
     """The place of the first open element that a tag ends; their number if it ends none.
 
     A closing tag inside a block doesn't end what was opened around it, unless
@@ -48,7 +54,7 @@ def _first_ended(open_tags: list[tuple[str, bool, bool]], name: str, closing: bo
     item where the next one does.
     """
     first = len(open_tags)
-    if not closing and name not in BLOCKS:
+    if not (opened[name] if closing else name in BLOCKS and (opened["p"] or name == "li" and opened["li"])):
         return first
     for place in range(len(open_tags) - 1, -1, -1):
         own = open_tags[place][0]
@@ -64,10 +70,10 @@ def _first_ended(open_tags: list[tuple[str, bool, bool]], name: str, closing: bo
 
 def blocks(page: str, main_only: bool) -> list[str]:
     """The page's blocks of text in order, white space made single, references decoded, furniture left out."""
-    page = _HIDDEN.sub(" ", page)
     out: list[str] = []
     own: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, inside furniture, inside the main element
+    opened: Counter = Counter()  # how many of each name
     left_out, inside, at = False, not main_only, 0
 
     def close_block() -> None:
@@ -76,30 +82,37 @@ def blocks(page: str, main_only: bool) -> list[str]:
             out.append(text)
         own.clear()
 
-    for tag in _TAG.finditer(page):
+    while tag := _TAG.search(page, at):
         if inside and not left_out:
             own.append(page[at:tag.start()])
         at = tag.end()
         name = (tag[2] or "").lower()
+        if name in RAW and not tag[1]:
+            end_tag = re.compile(rf"</{name}(?=[\s/>]|\Z)", re.IGNORECASE).search(page, at)
+            at = end_tag.start() if end_tag else len(page)
+            own.append(" ")
+            continue
         if name in BLOCKS or name in LEFT_OUT:
             close_block()
         elif name == "br":
             own.append(" ")
         if not name or name in _VOID:
             continue
-        end = _first_ended(open_tags, name, bool(tag[1]))
+        end = _first_ended(open_tags, opened, name, bool(tag[1]))
         if end < len(open_tags):
+            opened.subtract(own_name for own_name, *_ in open_tags[end:])
             del open_tags[end:]
             left_out, inside = open_tags[-1][1:] if open_tags else (False, not main_only)
         if tag[1]:
             continue
         if not tag[3].endswith("/"):
-            names = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[3])) if tag[3] else ""
+            names = " ".join(a or b or c for _, a, b, c in _NAMED.findall(tag[3])) if tag[3] and name not in HEADINGS else ""
             is_main = name in ("article", "main")
-            left_out = left_out or name in LEFT_OUT or name == "header" and not inside or bool(
+            left_out = left_out or name in LEFT_OUT or name in UNSEEN or name == "header" and not inside or bool(
                 names and not is_main and _FURNITURE.search(names))
             inside = inside or is_main
             open_tags.append((name, left_out, inside))
+            opened[name] += 1
     if inside and not left_out:
         own.append(page[at:])
     close_block()

@@ -7,7 +7,6 @@ def test_there_are_never_more_runs_than_keys():
     keys = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 5, dtype=np.uint64))
     values = np.ones(5, np.uint8)
     assert len(exchange.runs(0, 1000, 0, keys, values)) == 5
-    assert len(exchange.runs(0, 1000, 0, keys, values, totals=True)) == 1000
     assert len(exchange.runs(0, 1000, 0, keys[:0], values[:0])) == 0
 
 

@@ -56,3 +56,27 @@ def test_empty_and_untrained_tables(spark):
     held = [i for i in range(100) if not training(i)][:2]
     got = lm.score_texts(docs.where(docs["doc_id"].isin(held))).collect()
     assert [(r["n_known"], r["train_tokens"]) for r in got] == [(0, 0)] * 2
+
+
+def test_scores_equal_a_plain_mixture_of_relative_frequencies(spark, monkeypatch):
+    weights = np.random.default_rng(3).dirichlet((2, 2, 2), lm.RANGES)
+    monkeypatch.setattr(lm, "learn_weights", lambda events: weights)
+    rows = [(i, t) for i, t in corpus() if i is not None and i < 703]
+    tokens = {i: (t or "").lower().split() + [None] for i, t in rows if i != 702}
+    words = Counter(w for i, ws in tokens.items() if training(i) for w in ws)
+    pairs = Counter(p for i, ws in tokens.items() if training(i) for p in zip([None] + ws, ws))
+    total = sum(words.values())
+
+    def chance(before, word):
+        by_pair, by_word, even = weights[words[before].bit_length()]
+        return by_pair * pairs[before, word] / max(words[before], 1) + by_word * words[word] / total + even / (len(words) + 1)
+
+    docs = spark.createDataFrame([(i, t) for i, t in rows if i != 702], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in lm.score_texts(docs, chunk_bytes=5_000).collect()}
+    for i, ws in tokens.items():
+        assert math.isclose(got[i], sum(math.log10(chance(a, b)) for a, b in zip([None] + ws, ws)), rel_tol=1e-9)
+
+
+def test_sums_exceed_32_bits():
+    counts = np.full(5, 2 ** 32 - 1, lm._COUNTS)
+    assert lm._sums(counts, np.array([0, 3]))["all"].tolist() == [3 * (2 ** 32 - 1), 2 * (2 ** 32 - 1)]

@@ -1,3 +1,5 @@
+import time
+
 from ledgerspark.llm.main_text import blocks, main_text
 
 # Made-up pages.
@@ -31,6 +33,22 @@ def test_text_after_furniture_inside_an_article_stays():
     assert blocks("<span><article><p>One</span> two</article></span>", True) == ["One two"]
 
 
+def test_names_that_only_look_like_furniture_and_broken_tags():
+    article = lambda content: blocks(f"<article>{content}</article>", True)
+    assert article('<h2 id="related-work">A</h2><h2 id="social-impact" class="share">B</h2><p class="navy">C<p class="promontory">D') == ["A", "B", "C", "D"]
+    assert article('<p>One <svg class="icon"/>two <svg viewBox="0"><text>no</text></svg>three</p><p>Four</p>') == ["One two three", "Four"]
+    assert article('<p><a href="x"">Link</a> and <b class=\'a"b\'>bold</b> 1 < 2 <3</p>') == ["Link and bold 1 < 2 <3"]
+    assert article('<p>a<script src="x"/>no</script>b<style>p > a {}</style></p>') == ["a b"]
+    assert article('<p data-id="share">kept<div class="share-buttons">gone</div>') == ["kept"]
+
+
+def test_a_page_of_broken_tags_takes_time_in_proportion():
+    started = time.perf_counter()
+    for piece in ('<b "', "<b ", "<b>", "<b></i>", "<b x='", "<p><b>", "<!--", "<a =\"", "<b><p></p>"):
+        blocks("<main>Text" + piece * (1_000_000 // len(piece)), True)
+    assert time.perf_counter() - started < 60
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     article = "a long enough article that two addresses of the same host both show in full"
     other = "quite another text that only this page of the host has to show to its readers"
