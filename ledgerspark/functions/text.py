@@ -29,10 +29,6 @@ def drop_first_char(c: Column) -> Column:
     return F.substring(c, 2, 1 << 30)
 
 
-def join_parts(*parts: Column) -> Column:
-    return F.concat_ws(", ", *parts)
-
-
 # Shaping rules per column name: apostrophes removed, then cut to a length;
 # holder names and passport serials upper-cased.
 TEXT_RULES: dict[str, tuple[str, ...]] = {

@@ -29,8 +29,3 @@ def shift_seconds(ts: Column, seconds: int) -> Column:
 def normalize_times(df: DataFrame, ts: str, offset_seconds: int = 0) -> DataFrame:
     """Shift ``ts`` by a number of seconds and cut it to whole seconds."""
     return df.withColumn(ts, whole_seconds(shift_seconds(F.col(ts), offset_seconds)))
-
-
-def format_seconds(ts: Column) -> Column:
-    """Text form with whole seconds, as the bank writes event times."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")

@@ -131,8 +131,7 @@ def newest_transfers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     """The k distinct transfers with the highest ids."""
     t = _t(spark, tables_dir)
     staged = t["transaction_extended"]
-    # Ids alone are shuffled to find the newest; whole rows only of those.
-    newest = reports.newest_transfers(staged.select("transaction_id").distinct(), k)
+    newest = reports.newest_ids(staged, k)
     return reports.newest_transfers(
         transfers.distinct_transfers(staged.join(newest, "transaction_id", "left_semi")), k)
 

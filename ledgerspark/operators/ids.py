@@ -4,7 +4,7 @@ A window without ``partitionBy`` sends every row to one task. Instead the
 rows are range-partitioned on the order, sorted inside each partition, and
 numbered by partition offset plus position: the per-partition counts are one
 small aggregate (one row per partition) and the offsets are a running sum of
-those counts. The position comes from ``monotonically_increasing_id``, which
+those counts, joined back by partition. The position comes from ``monotonically_increasing_id``, which
 encodes (partition, position) exactly. The number a row gets is its rank in
 the total order, whatever the input partitioning.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.session import checkpoint_root, shuffle_partitions
@@ -35,16 +35,11 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], start: int = 0,
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33))
               .checkpoint(eager=True))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, running = {}, start
-    for row in sorted(counts, key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = running
-        running += row["n"]
-    if not offsets:
-        return ranged.drop("_pid", "_pos").withColumn(out, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    return (ranged.withColumn(out, F.element_at(offset_map, F.col("_pid")) + F.col("_pos"))
-            .drop("_pid", "_pos"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # over one row per partition
+    offsets = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_pid", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + F.lit(start)).alias("_offset"))
+    return (ranged.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_offset") + F.col("_pos"))
+            .drop("_pid", "_pos", "_offset"))
 
 
 def assign_surrogate_ids(batch: DataFrame, after: int = 0, order: Sequence[str] | None = None,

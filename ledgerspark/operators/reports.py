@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.labels import label_status
 from ledgerspark.functions.times import hour_bucket
-from ledgerspark.schemas import LEDGER_SCHEMA, RAW_TABLES
+from ledgerspark.schemas import RAW_TABLES
 
 
 def _rows(weight: str | None) -> Column:
@@ -74,7 +74,18 @@ def newest_transfers(rows: DataFrame, k: int = 5, tiebreak: tuple[str, ...] = ()
     make the pick deterministic there.
     """
     order = [F.col("transaction_id").desc(), *[F.col(c).desc_nulls_last() for c in tiebreak]]
-    return rows.orderBy(*order).limit(k)
+    return sort_rows(rows, *order).limit(k)
+
+
+def newest_ids(rows: DataFrame, k: int, buckets: int = 16) -> DataFrame:
+    """The k largest distinct transaction ids.
+
+    Ranked within buckets of ids, each task keeps only its k best of every
+    bucket before anything is shuffled, however often an id repeats.
+    """
+    ids = Window.partitionBy(F.pmod(F.xxhash64("transaction_id"), F.lit(buckets))).orderBy(F.col("transaction_id").desc())
+    best = rows.select("transaction_id").withColumn("place", F.dense_rank().over(ids)).where(F.col("place") <= k)
+    return newest_transfers(best.select("transaction_id").distinct(), k)
 
 
 def preview(df: DataFrame, n: int = 11) -> DataFrame:
@@ -82,13 +93,10 @@ def preview(df: DataFrame, n: int = 11) -> DataFrame:
     return df.limit(n)
 
 
-def sort_rows(df: DataFrame, by: str | list[str], ascending: bool | list[bool] = True) -> DataFrame:
-    """A full sort."""
-    return df.orderBy(by, ascending=ascending)
-
+def sort_rows(df: DataFrame, *by: str | Column) -> DataFrame:
+    """All rows in order; followed by a limit, Spark keeps only the first of each task."""
+    return df.orderBy(*by)
 
-def empty_ledger(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
 def high_water_marks(ledger: DataFrame, staged: DataFrame) -> DataFrame:

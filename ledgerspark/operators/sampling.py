@@ -11,10 +11,9 @@ from collections.abc import Mapping
 from decimal import Decimal
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.ids import dense_index
 
 # Keep probability by hour of the day (0-23), as the bank's sign-up traffic curve.
 HOUR_WEIGHTS: dict[int, float] = {
@@ -24,6 +23,8 @@ HOUR_WEIGHTS: dict[int, float] = {
 }
 
 _SCALE = float(16 ** 15)
+#: Rows per bucket that are ranked together.
+BUCKET_ROWS = 100_000
 
 
 def seeded_uniform(seed: int | str, key: Column) -> Column:
@@ -51,17 +52,25 @@ def sample_keys(spark: SparkSession, df: DataFrame, key: str, p: float, seed: in
                 order: list[str] | None = None) -> DataFrame:
     """Exactly floor(n x p) values of ``key`` drawn with replacement, uniformly over rows.
 
-    Rows are given dense indexes 0..n-1 in a total order of their columns; draw
-    ``j`` picks index ``hash(seed, j) mod n``; the draws meet the rows in one
-    equi-join on the index, so no row list passes through the driver.
+    Rows are dealt into buckets by a hash of their columns, and ranked there in
+    a total order; the bucket's offset makes that a dense index 0..n-1, without
+    sorting the table as a whole. Draw ``j`` picks index ``hash(seed, j) mod n``;
+    the draws meet the rows in one equi-join on the index, so no row list
+    passes through the driver.
     """
     if not 0 <= p <= 1:
         raise ValueError("p must lie in [0, 1]")
     order = order or df.columns
-    indexed = dense_index(df.select(*order), order, out="_idx")
     n = df.count()
     k = math.floor(Decimal(str(p)) * n)
     if k == 0:
         return df.select(key).limit(0)
+    buckets = math.ceil(n / BUCKET_ROWS)
+    rows = df.select(*order, F.pmod(F.xxhash64(*order), F.lit(buckets)).alias("_bucket"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # over one row per bucket
+    offsets = rows.groupBy("_bucket").count().select(
+        "_bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
+    indexed = rows.withColumn("_place", place).join(offsets, "_bucket").withColumn("_idx", F.col("_offset") + F.col("_place"))
     draws = spark.range(k).select(seeded_draw(seed, F.col("id"), n).alias("_idx"))
     return draws.join(indexed.select("_idx", key), "_idx", "inner").select(key)

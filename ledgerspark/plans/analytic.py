@@ -30,7 +30,7 @@ from ledgerspark.operators.transfers import (
     P2B_DETAIL, P2P_DETAIL, TID, attach_receipts, attach_type, distinct_transfers,
     receipt_summary, settle, trans_type_lookup, transfers_after,
 )
-from ledgerspark.schemas import ANALYTIC_COLUMNS, HISTORIES, PROFILE_COLUMNS
+from ledgerspark.schemas import ANALYTIC_COLUMNS, PROFILE_COLUMNS
 from ledgerspark.session import shuffle_partitions
 
 HISTORY_ORDER = ("client_cards", "client_personalinfo", "client_identify_document", "client_address")
@@ -177,10 +177,3 @@ def analytic_view_with_keys(spark: SparkSession, t: Mapping[str, DataFrame], hot
                 for table, key in KEYED_JOINS]
     extra = [k for k in key_cols if k not in ANALYTIC_COLUMNS]
     return out.select(*ANALYTIC_COLUMNS, *extra)
-
-
-def latest_attributes(t: Mapping[str, DataFrame], table: str) -> DataFrame:
-    """Current row per client of one history table (convenience over :mod:`latest`)."""
-    if table not in HISTORIES:
-        raise KeyError(table)
-    return latest_history(t[table], table)

@@ -10,7 +10,6 @@ current row of each history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerspark.plans.analytic import HISTORY_ORDER
 from ledgerspark.schemas import HISTORIES, SCHEMAS

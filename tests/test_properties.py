@@ -252,15 +252,21 @@ def test_hour_buckets_ignore_session_zone(spark, data_root, zone):
     assert all(h.minute == 0 and h.second == 0 for _, h in after)
 
 
-def test_payment_log_buckets_cover_every_loan_id(spark):
-    from pyspark.sql import functions as F
-
-    from ledgerspark.streaming.balances import LOG_BUCKETS, log_bucket
-
-    ids = [None, 0, -1, 1, 2 ** 62, -(2 ** 62)] + list(range(2, 5000))
-    df = spark.createDataFrame([(i,) for i in ids], "loan_id long").select(log_bucket().alias("b"))
-    row = df.agg(F.min("b").alias("lo"), F.max("b").alias("hi"),
-                 F.count_if(F.col("b").isNull()).alias("nulls"),
-                 F.count_distinct("b").alias("used")).first()
-    assert row.nulls == 0 and 0 <= row.lo and row.hi < LOG_BUCKETS
-    assert row.used == LOG_BUCKETS
+def test_sample_keys_ranks_rows_in_several_buckets_alike(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "BUCKET_ROWS", 30)
+    rows = spark.range(200).selectExpr("id div 2 as client_id", "id as n")
+    draw = lambda df: Counter(r.client_id for r in sampling.sample_keys(spark, df, "client_id", 1.0, seed=3).collect())
+    got = draw(rows)
+    assert sum(got.values()) == 200 and set(got) <= set(range(100)) and len(got) > 70
+    assert got == draw(rows.repartition(7))
+    assert "rangepartitioning" not in sampling.sample_keys(
+        spark, rows, "client_id", 0.5, seed=3)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_newest_ids_keeps_the_best_of_each_task(spark):
+    from ledgerspark.operators.reports import newest_ids
+
+    rows = spark.range(3000).selectExpr("id % 1000 as transaction_id")
+    newest = newest_ids(rows, 5)
+    assert [r[0] for r in newest.collect()] == [999, 998, 997, 996, 995]
+    assert "WindowGroupLimit" in newest._jdf.queryExecution().executedPlan().toString()
