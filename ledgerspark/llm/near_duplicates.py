@@ -3,8 +3,8 @@
 One permutation of a text's shingles gives two values of its signature, the
 smallest and the largest hash, so ``PERMUTATIONS`` evaluations make twice as
 many values. Each ``ROWS`` of the smallest, or of the largest, are a band.
-Texts at the lowest similarity that counts share one of the 36 bands with
-probability 0.999999; unrelated ones practically never do.
+Texts that agree in 85% of their shingles share one of the 36 bands with
+probability 0.999999, at 80% with 0.9998; unrelated ones practically never do.
 
 Texts tied by common bands are compared on their full sets of shingles. Equal
 sets count as one text before anything is compared. A group of tied texts too
