@@ -139,8 +139,8 @@ def test_loans_match_row_at_a_time_model(spark, seed):
 
 
 @pytest.mark.parametrize("seed", [4, 5])
-def test_loan_state_merged_in_any_batch_order_matches_the_model(spark, seed):
-    from ledgerspark.streaming.balances import LOAN_STATE, merge_loan_batch
+def test_streamed_loans_match_the_model_after_every_batch_in_any_order(spark, seed, workdir):
+    from ledgerspark.streaming.balances import run_loan_balances
 
     rnd = random.Random(seed)
     loans = [(i, i % 7, dt.datetime(2023, 1, 1), rnd.choice([0, 100, 500, 1000]), 30, 0.1,
@@ -153,20 +153,12 @@ def test_loan_state_merged_in_any_batch_order_matches_the_model(spark, seed):
     batches = [payments[i::4] for i in range(4)]
     rnd.shuffle(batches)
     loans_df = spark.createDataFrame(loans, SCHEMAS["loans"])
-    state = spark.createDataFrame([], LOAN_STATE)
     seen: list = []
     for batch in batches:
         seen += batch
-        history = spark.createDataFrame(list(seen), SCHEMAS["loan_payment"])
-        merged = merge_loan_batch(loans_df, state, spark.createDataFrame(batch, SCHEMAS["loan_payment"]),
-                                  history=lambda _late, h=history: h)
-        state = spark.createDataFrame(merged.collect(), LOAN_STATE)
-    applied = {r.loan_id: (r.paid, r.closed) for r in state.collect()}
-    got = {}
-    for loan_id, _c, _d, _a, _days, _rate, received, closed in loans:
-        paid, now_closed = applied.get(loan_id, (0, False))
-        got[loan_id] = (received + paid, closed or now_closed)
-    assert got == _model_loans(loans, payments)
+        spark.createDataFrame(batch, SCHEMAS["loan_payment"]).coalesce(1).write.mode("append").parquet(f"{workdir}/payments")
+        got = run_loan_balances(spark, loans_df, f"{workdir}/payments", f"{workdir}/loans", range_payments=100_000)
+        assert {r.loan_id: (r.amount_loan_received, r.is_loan_closed) for r in got.collect()} == _model_loans(loans, seen)
 
 
 @pytest.mark.parametrize("seed,seq_chunk", [(6, 1000), (7, 50_000), (8, 1 << 20)])
