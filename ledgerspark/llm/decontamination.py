@@ -3,8 +3,11 @@
 A mask picks some of a few neighbouring words and ignores the others, so a
 replaced word at an ignored place doesn't change the hash. The masks are
 chosen so that every ``WINDOW`` words of which at most two are replaced agree
-in one of them. Where hashes of a document and a benchmark item meet, the two
-are laid side by side there and compared word for word.
+in one of them. Items of five to twelve words have masks of their own, which
+do the same for the whole item. Where hashes of a document and a benchmark
+item meet, the two are laid side by side there and compared word for word.
+Items below five words are too common inside sentences to tell anything; they
+match only a line or a text that says the same.
 """
 
 from __future__ import annotations
@@ -23,8 +26,11 @@ from ledgerspark.llm.words import WordHashes, mix, utf8
 MASKS = ("11111", "1001111")
 WINDOW = 13
 MOST_REPLACED = 2
-#: So many items at a time are held against all documents.
-BLOCK_ITEMS = 20_000
+#: For items shorter than ``WINDOW``: of five words any one may be replaced, and so of ten any two.
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
+SHORTEST = 5
+#: About so many bytes of items at a time are held against all documents.
+BLOCK_BYTES = 8 << 20
 _MARKS = b".,;:!?'\"()[]"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,11 +63,17 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str | None]]):
         self.words = _Words()
         self.items = [(item, self.words.of((text or "").encode().split())) for item, text in items]
-        self.items = [(item, own) for item, own in self.items if len(own)]
-        # Items that no mask fits are looked up whole.
-        short = {"1" * len(own) for _, own in self.items if len(own) < max(map(len, MASKS))}
-        self.masks = sorted({*MASKS, *short})
-        found = [(seeds(own, mask), number) for mask in self.masks for number, (_, own) in enumerate(self.items)]
+        self.items = [(item, own) for item, own in self.items if (own != self.words[b""]).any()]
+        self.lines: dict[bytes, list[int]] = {}
+        asked: dict[str, list[int]] = {}
+        for number, (_, own) in enumerate(self.items):
+            if len(own) < SHORTEST:
+                self.lines.setdefault(own.tobytes(), []).append(number)
+            else:
+                for mask in MASKS if len(own) >= WINDOW else SHORT_MASKS:
+                    asked.setdefault(mask, []).append(number)
+        self.masks = list(asked)
+        found = [(seeds(self.items[number][1], mask), number) for mask, numbers in asked.items() for number in numbers]
         keys = np.concatenate([s for s, _ in found]) if found else np.empty(0, np.uint64)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -91,9 +103,24 @@ class Benchmark:
                         agree = self._agree(stream, shift, int(bounds[text]), int(bounds[text + 1]), self.items[number][1])
                         if agree and agree[1] > best.get((text, number), (0, 0))[1]:
                             best[text, number] = (agree[0] - int(bounds[text]), agree[1])
+        for text, whole in enumerate(texts if self.lines else ()):
+            best.update({(text, number): found for number, found in self._equal_lines(whole).items()})
         for (text, number), (first, agreeing) in sorted(best.items()):
             yield text, self.items[number][0], first, agreeing
 
+    def _equal_lines(self, text: bytes) -> dict[int, tuple[int, int]]:
+        """Items below ``SHORTEST`` words that are a line of the text, or all of it: first word and number of words."""
+        found: dict[int, tuple[int, int]] = {}
+        begin = 0
+        for line in (text, *text.split(b"\n")):
+            words = line.split(None, SHORTEST - 1)
+            if 0 < len(words) < SHORTEST:
+                for number in self.lines.get(self.words.of(words).tobytes(), ()):
+                    if number not in found:
+                        found[number] = (len(text[:begin].split()), len(words))
+            begin += 0 if line is text else len(line) + 1
+        return found
+
     @staticmethod
     def _agree(stream: np.ndarray, shift: int, begin: int, end: int, item: np.ndarray) -> tuple[int, int] | None:
         """With the item laid at ``shift``: where the overlap begins and how many words agree, if it is a passage."""
@@ -109,7 +136,8 @@ class Benchmark:
 
 def _blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
     rows = benchmark.select("item_id", "text")
-    blocks = math.ceil(rows.count() / BLOCK_ITEMS)
+    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 100)).first()[0]
+    blocks = math.ceil((size or 0) / BLOCK_BYTES)
     for block in range(blocks):
         mine = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
         yield Benchmark([tuple(row) for row in rows.where(mine).collect()])
@@ -119,9 +147,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each document and benchmark item that share a passage: doc_id, item_id, first_word, n_words.
 
     A passage is 13 words, or the whole of a shorter item, at the same places
-    in both, of which at most two are replaced (none below five words, one below ten). ``first_word`` is
-    where it begins in the document and ``n_words`` how many words agree. Null
-    and empty texts share nothing. Every row of ``docs`` is looked at on its own.
+    in both, of which at most two are replaced (one below ten). An item below
+    five words is found only where it is a whole line or the whole text.
+    ``first_word`` is where the passage begins in the document and ``n_words``
+    how many words agree. Null and empty texts, and items of marks alone, share nothing. Every row of ``docs`` is looked at on its own.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long"
     found = docs.sparkSession.createDataFrame([], schema)
