@@ -5,10 +5,14 @@ and the language's commonest words with all other words as one more bin. The
 references are the pooled histograms of all documents of each language. A text
 is held against the language it is nearest to, whatever its label says. Short
 texts have ragged histograms, so either comparison needs a minimum length.
+Texts written in letters that no reference knows, such as Cyrillic ones, can't
+be held against any; their counts alone decide.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -56,6 +60,15 @@ def character_histogram(text: bytes) -> np.ndarray:
     return np.array([*counts, len(text) - count_of(text, CONTINUATION) - sum(counts)], np.float64)
 
 
+def in_other_letters(text: bytes, counts: np.ndarray) -> bool:
+    """Whether most of a text is letters outside ASCII, given its character histogram."""
+    if counts[-1] <= counts[:2].sum():
+        return False
+    letters = sum(times for c, times in Counter(text.decode("utf-8", "replace")).items()
+                  if c > "\x7f" and unicodedata.category(c)[0] in "LM")
+    return 2 * letters > counts.sum()
+
+
 class WordBins:
     """Counts a language's common words, by their places in its list, and all other words last."""
 
@@ -139,9 +152,14 @@ class Judge:
         self.bins = {lang: WordBins(common[lang]) for lang in references}
 
     def distances(self, text: bytes, words: list[bytes]) -> tuple[float, float]:
-        """How far characters and common words are from the nearest language; 0 for texts too short to tell."""
+        """How far characters and common words are from the nearest language.
+
+        0 for texts too short to tell and those in letters that no reference has.
+        """
         chars = character_histogram(text)
         by_chars = by_words = 0.0
+        if in_other_letters(text, chars):
+            return by_chars, by_words
         if self.references and chars.sum() >= MIN_CHARS:
             by_chars = min(distance(chars, reference) for reference, _ in self.references.values())
         if self.references and len(words) >= MIN_WORDS:
@@ -165,7 +183,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, counts of words, characters, symbols and repetition, whether these fail, and the verdict.
 
     A null or empty text has no words and fails. Without a document of a known
-    language there is nothing to compare with, and the counts alone decide.
+    language, or for a text in other letters, there is nothing to compare with,
+    and the counts alone decide.
     """
     references = language_references(docs)
 

@@ -43,6 +43,15 @@ def test_counts_and_verdicts(spark):
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in got if r["kept"]}
 
 
+def test_other_scripts_are_left_to_the_counts(spark):
+    rng = random.Random(5)
+    made_up = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randrange(2, 9))) for _ in range(300))
+    rows = corpus()[:120] + [(400, "ru", made_up("абвгдежзиклмнопрст")), (401, None, made_up("αβγδεζηθικλμνξο")),
+                             (402, "ru", made_up("░▒▓█▄▀■□")), (403, "ru", "слово " * 300)]
+    got = quality.measure(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert {r["doc_id"] for r in got.where("kept and doc_id >= 400").collect()} == {400, 401}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, lang string, text string")
     assert quality.measure(docs).count() == 0 and quality.keep_good(docs).count() == 0
