@@ -17,6 +17,7 @@ compared again. Texts with equal sets count as one.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -31,8 +32,8 @@ from ledgerspark.session import new_work_dir
 
 #: Each band's largest set is this much larger than the one before.
 BAND_GROWTH = 1.5
-#: Pieces beyond d + 1, as a part of them; so many may be empty.
-SPARE = 0.1
+#: A set has more empty pieces than spare ones only if it lies so many standard deviations off the mean.
+SPARE_DEVIATIONS = 5
 #: Bits of the second sketch for each piece of the first.
 PIECE_BITS = 16
 #: A group with more shingles than this is compared in blocks, every two blocks in a task of their own.
@@ -63,6 +64,27 @@ def most_different(band: int, similar: int, of: int, size: int | None = None) ->
     return both * (of - similar) // (of + similar)
 
 
+@functools.cache
+def spare_pieces(band: int, similar: int, of: int) -> int:
+    """Pieces beyond d + 1: so many that hardly a set of the band has more empty ones.
+
+    Sets look up their empty pieces only beyond that number. All such sets meet
+    there, related or not, so they have to stay rare however many sets there are.
+    """
+    differ = most_different(band, similar, of)
+    smallest = max(1.0, BAND_GROWTH ** (band - 1) * similar / of)
+    spare = math.ceil(differ / 10)
+    while differ:
+        count = differ + 1 + spare
+        load = smallest / count
+        empty = math.exp(-load)
+        deviation = math.sqrt(count * empty * (1 - (1 + load) * empty))
+        if spare >= min(count * empty + SPARE_DEVIATIONS * deviation, count - 1, 8 * differ + 8):
+            break
+        spare += 1
+    return spare
+
+
 def pieces(found: np.ndarray, band: int, similar: int, of: int) -> tuple[np.ndarray, bytes]:
     """Keys of the first pieces of a set's sketch in a band, and the parity bits.
 
@@ -70,7 +92,7 @@ def pieces(found: np.ndarray, band: int, similar: int, of: int) -> tuple[np.ndar
     Empty pieces are left out if they are no more than the spare ones.
     """
     differ = most_different(band, similar, of)
-    spare = math.ceil(SPARE * differ)
+    spare = spare_pieces(band, similar, of)
     count = differ + 1 + spare
     spread = mix(found ^ np.uint64(0xA24BAED4963EE407))
     place = (spread % np.uint64(count)).astype(np.int64)

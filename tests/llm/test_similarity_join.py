@@ -1,6 +1,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from ledgerspark.llm import similarity_join
@@ -75,3 +76,14 @@ def test_components_of_random_graphs(spark):
     got = connected_components(spark.createDataFrame(links + [(None, 3), (900, 900)], "a long, b long")).collect()
     nodes = {n for link in links for n in link} | {900}
     assert {r["node"]: r["component"] for r in got} == smallest(nodes, links)
+
+
+def test_unrelated_sets_share_no_piece():
+    rng = np.random.default_rng(3)
+    for size in (12, 40, 90, 200, 700):
+        seen = set()
+        for _ in range(600):
+            found = rng.integers(0, 1 << 63, size, np.uint64)
+            keys, _ = similarity_join.pieces(found, similarity_join.band_of(size), 80, 100)
+            assert seen.isdisjoint(keys.tolist())
+            seen.update(keys.tolist())
