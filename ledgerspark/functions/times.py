@@ -22,6 +22,12 @@ def whole_seconds(ts: Column) -> Column:
                                 F.minute(ts), F.second(ts))
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a zone-less timestamp, by its wall-clock fields."""
+    seconds = (F.unix_date(F.to_date(ts)) * F.lit(86_400).cast("long")) + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def shift_seconds(ts: Column, seconds: int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), ts)
 

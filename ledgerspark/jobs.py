@@ -7,6 +7,7 @@ session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from ledgerspark.functions.amounts import price_transfers as price
 from ledgerspark.functions.amounts import whole_amount
 from ledgerspark.functions.text import cleaned_values
 from ledgerspark.functions.times import normalize_times as shift_and_cut
-from ledgerspark.operators import accounts, clients, duplicates, ids, latest, quality, reports, sampling, statements, transfers
+from ledgerspark.operators import accounts, clients, duplicates, features, ids, latest, quality, reports, sampling, statements, transfers
 from ledgerspark.plans import analytic, bank_tables, load, refresh
 from ledgerspark.schemas import HISTORIES, RAW_TABLES, SCHEMAS, TRANSFER_COLUMNS
 from ledgerspark.session import new_work_dir
@@ -28,6 +29,7 @@ DEFAULT_CLIENT = 7
 DEFAULT_SEED = 42
 DEFAULT_SAMPLE_FRACTION = 0.1
 REPLAY_BATCH = 5000
+LAST_INTEREST_DAY = dt.date(2024, 12, 31)
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -570,6 +572,21 @@ def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
         t["loans"], t["loan_payment"], t["deposits"], t["deposit_replenishment"]), "account-statements")
 
 
+def deposit_interest(spark: SparkSession, tables_dir: str, last_day: dt.date = LAST_INTEREST_DAY) -> DataFrame:
+    """Interest of every deposit per calendar month on its daily balance, written as a table."""
+    t = _t(spark, tables_dir)
+    return _write_snapshot(spark, statements.deposit_interest(t["deposits"], t["deposit_replenishment"], last_day), "deposit-interest")
+
+
+def transfer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the bank knew of the client when each transfer was made, written as a table."""
+    t = _t(spark, tables_dir)
+    posted = _write_snapshot(spark, transfers.distinct_transfers(t["transaction_extended"].select(
+        "transaction_id", "client_id", "country_to", "trans_time_created", "trans_amount_rubles")), "made-transfers")
+    return _write_snapshot(spark, features.transfer_features(
+        posted, t["bank_clients"], {table: t[table] for table in HISTORIES}), "transfer-features")
+
+
 def loan_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the lent principal repaid, per month of opening and months since."""
     t = _t(spark, tables_dir)

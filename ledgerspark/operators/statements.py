@@ -1,7 +1,8 @@
-"""What happened to products and clients over time: statements, loan vintages and profile periods."""
+"""What happened to products and clients over time: statements, interest, loan vintages and profile periods."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -65,6 +66,39 @@ def account_statements(loans: DataFrame, payments: DataFrame, deposits: DataFram
     )).select(*STATEMENT_COLUMNS)
 
 
+def deposit_interest(deposits: DataFrame, topups: DataFrame, last_day: dt.date) -> DataFrame:
+    """What each deposit earns per calendar month on its daily balance, up to ``last_day``.
+
+    A deposit earns on as many days as it was opened for, from the day of its
+    opening. A top-up counts from its own day, or from the first day if it is
+    dated earlier; interest is never added to the balance. Days are not written
+    out: a top-up adds its amount times the days left in its month, and all days
+    of later months.
+    """
+    first = F.to_date("date_deposit_created")
+    terms = (deposits.select("deposit_id", "client_id", "amount_deposit", "year_percentage_deposit", first.alias("first"),
+                             F.least(F.date_add(first, F.col("duration_days_deposit") - 1), F.lit(last_day)).alias("last"))
+             .where("first <= last"))
+    months = (terms.withColumn("month", F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))))
+              .withColumn("days", F.datediff(F.least("last", F.last_day("month")), F.greatest("first", "month")) + 1))
+
+    # Top-ups of a day are added up before they are shuffled.
+    moved = (topups.where("deposit_id is not null").groupBy("deposit_id", F.to_date("date_deposit_replenishment").alias("day"))
+             .agg(F.sum("amount_deposit_replenishment").alias("amount"))
+             .join(terms.select("deposit_id", "first", "last"), "deposit_id")
+             .withColumn("day", F.greatest("day", "first")).where("day <= last")
+             .groupBy("deposit_id", F.trunc("day", "month").alias("month"))
+             .agg(F.sum("amount").alias("added"),
+                  F.sum(F.col("amount") * (F.datediff(F.least("last", F.last_day("day")), "day") + 1)).alias("added_days")))
+    earlier = Window.partitionBy("deposit_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("long")
+    balance = F.col("amount_deposit") + F.coalesce(F.sum("added").over(earlier), zero)
+    return (months.join(moved, ["deposit_id", "month"], "left")
+            .withColumn("balance_days", balance * F.col("days") + F.coalesce("added_days", zero))
+            .select("deposit_id", "month", "client_id", "days", "balance_days",
+                    (F.col("balance_days") * F.col("year_percentage_deposit").cast("double") / 365).alias("interest")))
+
+
 def _month(column: str):
     return F.year(column) * 12 + F.month(column) - 1
 

@@ -73,3 +73,20 @@ LEFT JOIN LATERAL (SELECT * FROM client_cards h WHERE h.client_id = t.client_id
   AND h.date_added_client_card <= t.valid_from ORDER BY h.date_added_client_card DESC, h.ingest_seq DESC LIMIT 1) c ON true
 WHERE t.client_id IS NOT NULL AND t.valid_from IS NOT NULL
 """
+
+DEPOSIT_INTEREST = """
+WITH days AS (
+  SELECT deposit_id, client_id, amount_deposit, CAST(year_percentage_deposit AS DOUBLE) AS rate,
+         CAST(unnest(generate_series(CAST(date_deposit_created AS DATE), least(
+           CAST(date_deposit_created AS DATE) + duration_days_deposit - 1, DATE '2024-12-31'), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM deposits
+), balances AS (
+  SELECT d.deposit_id, d.client_id, d.rate, d.day, d.amount_deposit + coalesce(sum(r.amount_deposit_replenishment), 0) AS balance
+  FROM days d LEFT JOIN deposit_replenishment r
+    ON r.deposit_id = d.deposit_id AND CAST(r.date_deposit_replenishment AS DATE) <= d.day
+  GROUP BY d.deposit_id, d.client_id, d.rate, d.day, d.amount_deposit
+)
+SELECT deposit_id, CAST(date_trunc('month', day) AS DATE), client_id, count(*), CAST(sum(balance) AS BIGINT),
+       CAST(sum(balance) AS BIGINT) * rate / 365
+FROM balances GROUP BY deposit_id, date_trunc('month', day), client_id, rate
+"""

@@ -17,7 +17,7 @@ import pytest
 from ledgerspark import jobs
 from ledgerspark.functions import text_sql
 from ledgerspark.operators import (
-    accounts_sql, clients_sql, latest_sql, quality_sql, reports_sql, statements_sql, transfers_sql,
+    accounts_sql, clients_sql, features_sql, latest_sql, quality_sql, reports_sql, statements_sql, transfers_sql,
 )
 from ledgerspark.plans import analytic_sql, bank_tables_sql
 
@@ -91,6 +91,8 @@ CASES = {
     "client_balance_sheet": (jobs.client_balance_sheet, accounts_sql.CLIENT_BALANCE_SHEET),
     "payee_fan_in": (jobs.payee_fan_in, reports_sql.PAYEE_FAN_IN),
     "account_statements": (jobs.account_statements, statements_sql.ACCOUNT_STATEMENTS),
+    "deposit_interest": (jobs.deposit_interest, statements_sql.DEPOSIT_INTEREST),
+    "transfer_features": (jobs.transfer_features, features_sql.TRANSFER_FEATURES),
     "loan_vintages": (jobs.loan_vintages, statements_sql.LOAN_VINTAGES),
     "client_profile_history": (jobs.client_profile_history, statements_sql.CLIENT_PROFILE_HISTORY),
     "reconcile_receipts": (jobs.reconcile_receipts, transfers_sql.RECONCILE_RECEIPTS),
