@@ -6,7 +6,9 @@ differ in at most ``d`` shingles, a number that follows from their sizes. So of
 more than ``d`` pieces some must agree, and of ``d`` and a few more, one that
 isn't empty. Sizes are put in bands, whose largest set fixes the number of
 pieces for all sets that may meet in the band. Of these a set looks up only the
-first, as many as its own size asks for.
+first, as many as its own size asks for. Linked sets agree in more pieces than
+there are spare ones, so each set leaves out as many of its most frequent: what
+is left of a common phrase then ties no unrelated texts together.
 
 A second sketch, in which every shingle flips one bit, is then compared among
 texts that are tied by common pieces: linked sets differ in at most ``d`` bits.
@@ -36,6 +38,8 @@ BAND_GROWTH = 1.5
 SPARE_DEVIATIONS = 5
 #: Bits of the second sketch for each piece of the first.
 PIECE_BITS = 16
+#: The last bits of a piece's key: the band, and whether the piece is empty.
+KEY_BITS = 7
 #: A group with more shingles than this is compared in blocks, every two blocks in a task of their own.
 BLOCK_SHINGLES = 4_000_000
 #: The same for the comparison of sketches, in pieces.
@@ -89,7 +93,8 @@ def pieces(found: np.ndarray, band: int, similar: int, of: int) -> tuple[np.ndar
     """Keys of the first pieces of a set's sketch in a band, and the parity bits.
 
     Both of two linked sets have more pieces here than they can differ in.
-    Empty pieces are left out if they are no more than the spare ones.
+    Empty pieces are left out if they are no more than the spare ones; others
+    have keys that end in a set bit.
     """
     differ = most_different(band, similar, of)
     spare = spare_pieces(band, similar, of)
@@ -102,6 +107,7 @@ def pieces(found: np.ndarray, band: int, similar: int, of: int) -> tuple[np.ndar
                + np.uint64(band) * np.uint64(0xD6E8FEB86659FD93))
     first = most_different(band, similar, of, len(found)) + 1 + spare
     keys, empty = keys[:first], np.bincount(place, minlength=count)[:first] == 0
+    keys = keys >> np.uint64(KEY_BITS) << np.uint64(KEY_BITS) | np.uint64(2 * band) | empty.astype(np.uint64)
     bits = np.bincount((mix(spread) % np.uint64(count * PIECE_BITS)).astype(np.int64), minlength=count * PIECE_BITS) & 1
     return keys[~empty] if empty.sum() <= spare else keys, np.packbits(bits.astype(bool)).tobytes()
 
@@ -124,15 +130,34 @@ def sketches(docs: DataFrame, words: int, similar: int, of: int) -> DataFrame:
                 own = []
                 for band in range(band_of(len(found)), band_of(max(len(found), len(found) * of // similar)) + 1):
                     keys, bits = pieces(found, band, similar, of)
-                    own.append({"band": band, "pieces": keys.view(np.int64), "bits": bits})
+                    spare = len(keys) - most_different(band, similar, of, len(found)) - 1
+                    own.append({"band": band, "spare": spare, "pieces": keys.view(np.int64), "bits": bits})
                 bands.append(own)
-            kind = pa.list_(pa.struct([("band", pa.int32()), ("pieces", pa.list_(pa.int64())), ("bits", pa.binary())]))
+            kind = pa.list_(pa.struct([("band", pa.int32()), ("spare", pa.int32()), ("pieces", pa.list_(pa.int64())), ("bits", pa.binary())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(bands, kind)],
                 ["doc_id", "n_shingles", "node", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, node long, bands array<struct<band int, pieces array<long>, bits binary>>")
+        sketch, "doc_id long, n_shingles long, node long, bands array<struct<band int, spare int, pieces array<long>, bits binary>>")
+
+
+def rare_pieces(sketched: DataFrame) -> DataFrame:
+    """``node`` and ``piece`` of the pieces that texts share, without each set's most frequent ones.
+
+    A set leaves out its spare pieces, by an order that is the same for all
+    sets: empty ones first, then the more frequent. Linked sets agree in more
+    than these, so both keep the last that they have in common.
+    """
+    piece = Window.partitionBy("piece")
+    shared = (sketched.select("node", F.explode("pieces").alias("piece"))
+              .select("node", "piece", F.count(F.lit(1)).over(piece).alias("n"),
+                      (F.min("node").over(piece) != F.max("node").over(piece)).alias("shared"))
+              .where("shared").select("node", "piece", "n").distinct()
+              .withColumn("band", F.shiftright(F.col("piece").bitwiseAND((1 << KEY_BITS) - 1), 1).cast("int")))
+    order = Window.partitionBy("node", "band").orderBy(F.col("piece").bitwiseAND(1).desc(), F.desc("n"), "piece")
+    return (shared.join(sketched.select("node", "band", "spare").distinct(), ["node", "band"])
+            .withColumn("place", F.row_number().over(order)).where("place > spare").select("node", "piece"))
 
 
 def close_sketches(bits: np.ndarray, most: int) -> np.ndarray:
@@ -214,8 +239,8 @@ def similar_texts(docs: DataFrame, words: int = 5, similar: int = 80, of: int =
     # Texts that agree in a piece, each tied to the smallest of them.
     sketched = spark.read.parquet(folder).select("node", F.explode("bands").alias("own")).select("node", "own.*")
     lowest = F.first("node").over(Window.partitionBy("piece").orderBy("node"))
-    near = connected_components(sketched.select("node", F.explode("pieces").alias("piece")).select("node", lowest.alias("low"))
-                                .where("node != low").distinct(), "node", "low")
+    near = connected_components(rare_pieces(sketched).select("node", lowest.alias("low")).where("node != low").distinct(),
+                                "node", "low")
 
     def compare_sketches(table: pa.Table) -> pa.Table:
         ids = table.column("node").to_pylist()

@@ -87,3 +87,13 @@ def test_unrelated_sets_share_no_piece():
             keys, _ = similarity_join.pieces(found, similarity_join.band_of(size), 80, 100)
             assert seen.isdisjoint(keys.tolist())
             seen.update(keys.tolist())
+
+
+def test_a_common_phrase_ties_no_unrelated_texts(spark):
+    rng = random.Random(5)
+    phrase = " ".join(f"common{i}" for i in range(9))
+    texts = [" ".join([phrase] + [f"w{rng.randrange(10**9)}" for _ in range(rng.randrange(60, 90))]) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketched = similarity_join.sketches(docs, 5, 80, 100).selectExpr("node", "inline(bands)")
+    assert sketched.selectExpr("node", "explode(pieces) piece").groupBy("piece").count().where("count > 1").count() > 0
+    assert similarity_join.rare_pieces(sketched).groupBy("piece").count().where("count > 1").count() == 0
