@@ -32,6 +32,8 @@ RANGES = 40
 STEPS = 16
 _VOCABULARY = pa.list_(pa.struct([("bucket", pa.int32()), ("distinct", pa.int64())]))
 _END = np.uint64(0x5851F42D4C957F2D)
+#: Words whose hashes a chunk remembers; rarer ones are hashed again.
+REMEMBERED_WORDS = 50_000
 #: A chunk's counts fit 32 bits; their sums over all chunks need not.
 _COUNTS = np.dtype([("all", "<u4"), ("tuning", "<u4")])
 _SUMS = np.dtype([("all", "<u8"), ("tuning", "<u8")])
@@ -46,7 +48,7 @@ class _Chunk:
 
     def __init__(self, docs: pa.Table):
         self.folds = np.array([fold(i) for i in docs.column("doc_id").to_pylist()], np.int64)
-        hashes, tokens = WordHashes(), []
+        hashes, tokens = WordHashes(REMEMBERED_WORDS), []
         for text in utf8(docs.column("text")):
             tokens += [hashes.of(text.lower().split()), np.array([_END])]
         self.sizes = np.array([len(t) + 1 for t in tokens[::2]], np.int64)
@@ -92,19 +94,22 @@ def token_counts(docs: DataFrame, chunk_bytes: int = exchange.CHUNK_BYTES) -> Da
 
     def look_up(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         chunk = _Chunk(table)
-        per_token = [exchange.answer(known, kind, _SUMS)[0][chunk.keys(kind)[1]] for kind in (WORDS, PAIRS)]
         words = known.filter(pc.equal(known.column("kind"), WORDS)).select(["bucket", "distinct"]).to_pylist()
         ends = np.cumsum(chunk.sizes)
-        columns: dict[str, list] = {"words": [], "pairs": [], "tuning_words": [], "tuning_pairs": []}
-        for own_fold, size, end in zip(chunk.folds, chunk.sizes, ends, strict=True):
-            for name, counts in zip(("words", "pairs"), per_token, strict=True):
-                own = counts[end - size:end]
-                columns[name].append(exchange.pack(own["all"].copy()))
-                columns[f"tuning_{name}"].append(exchange.pack(own["tuning"].copy()) if own_fold == TUNING else None)
+        columns = {}
+        for kind, name in ((WORDS, "words"), (PAIRS, "pairs")):  # one after the other, to hold the counts of one kind only
+            place = chunk.keys(kind)[1]
+            answer = exchange.answer(known, kind, _SUMS)[0]
+            for part, column in (("all", name), ("tuning", f"tuning_{name}")):
+                counts = answer[part][place]
+                columns[column] = pa.array(
+                    [exchange.pack(counts[end - size:end]) if part == "all" or own_fold == TUNING else None
+                     for own_fold, size, end in zip(chunk.folds, chunk.sizes, ends, strict=True)], pa.binary())
+            del place, answer, counts
         return pa.table({"doc_id": table.column("doc_id"), "fold": pa.array(chunk.folds, pa.int32()),
                          "n_tokens": pa.array(chunk.sizes, pa.int64()),
                          "vocabulary": pa.array([words] + [None] * (len(table) - 1), _VOCABULARY),
-                         **{name: pa.array(values, pa.binary()) for name, values in columns.items()}})
+                         **{name: columns[name] for name in ("words", "pairs", "tuning_words", "tuning_pairs")}})
 
     groups = chunked.groupBy("chunk")
     known = exchange.answers(groups.applyInArrow(publish, exchange.RUNS), {WORDS: (_COUNTS, _sums), PAIRS: (_COUNTS, _sums)})
