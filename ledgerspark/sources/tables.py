@@ -101,7 +101,11 @@ def from_frames(spark: SparkSession, frames: Mapping[str, DataFrame]) -> Tables:
 
 def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str,
                    args: dict | None = None) -> DataFrame:
-    """Register each table as a temporary view and run parameterised SQL over them."""
+    """Run parameterised SQL over the tables as temporary views, which don't outlast the call."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    try:
+        return spark.sql(sql, args=args or {})
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
