@@ -15,7 +15,7 @@ partitioning, and a transfer delivered many times collapses on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.schemas import (
@@ -231,20 +231,27 @@ def reconcile_receipts(staged: DataFrame, p2p: DataFrame, p2b: DataFrame) -> Dat
 
     One row per exception: ``no_transfer``, ``repeated`` (an earlier inserted
     receipt names the same transfer), ``before_transfer`` and ``no_receipt``.
+    Transfers and receipts are dealt and sorted once, together, so that a task
+    holds each row a single time.
     """
     receipts = p2p.select(TID, F.lit("CRD2CSH").alias("channel"), "ingest_seq",
                           F.col("time_received_p2p").alias("received_at")).unionByName(
         p2b.select(TID, F.lit("CRD2BANK").alias("channel"), "ingest_seq",
                    F.col("time_received_p2b").alias("received_at")))
-    first = receipts.groupBy(TID).agg(F.min("ingest_seq").alias("first_seq"))
-    known = (distinct_transfers(staged.select(TID, "is_received", "trans_time_created"))
-             .join(first, TID, "left").withColumn("staged", F.lit(True)))
+    rows = staged.select(TID, "is_received", "trans_time_created").unionByName(receipts, allowMissingColumns=True)
+    is_receipt = F.col("channel").isNotNull()
+    # A transfer comes before its receipts. Missing ids name nothing, so there the two are kept apart.
+    in_order = (Window.partitionBy(TID, F.when(F.col(TID).isNull(), is_receipt))
+                .orderBy(is_receipt, "ingest_seq"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({
+        "staged": F.max(~is_receipt).over(so_far),
+        "created": F.max("trans_time_created").over(so_far),
+        "first_seq": F.min("ingest_seq").over(so_far),
+        "is_last": F.lead(F.lit(True)).over(in_order).isNull()})
     kinds = F.array_compact(F.array(
-        F.when(F.col("staged").isNull(), "no_transfer"),
-        F.when(F.col("ingest_seq") > F.col("first_seq"), "repeated"),
-        F.when(F.col("received_at") < F.col("trans_time_created"), "before_transfer")))
-    wrong = receipts.join(known, TID, "left").select(
-        F.explode(kinds).alias("kind"), TID, "channel", "ingest_seq", "received_at")
-    missing = known.where(F.col("is_received") & F.col("first_seq").isNull()).select(
-        F.lit("no_receipt").alias("kind"), TID)
-    return wrong.unionByName(missing, allowMissingColumns=True)
+        F.when(~F.col("staged"), "no_transfer"),
+        F.when(F.col("staged") & (F.col("ingest_seq") > F.col("first_seq")), "repeated"),
+        F.when(F.col("received_at") < F.col("created"), "before_transfer"),
+        F.when(~is_receipt & F.col("is_last") & F.col("is_received"), "no_receipt")))
+    return rows.select(F.explode(kinds).alias("kind"), TID, "channel", "ingest_seq", "received_at")

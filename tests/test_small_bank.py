@@ -12,7 +12,7 @@ from ledgerspark.operators.latest import latest_personal_info
 from ledgerspark.plans import analytic, load
 from ledgerspark.schemas import ANALYTIC_COLUMNS
 
-from fixtures import small_bank, ts
+from fixtures import small_bank, small_bank_rows, ts
 
 
 def by_key(df, key):
@@ -276,3 +276,16 @@ def test_batches_of_a_stopped_replay_are_replaced(spark, workdir):
     assert rows() == want
     load.incremental_load(spark, t, target, f"{workdir}/other")
     assert rows() == want
+
+
+def test_receipts_are_reconciled_in_one_shuffle(spark):
+    staged = small_bank_rows()["transaction_extended"]
+    received = lambda row: (*row[:5], True, *row[6:])
+    t = small_bank(spark, transaction_extended=[staged[0], staged[0], received(staged[1]), received(staged[3]), received(staged[3])],
+                   p2p_trans=[(10, "1", ts(6, month=12), 7), (10, "1", ts(4), 9), (99, "1", ts(6), 1), (99, "1", ts(6), 2)],
+                   p2b_trans=[(11, ts(6, month=12), "Bank A", "Payee Person", "70000000000", 3)])
+    found = transfers.reconcile_receipts(t["transaction_extended"], t["p2p_trans"], t["p2b_trans"])
+    assert sorted((r["kind"], r["transaction_id"], r["ingest_seq"]) for r in found.collect()) == [
+        ("before_transfer", 10, 9), ("no_receipt", 13, None), ("no_transfer", 99, 1), ("no_transfer", 99, 2), ("repeated", 10, 9)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
