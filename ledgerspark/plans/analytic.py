@@ -66,12 +66,12 @@ def id_window(df: DataFrame, last_id: int, upto: int | None) -> DataFrame:
 
 
 def settled_wide_transfers(spark: SparkSession, t: Mapping[str, DataFrame],
-                           last_id: int = -1, upto: int | None = None) -> DataFrame:
+                           last_id: int = -1, upto: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Settled, typed transfers in the id window, fanned out over their receipts."""
     staged = id_window(t["transaction_extended"], last_id, upto)
     p2p = id_window(t["p2p_trans"], last_id, upto)
     p2b = id_window(t["p2b_trans"], last_id, upto)
-    settled = settle(distinct_transfers(staged), receipt_summary(p2p, p2b))
+    settled = settle(distinct_transfers(staged), receipt_summary(p2p, p2b), keep=keep)
     typed = attach_type(settled, trans_type_lookup(spark))
     return attach_receipts(typed, p2p, p2b)
 
@@ -80,16 +80,18 @@ def analytic_table(spark: SparkSession, t: Mapping[str, DataFrame], last_id: int
                    upto: int | None = None, hot_share: float | None = None,
                    hot_min_rows: int = DEFAULT_MIN_ROWS,
                    restrict_clients: bool | None = None,
-                   current: Mapping[str, DataFrame] | None = None) -> DataFrame:
+                   current: Mapping[str, DataFrame] | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """The 58-column analytic rows of all transfers with an id above ``last_id``.
 
     ``upto`` optionally caps the id window from above (one round of a catch-up).
     ``restrict_clients`` ranks only the histories of the batch's clients; by
     default it is on for partial loads (a mark or an upper bound) and off for
     a full load, which needs nearly every client anyway. ``current`` is passed
-    on to :func:`client_profile`.
+    on to :func:`client_profile`. ``keep`` names columns of the receipt summary
+    to add to the 58, such as the receipt counts.
     """
-    wide = settled_wide_transfers(spark, t, last_id, upto)
+    wide = settled_wide_transfers(spark, t, last_id, upto, keep)
     batch = id_window(t["transaction_extended"], last_id, upto)
     clients = None
     if restrict_clients is None:
@@ -100,7 +102,7 @@ def analytic_table(spark: SparkSession, t: Mapping[str, DataFrame], last_id: int
     hot = hot_keys(batch, "client_id", shuffle_partitions(spark), hot_share, hot_min_rows)
     joined = salted_left_join(wide, profile, "client_id", hot,
                               spread_cols=(TID, *P2P_DETAIL, *P2B_DETAIL))
-    return joined.select(*ANALYTIC_COLUMNS)
+    return joined.select(*ANALYTIC_COLUMNS, *keep)
 
 
 def weighted_status_rows(spark: SparkSession, t: Mapping[str, DataFrame],

@@ -34,7 +34,7 @@ KEYED_BY_TRANSFER = ("transaction_extended", "p2p_trans", "p2b_trans")
 
 
 def compare_with_stored(t: Mapping[str, DataFrame], stored: DataFrame | None) -> DataFrame:
-    """Per distinct staged transfer: change, rows_before, rows_after and its number of receipts."""
+    """Per distinct staged transfer: change, rows_before and rows_after."""
     now = receipt_fanout(*(t[name] for name in KEYED_BY_TRANSFER)).select(
         TID, (F.col("p2p_receipts") + F.col("p2b_receipts")).alias("receipts"), F.col("wide_rows").alias("rows_after"))
     if stored is None:
@@ -44,7 +44,7 @@ def compare_with_stored(t: Mapping[str, DataFrame], stored: DataFrame | None) ->
         now = now.join(before, TID, "left").fillna(0, "rows_before")
     change = (F.when(F.col("rows_before") == 0, "added").when(F.col("receipts") != F.col("had"), "rewritten")
               .otherwise("unchanged"))
-    return now.select(TID, change.alias("change"), "rows_before", "rows_after", "receipts")
+    return now.select(TID, change.alias("change"), "rows_before", "rows_after")
 
 
 def refresh_analytic_table(spark: SparkSession, t: Mapping[str, DataFrame], target: str, ledger: str,
@@ -60,25 +60,44 @@ def refresh_analytic_table(spark: SparkSession, t: Mapping[str, DataFrame], targ
     run = _complete_ledger(spark, stored, ledger) + 1 if exists else 1
 
     work = new_work_dir(spark, "refresh")
-    compare_with_stored(t, stored).write.parquet(work)
-    report = spark.read.parquet(work)
-    changed = report.where("change != 'unchanged'").select(
-        TID, "receipts", F.floor(F.col(TID) / F.lit(range_width)).cast("long").alias("id_range"))
+    compared = compare_with_stored(t, stored)
+    compared.write.partitionBy("change").parquet(work)
+    report = spark.read.schema(compared.schema).parquet(work).select(*compared.columns)
+    changed = report.where("change != 'unchanged'")
     if changed.isEmpty():
-        return report.drop("receipts")
+        return report
 
-    batch = {name: t[name] for name in RAW_TABLES}
-    if exists:
-        batch |= {name: t[name].join(changed, TID, "left_semi") for name in KEYED_BY_TRANSFER}
-    rows = (analytic_table(spark, batch, restrict_clients=exists).join(changed, TID)
-            .select(*ANALYTIC_COLUMNS, "receipts", F.lit(run).cast("long").alias("run"), "id_range"))
-    if exists:
-        beside = stored.join(changed.select("id_range").distinct(), "id_range", "left_semi").join(changed, TID, "left_anti")
-        rows = rows.unionByName(beside)
+    rows = changed_partitions(spark, t, stored, report, range_width, run)
     (rows.hint("rebalance", "id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("id_range").parquet(target))
+     .option("compression", "zstd").partitionBy("id_range").parquet(target))
     _record(spark.read.parquet(target), ledger, run, run_at or now_whole_seconds())
-    return report.drop("receipts")
+    return report
+
+
+def changed_partitions(spark: SparkSession, t: Mapping[str, DataFrame], stored: DataFrame | None, report: DataFrame,
+                       range_width: int, run: int) -> DataFrame:
+    """All rows of the partitions with new or changed transfers, as they are to be stored.
+
+    The wide rows are moved only to be written: the receipt counts come along
+    with the transfers, and stored rows are dropped by the ids of the rewritten
+    transfers alone, few beside the new ones, which no stored row can have.
+    """
+    id_range = F.floor(F.col(TID) / F.lit(range_width)).cast("long").alias("id_range")
+    changed = report.where("change != 'unchanged'").select(TID, id_range)
+    batch = {name: t[name] for name in RAW_TABLES}
+    # Picking out the clients of more transfers than there are clients costs more than it spares.
+    few = stored is not None and changed.count() < t["bank_clients"].count()
+    if stored is not None:
+        batch |= {name: t[name].join(changed, TID, "left_semi") for name in KEYED_BY_TRANSFER}
+    counts = ("p2p_receipts", "p2b_receipts")
+    rows = analytic_table(spark, batch, restrict_clients=few, keep=counts).select(
+        *ANALYTIC_COLUMNS, sum(F.coalesce(c, F.lit(0)) for c in counts).alias("receipts"),
+        F.lit(run).cast("long").alias("run"), id_range)
+    if stored is None:
+        return rows
+    ranges = F.broadcast(changed.select("id_range").distinct())  # as many as the table has folders
+    rewritten = report.where("change = 'rewritten'").select(TID)
+    return rows.unionByName(stored.join(ranges, "id_range", "left_semi").join(rewritten, TID, "left_anti"))
 
 
 def _record(stored: DataFrame, ledger: str, run: int, run_at: dt.datetime) -> None:

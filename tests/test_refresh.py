@@ -64,3 +64,14 @@ def test_an_empty_bank_writes_nothing(spark, tmp_path):
     empty = small_bank(spark, transaction_extended=[])
     assert refresh.refresh_analytic_table(spark, empty, str(tmp_path / "t"), str(tmp_path / "l")).count() == 0
     assert not (tmp_path / "t").exists() and not (tmp_path / "l").exists()
+
+
+def test_receipt_counts_and_ids_need_no_further_shuffle_of_the_wide_rows(spark, tmp_path):
+    target = str(tmp_path / "table")
+    t = small_bank(spark)
+    report = refresh.refresh_analytic_table(spark, t, target, str(tmp_path / "runs"))
+    stored = spark.read.parquet(target)
+    assert {(r["transaction_id"], r["receipts"]) for r in stored.collect()} == {(10, 2), (11, 1), (12, 2), (13, 0)}
+    for rows in (refresh.changed_partitions(spark, t, None, report, 2, 1), refresh.changed_partitions(spark, t, stored, report, 2, 2)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join LeftOuter" in plan and "Join Inner" not in plan
