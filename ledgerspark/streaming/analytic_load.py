@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.labels import label_status
+from ledgerspark.operators.transfers import TID
 from ledgerspark.plans.analytic import HISTORY_ORDER, analytic_table
 from ledgerspark.plans.load import now_whole_seconds, write_batch
 from ledgerspark.schemas import ANALYTIC_COLUMNS, LEDGER_SCHEMA, SCHEMAS
@@ -37,26 +38,29 @@ def analytic_load_stream(spark: SparkSession, tables_dir: str, root: str,
                          processing_time: str | None = None):
     stream = read_stream(spark, table_path(tables_dir, "transaction_extended"),
                          SCHEMAS["transaction_extended"], max_files_per_trigger)
-    fresh = stream.dropDuplicates(["transaction_id"])
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    fresh = stream.dropDuplicates([TID])
+
+    def each(fresh_batch: DataFrame, batch_id: int) -> None:
+        # Dealt and sorted by transfer once, for all joins and aggregations that follow.
+        batch = fresh_batch.repartition(TID).sortWithinPartitions(TID).persist()
+        t = open_tables(batch.sparkSession, tables_dir)
+        # Only the batch's receipts are summarised; a small batch is broadcast, so no others are shuffled.
+        receipts = {name: t[name].join(batch.select(TID), TID, "left_semi").persist() for name in ("p2p_trans", "p2b_trans")}
         try:
-            t = open_tables(spark, tables_dir)
-            ids = batch.select("transaction_id")
-            # Only the batch's receipts are summarised; a small batch is broadcast, so no others are shuffled.
-            t = t.with_tables(transaction_extended=batch, **{
-                name: t[name].join(ids, "transaction_id", "left_semi") for name in ("p2p_trans", "p2b_trans")})
+            t = t.with_tables(transaction_extended=batch, **receipts)
             drain_histories(spark, tables_dir, f"{root}/profile")
             current = {table: current_history(spark, f"{root}/profile", table, COMPACT_EVERY) for table in HISTORY_ORDER}
-            rows = analytic_table(spark, t, restrict_clients=True, current=current)
+            # Picking out the clients of more transfers than there are clients costs more than it spares.
+            few = batch.count() < t["bank_clients"].count()
+            rows = analytic_table(spark, t, restrict_clients=few, current=current)
             written, last = write_batch_at(rows, batch_dir(root, "analytic_table", batch_id))
             if written:
                 ledger_row = spark.createDataFrame([(last, now_whole_seconds(), written)], LEDGER_SCHEMA)
                 ledger_row.coalesce(1).write.mode("overwrite").parquet(
                     batch_dir(root, "analytic_runs", batch_id))
         finally:
-            batch.unpersist()
+            for kept in (batch, *receipts.values()):
+                kept.unpersist()
 
     return start(fresh, f"{root}/_checkpoint", each, available_now=available_now,
                  processing_time=processing_time)

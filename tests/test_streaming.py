@@ -234,3 +234,21 @@ def test_analytic_stream_looks_up_attributes_that_changed_between_batches(spark,
     want = small_bank(spark, client_personalinfo=rows["client_personalinfo"] + moved)
     assert _rows(got) == _rows(analytic.analytic_table(spark, want))
     assert {r["client_name"] for r in got.where("client_id = 2").collect()} == {"Bobby"}
+
+
+def test_analytic_stream_deals_a_batch_once_and_reads_its_receipts_once(spark, workdir, monkeypatch):
+    from fixtures import small_bank_rows, write_tables
+
+    build, kept, above_cache = analytic_load.analytic_table, {}, []
+
+    def watched(session, t, **options):
+        kept.update({name: t[name].storageLevel.useMemory for name in ("transaction_extended", "p2p_trans", "p2b_trans")})
+        plan = transfers.distinct_transfers(t["transaction_extended"])._jdf.queryExecution().executedPlan().toString()
+        above_cache.append(plan.split("InMemoryTableScan")[0])
+        return build(session, t, **options)
+
+    monkeypatch.setattr(analytic_load, "analytic_table", watched)
+    tables = write_tables(spark, small_bank_rows(), f"{workdir}/tables")
+    assert analytic_load.run_analytic_load(spark, tables, f"{workdir}/stream").count() == 5
+    assert kept == dict.fromkeys(("transaction_extended", "p2p_trans", "p2b_trans"), True)
+    assert "Aggregate" in above_cache[0] and "Exchange" not in above_cache[0] and "Sort [" not in above_cache[0]
