Keep a client's transfers together unless the client is hot (transfer_features)

Symptom: The features of transfers shuffled five times as much as they read.
Evidence: All clients were spread by day, although few need it. Hardly two events of a client share a day, so the totals per day were as many as the events, and were shuffled three times; the three rows of each transfer met only after another shuffle.
Fix: Only hot clients are spread by day. The events of all others meet in one task, which puts the three rows of a transfer together before they are shuffled.
Effect: at 1 GB of input CPU 940 -> 750 s, shuffle 5.62 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.78 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 537 -> 707 MB; at 6 GB of input CPU 3662 -> 2442 s, shuffle 34.49 -> 20.52 GB, spill 0.23 -> 0.00 GB, read 10.98 -> 10.85 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 1116 -> 707 MB; with hot keys, at 1 GB of input CPU 945 -> 726 s, shuffle 5.30 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.77 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 604 -> 740 MB.

@@ -3,22 +3,23 @@
 A feature of a transfer may use only what happened before it. Sums over the
 last day or month are differences of running totals: the total up to the
 transfer minus the total up to 24 hours or 30 days before it. So each transfer
-asks for its client's running totals at three points in time. Running totals
-are taken inside one day of one client and completed with the totals of earlier
-days; a client with a large share of all transfers is spread over as many tasks
-as it has days, and no frame is scanned again for every row.
+asks for its client's running totals at three points in time, and no frame is
+scanned again for every row. All events of a client meet in one task, so the
+three answers are put together before they are shuffled. Only a client with a
+large share of all transfers is spread over as many tasks as it has days: its
+running totals are taken inside a day and completed with those of earlier days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.times import epoch_micros
-from ledgerspark.operators.skew import hot_keys, salted_left_join
+from ledgerspark.operators.skew import PARTITIONS_PER_HOT_KEY, hot_keys, hot_share_for, salted_left_join
 from ledgerspark.schemas import HISTORIES
 from ledgerspark.session import shuffle_partitions
 
@@ -34,9 +35,15 @@ def _client_facts(made: DataFrame, clients: DataFrame) -> DataFrame:
     return firsts.join(clients.select("client_id", epoch_micros(F.col("date_created")).alias("signed_up")), "client_id", "left")
 
 
+def _split_by_day(events: DataFrame, hot: Iterable[int]) -> DataFrame:
+    """Events with their ``day``, which is 0 for all clients but the ``hot`` ones."""
+    spread = events.sparkSession.createDataFrame([(client, 1) for client in hot], "client_id long, _spread int")
+    day = F.floor(F.col("point") / F.lit(DAY)) * F.coalesce("_spread", F.lit(0))
+    return events.join(F.broadcast(spread), "client_id", "left").withColumn("day", day).drop("_spread")
+
+
 def _running_totals(events: DataFrame) -> DataFrame:
     """Events with their client's totals before them: ``n``, ``total``, ``last``; and ``changed``, up to and with them."""
-    events = events.withColumn("day", F.floor(F.col("point") / F.lit(DAY)))
     in_day = Window.partitionBy("client_id", "day").orderBy("point")
     before = in_day.rangeBetween(Window.unboundedPreceding, -1)
     until = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -71,7 +78,9 @@ def transfer_features(transfers: DataFrame, clients: DataFrame, histories: Mappi
     """
     made = transfers.select("transaction_id", "client_id", "country_to", "trans_time_created",
                             F.col("trans_amount_rubles").alias("rubles"), epoch_micros(F.col("trans_time_created")).alias("made_at"))
-    hot = hot_keys(made, "client_id", shuffle_partitions(made.sparkSession))
+    partitions = shuffle_partitions(made.sparkSession)
+    # A client that isn't hot has less than one task's worth of rows, or too few to matter.
+    hot = hot_keys(made, "client_id", partitions, hot_share_for(partitions) / PARTITIONS_PER_HOT_KEY)
     known = (salted_left_join(made, _client_facts(made, clients), "client_id", hot, ("transaction_id",))
              .withColumn("new_country", F.element_at("firsts", F.col("country_to")) == F.col("made_at")))
 
@@ -83,8 +92,9 @@ def transfer_features(transfers: DataFrame, clients: DataFrame, histories: Mappi
                           own("trans_time_created"), own("signed_up"), own("new_country"))
     changes = reduce(DataFrame.unionByName, (
         histories[table].select("client_id", epoch_micros(F.col(added)).alias("point")) for table, (added, _) in HISTORIES.items()))
-    totals = _running_totals(points.unionByName(
-        changes.where("point is not null").select("client_id", "point", F.col("point").alias("change")), allowMissingColumns=True))
+    events = points.unionByName(
+        changes.where("point is not null").select("client_id", "point", F.col("point").alias("change")), allowMissingColumns=True)
+    totals = _running_totals(_split_by_day(events, hot))
 
     def at(back: int, column: str) -> Column:
         return F.max(F.when(F.col("back") == back, F.col(column)))

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+
+from ledgerspark.operators import features
 from ledgerspark.operators.features import transfer_features
 from ledgerspark.schemas import HISTORIES
 from fixtures import frames, small_bank_rows
@@ -19,7 +22,9 @@ def _features(spark, made, changed=()):
     return {row["transaction_id"]: row.asDict() for row in found.collect()}
 
 
-def test_frames_begin_exactly_a_day_and_thirty_days_before(spark):
+@pytest.mark.parametrize("hot", [{}, {1: 2}])
+def test_frames_begin_exactly_a_day_and_thirty_days_before(spark, monkeypatch, hot):
+    monkeypatch.setattr(features, "hot_keys", lambda *_: hot)
     hours = lambda n: NOON - dt.timedelta(hours=n)
     micro = dt.timedelta(microseconds=1)
     made = [(1, 1, "RUS", hours(720) - micro, 1), (2, 1, "RUS", hours(720), 10), (3, 1, "RUS", hours(24) - micro, 100),
@@ -38,3 +43,11 @@ def test_frames_begin_exactly_a_day_and_thirty_days_before(spark):
     again = _features(spark, later, [hours(2), NOON, NOON + micro, NOON + dt.timedelta(days=1)])
     assert {i: again[i] for i in found} == found
     assert _features(spark, []) == {}
+
+
+def test_only_hot_clients_are_split_by_day(spark):
+    points = [(client, day * features.DAY + 5) for client in (1, 2, None) for day in (3, 4)] + [(1, None), (2, None)]
+    split = features._split_by_day(spark.createDataFrame(points, "client_id long, point long"), [1])
+    assert sorted(((r["client_id"], r["day"]) for r in split.where("point is not null").collect()), key=str) == [
+        (1, 3), (1, 4), (2, 0), (2, 0), (None, 0), (None, 0)]
+    assert [r["day"] for r in split.where("point is null").collect()] == [None, None]
